@@ -203,3 +203,25 @@ def industries_in_several_sectors(quotes: DataFrame) -> DataFrame:
     grouped = pairs.groupBy("industry").agg(F.sort_array(F.collect_list("sector")).alias("sectors"))
     grouped = grouped.withColumn("sector_count", F.size("sectors").cast("long"))
     return grouped.where(F.col("sector_count") >= 2)
+
+
+# Distinct tickers per industry stated in SQL over a ``daily_quotes`` view.
+TICKERS_PER_INDUSTRY_SQL = """
+SELECT industry, count(DISTINCT ticker) AS ticker_count
+FROM daily_quotes WHERE industry IS NOT NULL AND industry <> '' GROUP BY industry
+"""
+
+# Repeated ticker-days stated in SQL over a ``daily_quotes`` view.
+DUPLICATE_TICKER_DAYS_SQL = """
+WITH d AS (
+  SELECT ticker, date, count(*) AS n
+  FROM daily_quotes GROUP BY ticker, open, close, low, high, volume, date, name, sector, industry)
+SELECT ticker, date, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows
+FROM d GROUP BY ticker, date HAVING sum(n) > 1
+"""
+
+# The merged quotes without exact repeats, stated in SQL.
+DISTINCT_QUOTES_SQL = """
+SELECT DISTINCT ticker, open, close, low, high, volume, date, name, sector, industry
+FROM daily_quotes
+"""

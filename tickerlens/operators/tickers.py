@@ -128,3 +128,32 @@ def ticker_history_text(stats: DataFrame, keys: Sequence[str] = ("ticker", "name
     """Per ticker, its yearly statistics rendered as one text value."""
     nested = ticker_history(stats, keys)
     return nested.select(*keys, format_history(F.col("history")).alias("history_text"))
+
+
+# Ticker-year statistics stated in SQL over a ``daily_quotes`` view (DuckDB
+# dialect), for checking the DataFrame plan against an independent statement.
+TICKER_YEAR_STATS_SQL = """
+WITH g AS (
+  SELECT ticker, name, CAST(year(date) AS INTEGER) AS year,
+         min(CASE WHEN close IS NOT NULL THEN struct_pack(d := date, c := close) END) AS f,
+         max(CASE WHEN close IS NOT NULL THEN struct_pack(d := date, c := close) END) AS l,
+         min(low) AS min_price, max(high) AS max_price,
+         avg(CAST(volume AS DECIMAL(38,0))) AS v
+  FROM daily_quotes GROUP BY ALL)
+SELECT ticker, name, year,
+       CASE WHEN f.c = 0 THEN NULL
+            ELSE round((CAST(l.c AS DECIMAL(38,18)) - CAST(f.c AS DECIMAL(38,18))) * 100
+                       / CAST(f.c AS DECIMAL(38,18)), 1) + 0.0 END AS price_change_pct,
+       min_price, max_price, round(v, 1) + 0.0 AS avg_volume
+FROM g
+"""
+
+FIRST_LAST_CLOSE_SQL = """
+WITH g AS (
+  SELECT ticker, CAST(year(date) AS INTEGER) AS year,
+         min(CASE WHEN close IS NOT NULL THEN struct_pack(d := date, c := close) END) AS f,
+         max(CASE WHEN close IS NOT NULL THEN struct_pack(d := date, c := close) END) AS l
+  FROM daily_quotes GROUP BY ALL)
+SELECT ticker, year, f.d AS first_date, f.c AS first_close, l.d AS last_date, l.c AS last_close
+FROM g
+"""

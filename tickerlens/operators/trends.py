@@ -308,3 +308,54 @@ def window_lines(windows: DataFrame) -> DataFrame:
     line = F.concat(F.lit("{"), F.array_join("industries", ", "), F.lit("}: "),
                     F.array_join(parts, ", "))
     return windows.select(line.alias("line"))
+
+
+# Yearly industry changes since 2000, shared by the trend statements below
+# (DuckDB dialect, over a ``daily_quotes`` view).
+_CHANGES_SQL = """
+changes AS (
+  SELECT industry, CAST(year(date) AS INTEGER) AS year,
+         CASE WHEN sum(CAST(open AS DECIMAL(38,18))) = 0 THEN NULL
+              ELSE round((sum(CAST(close AS DECIMAL(38,18))) - sum(CAST(open AS DECIMAL(38,18))))
+                         * 100 / sum(CAST(open AS DECIMAL(38,18))), {scale}) + 0.0 END AS change_pct
+  FROM daily_quotes
+  WHERE date >= DATE '2000-01-01' AND industry IS NOT NULL AND industry <> ''
+  GROUP BY ALL)"""
+
+CHANGE_BUCKETS_SQL = "WITH " + _CHANGES_SQL.format(scale=1) + """
+SELECT year, change_pct, list_sort(list(industry)) AS industries
+FROM changes WHERE change_pct IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DENSIFY_YEARS_SQL = "WITH " + _CHANGES_SQL.format(scale=2) + """,
+years AS (SELECT CAST(range AS INTEGER) AS year FROM range(2000, 2019)),
+keys AS (SELECT DISTINCT industry FROM changes)
+SELECT keys.industry, years.year, changes.change_pct AS industry_change_pct
+FROM keys CROSS JOIN years LEFT JOIN changes USING (industry, year)
+"""
+
+TREND_WINDOWS_SQL = "WITH " + _CHANGES_SQL.format(scale=1) + """,
+w AS (
+  SELECT a.industry, a.year AS first_year, [a.change_pct, b.change_pct, c.change_pct] AS changes
+  FROM changes a
+  JOIN changes b ON b.industry = a.industry AND b.year = a.year + 1
+  JOIN changes c ON c.industry = a.industry AND c.year = a.year + 2
+  WHERE a.change_pct IS NOT NULL AND b.change_pct IS NOT NULL AND c.change_pct IS NOT NULL)
+SELECT first_year, list_sort(list(industry)) AS industries, changes
+FROM w GROUP BY first_year, changes HAVING count(*) >= 2
+"""
+
+TREND_PAIRS_SQL = "WITH " + _CHANGES_SQL.format(scale=2).replace(
+    "date >= DATE '2000-01-01'", "date >= DATE '2000-01-01' AND date <= DATE '2018-12-31'") + """,
+m AS (
+  SELECT a.industry AS industry1, b.industry AS industry2, a.year, a.change_pct
+  FROM changes a JOIN changes b
+    ON a.year = b.year AND a.change_pct = b.change_pct AND a.industry <> b.industry)
+SELECT m1.industry1, m1.industry2, m1.year AS year1, m1.change_pct AS percentage_change1,
+       m2.year AS year2, m2.change_pct AS percentage_change2,
+       m3.year AS year3, m3.change_pct AS percentage_change3
+FROM m m1
+JOIN m m2 ON m2.industry1 = m1.industry1 AND m2.industry2 = m1.industry2 AND m2.year = m1.year + 1
+JOIN m m3 ON m3.industry1 = m1.industry1 AND m3.industry2 = m1.industry2 AND m3.year = m1.year + 2
+"""

@@ -50,3 +50,37 @@ def apply_messages(base: DataFrame, messages: DataFrame) -> DataFrame:
 def apply_price_updates(prices: DataFrame, updates: DataFrame) -> DataFrame:
     """The price table after the feed: one row per ticker and date."""
     return apply_messages(settle_base(prices), last_messages(updates))
+
+
+# The merged price table stated in SQL over ``stock_prices`` and
+# ``price_updates`` views (DuckDB dialect).
+APPLY_PRICE_UPDATES_SQL = """
+WITH base AS (
+  SELECT ticker, date,
+         arg_max(struct_pack(open := open, close := close, adj_close := adj_close, low := low,
+                             high := high, volume := volume),
+                 struct_pack(vn := volume IS NOT NULL, v := coalesce(volume, 0),
+                             cn := close IS NOT NULL, c := coalesce(close, 0),
+                             o_n := open IS NOT NULL, o := coalesce(open, 0),
+                             an := adj_close IS NOT NULL, a := coalesce(adj_close, 0),
+                             ln := low IS NOT NULL, l := coalesce(low, 0),
+                             hn := high IS NOT NULL, h := coalesce(high, 0))) AS r
+  FROM (SELECT DISTINCT trim(ticker) AS ticker, open, close, adj_close, low, high, volume, date
+        FROM stock_prices)
+  GROUP BY ticker, date),
+msg AS (
+  SELECT ticker, date,
+         arg_max(struct_pack(action := action, open := open, close := close,
+                             adj_close := adj_close, low := low, high := high, volume := volume),
+                 struct_pack(t := received_at, u := update_id)) AS m
+  FROM price_updates GROUP BY ticker, date)
+SELECT coalesce(msg.ticker, base.ticker) AS ticker, coalesce(msg.date, base.date) AS date,
+       CASE WHEN m IS NULL THEN r.open ELSE m.open END AS open,
+       CASE WHEN m IS NULL THEN r.close ELSE m.close END AS close,
+       CASE WHEN m IS NULL THEN r.adj_close ELSE m.adj_close END AS adj_close,
+       CASE WHEN m IS NULL THEN r.low ELSE m.low END AS low,
+       CASE WHEN m IS NULL THEN r.high ELSE m.high END AS high,
+       CASE WHEN m IS NULL THEN r.volume ELSE m.volume END AS volume
+FROM base FULL OUTER JOIN msg ON base.ticker = msg.ticker AND base.date = msg.date
+WHERE m IS NULL OR m.action = 'upsert'
+"""
