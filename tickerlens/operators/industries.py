@@ -201,7 +201,7 @@ def _quoted(c: Column) -> Column:
 
 
 def _decimal1(c: Column) -> Column:
-    return F.coalesce(F.format_string("%.1f", c), F.lit("None"))
+    return F.when(c.isNull(), F.lit("None")).otherwise(F.format_string("%.1f", c))
 
 
 def _integer(c: Column) -> Column:

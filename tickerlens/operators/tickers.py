@@ -109,7 +109,7 @@ def ticker_history_map(stats: DataFrame, keys: Sequence[str] = ("ticker", "name"
 
 
 def _one_decimal(c: Column) -> Column:
-    return F.coalesce(F.format_string("%.1f", c), F.lit("null"))
+    return F.when(c.isNull(), F.lit("null")).otherwise(F.format_string("%.1f", c))
 
 
 def format_history(history: Column) -> Column:
