@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions import exact, label_missing, plain_number, round_ratio
@@ -101,19 +101,25 @@ def base_activity(quotes: DataFrame, missing: str = "drop") -> DataFrame:
     return q.groupBy("industry", year_of().alias("year"), "ticker", "sector").agg(*_sums())
 
 
-def _ticker_level(base: DataFrame, keys: Sequence[str], on_zero: str) -> DataFrame:
-    agg = base.groupBy(*keys, "ticker").agg(*_resum())
-    return agg.withColumns({
+def _with_ticker_measures(df: DataFrame, on_zero: str) -> DataFrame:
+    return df.withColumns({
         "ticker_change_pct": change_of(on_zero=on_zero),
         "avg_volume": F.when(F.col("volume_count") > 0,
                              F.col("volume_sum").cast("double") / F.col("volume_count")),
     })
 
 
+def ticker_activity(quotes: DataFrame, missing: str = "drop", on_zero: str = "null") -> DataFrame:
+    """Per industry, year and ticker: exact sums, row count, mean volume and change,
+    in one aggregation over the daily rows."""
+    q = select_industries(quotes, missing)
+    agg = q.groupBy("industry", year_of().alias("year"), "ticker").agg(*_sums())
+    return _with_ticker_measures(agg, on_zero)
+
+
 def ticker_year_activity(quotes: DataFrame, missing: str = "drop", on_zero: str = "null") -> DataFrame:
     """Per industry, year and ticker: sums, mean volume and the ticker's change."""
-    per_ticker = _ticker_level(base_activity(quotes, missing), ["industry", "year"], on_zero)
-    return per_ticker.select(
+    return ticker_activity(quotes, missing, on_zero).select(
         "industry", "year", "ticker",
         F.col("open_sum").cast("double").alias("open_sum"),
         F.col("close_sum").cast("double").alias("close_sum"),
@@ -128,30 +134,33 @@ def _arg_max(measure: str, label: str = "ticker") -> Column:
                         F.struct((-F.col(measure)).alias("m"), F.col(label).alias("t"))))
 
 
-def _leaders(per_ticker: DataFrame, keys: Sequence[str], volume: str) -> DataFrame:
+def _volume_measure(volume: str) -> str:
     measure = {"sum": "volume_sum", "avg": "avg_volume"}.get(volume)
     if measure is None:
         raise ValueError(f"volume must be 'sum' or 'avg', not {volume!r}")
+    return measure
+
+
+def _leader_columns(top: Column, vol: Column) -> list[Column]:
+    return [top["t"].alias("top_ticker"), (-top["m"]).alias("top_ticker_change_pct"),
+            vol["t"].alias("volume_ticker"), (-vol["m"]).alias("max_volume")]
+
+
+def _leaders(per_ticker: DataFrame, keys: Sequence[str], volume: str) -> DataFrame:
     agg = per_ticker.groupBy(*keys).agg(_arg_max("ticker_change_pct").alias("_top"),
-                                        _arg_max(measure).alias("_vol"))
-    return agg.select(
-        *keys,
-        F.col("_top.t").alias("top_ticker"), (-F.col("_top.m")).alias("top_ticker_change_pct"),
-        F.col("_vol.t").alias("volume_ticker"), (-F.col("_vol.m")).alias("max_volume"),
-    )
+                                        _arg_max(_volume_measure(volume)).alias("_vol"))
+    return agg.select(*keys, *_leader_columns(F.col("_top"), F.col("_vol")))
 
 
 def top_gainer(quotes: DataFrame) -> DataFrame:
     """Per industry and year, the ticker with the highest rounded change, and that change."""
-    per_ticker = _ticker_level(base_activity(quotes), ["industry", "year"], "null")
-    return _leaders(per_ticker, ["industry", "year"], "sum").select(
+    return _leaders(ticker_activity(quotes), ["industry", "year"], "sum").select(
         "industry", "year", "top_ticker", "top_ticker_change_pct")
 
 
 def volume_leader(quotes: DataFrame) -> DataFrame:
     """Per industry and year, the ticker with the highest total volume, and that total."""
-    per_ticker = _ticker_level(base_activity(quotes), ["industry", "year"], "null")
-    return _leaders(per_ticker, ["industry", "year"], "sum").select(
+    return _leaders(ticker_activity(quotes), ["industry", "year"], "sum").select(
         "industry", "year", "volume_ticker", "max_volume")
 
 
@@ -166,23 +175,45 @@ def industry_report(quotes: DataFrame, volume: str = "sum", missing: str = "drop
     industry and year.  ``volume`` ranks the volume leader by total (``'sum'``)
     or mean daily volume (``'avg'``); ``missing`` and ``on_zero`` are as in
     :func:`select_industries` and :func:`change_of`.
+
+    The plan is one chain with a single scan: daily rows are summed per
+    industry, year, ticker and sector; tickers are summed over their sectors
+    (keeping each sector's share); per sector the shares are summed and the
+    best tickers taken; a window over the few sector rows of each
+    industry-year then gives industry-wide sums and leaders.
     """
-    base = base_activity(quotes, missing)
-    industry_keys = ["industry", "year"]
-    sector_keys = ["sector", "industry", "year"]
-    change_keys = industry_keys if grain == "industry" else sector_keys
-    leader_keys = sector_keys if grain == "sector" else industry_keys
     if grain not in ("industry", "sector", "mixed"):
         raise ValueError(f"grain must be 'industry', 'sector' or 'mixed', not {grain!r}")
-
-    changes = base.groupBy(*change_keys).agg(*_resum()).select(
-        *change_keys, change_of(on_zero=on_zero).alias("industry_change_pct"))
-    leaders = _leaders(_ticker_level(base, leader_keys, on_zero), leader_keys, volume)
-    report = changes.join(leaders, leader_keys, "left")
-    if grain == "industry":
-        sectors = base.select("industry", "year", "sector").distinct()
-        report = report.join(sectors, industry_keys, "inner")
-    return report.select(*REPORT_COLUMNS)
+    measure = _volume_measure(volume)
+    sector_keys = ["sector", "industry", "year"]
+    base = base_activity(quotes, missing)
+    if grain == "sector":
+        rows = _with_ticker_measures(base, on_zero).withColumns(
+            {"_open": F.col("open_sum"), "_close": F.col("close_sum")})
+    else:
+        share = F.struct("sector", F.col("open_sum").alias("o"), F.col("close_sum").alias("c"))
+        per_ticker = base.groupBy("industry", "year", "ticker").agg(
+            *_resum(), F.collect_list(share).alias("_shares"))
+        rows = _with_ticker_measures(per_ticker, on_zero).select(
+            "industry", "year", "ticker", "ticker_change_pct", measure,
+            F.explode("_shares").alias("_s"))
+        rows = rows.select("industry", "year", "ticker", "ticker_change_pct", measure,
+                           F.col("_s.sector").alias("sector"), F.col("_s.o").alias("_open"),
+                           F.col("_s.c").alias("_close"))
+    per_sector = rows.groupBy(*sector_keys).agg(
+        F.sum("_open").alias("open_sum"), F.sum("_close").alias("close_sum"),
+        _arg_max("ticker_change_pct").alias("_top"), _arg_max(measure).alias("_vol"))
+    top, vol = F.col("_top"), F.col("_vol")
+    if grain != "sector":
+        industry_year = Window.partitionBy("industry", "year")
+        top, vol = F.min(top).over(industry_year), F.min(vol).over(industry_year)
+        if grain == "industry":
+            per_sector = per_sector.withColumns({
+                "open_sum": F.sum("open_sum").over(industry_year),
+                "close_sum": F.sum("close_sum").over(industry_year)})
+    return per_sector.select(
+        *sector_keys, change_of(on_zero=on_zero).alias("industry_change_pct"),
+        *_leader_columns(top, vol))
 
 
 def report_order(report: DataFrame) -> DataFrame:
