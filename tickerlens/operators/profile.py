@@ -77,24 +77,31 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
 
     Quartile q is the value at position q x (n - 1) of the sorted values,
     interpolated between its two neighbours.  The order statistics are found
-    without sorting a whole column in one task: a quantile sketch splits each
-    column into ``buckets`` value ranges, one aggregation counts the rows per
-    range, and only the ranges holding a wanted rank are opened, as value
-    counts ranked within their own range.
+    without sorting a whole column in one task: a quantile sketch gives each
+    column ``buckets`` split points (a bounded list, the only thing brought to
+    the driver), a binary-search bucketizer assigns every value its range, one
+    aggregation counts the rows per range, and only the ranges holding a
+    wanted rank are opened, as value counts ranked within their own range.
     """
+    from pyspark.ml.feature import Bucketizer
+
     columns = list(columns or numeric_columns(df))
-    long = _long_form(df, columns, "double").where(F.col("value").isNotNull())
-    moments = _moments(long)
+    wide = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = long.groupBy("column_name").agg(
-        F.array_distinct(F.percentile_approx("value", probs, 10 * buckets)).alias("_cuts"))
-    # bucket = number of cut points strictly below the value
-    bucketed = long.join(cuts, "column_name").select(
-        "column_name", "value",
-        F.size(F.filter("_cuts", lambda c: c < F.col("value"))).alias("_bucket"))
+    sketch = wide.agg(*[F.percentile_approx(c, probs, 4 * buckets).alias(c) for c in columns]).first()
+    splits = [[float("-inf"), *sorted({v for v in (sketch[c] or []) if v is not None}), float("inf")]
+              for c in columns]
+    bucket_cols = [f"_b{i}" for i in range(len(columns))]
+    bucketed_wide = Bucketizer(splitsArray=splits, inputCols=columns, outputCols=bucket_cols,
+                               handleInvalid="keep").transform(wide)
+    long = bucketed_wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
+                 F.col(b).cast("int").alias("_bucket"))
+        for c, b in zip(columns, bucket_cols)])).alias("_e")).select("_e.*")
+    bucketed = long.where(F.col("value").isNotNull())
+    moments = _moments(bucketed.select("column_name", "value"))
     per_bucket = bucketed.groupBy("column_name", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    upto = F.sum("_n").over(
-        _window_cumulative("column_name", "_bucket"))
+    upto = F.sum("_n").over(_window_cumulative("column_name", "_bucket"))
     per_bucket = per_bucket.withColumn("_before", upto - F.col("_n"))
     # wanted 0-based ranks: floor and ceil of q (n - 1) for each quartile
     wanted = moments.select("column_name", "count", F.explode(F.array(*[
@@ -104,7 +111,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
         F.explode(F.array(F.floor("_w.pos"), F.ceil("_w.pos"))).alias("rank"))
     located = wanted.join(per_bucket, "column_name").where(
         (F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_n"))
-    ).select("column_name", "q", "pos", "rank", "_bucket", (F.col("rank") - F.col("_before")).alias("_local"))
+    ).select("column_name", "q", "pos", "rank", "_bucket",
+             (F.col("rank") - F.col("_before")).alias("_local"))
     targets = located.select("column_name", "_bucket").distinct()
     values = bucketed.join(targets, ["column_name", "_bucket"], "left_semi").groupBy(
         "column_name", "_bucket", "value").agg(F.count(F.lit(1)).alias("_k"))
@@ -118,10 +126,10 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
         F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     quart = quart.select("column_name", "q", (
         F.col("_lo") + (F.col("pos") - F.floor("pos")) * (F.col("_hi") - F.col("_lo"))).alias("v"))
-    wide = quart.groupBy("column_name").agg(
+    wide_q = quart.groupBy("column_name").agg(
         *[F.max(F.when(F.col("q") == q, F.col("v"))).alias(n)
           for q, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
-    out = moments.join(wide, "column_name", "left").select(
+    out = moments.join(wide_q, "column_name", "left").select(
         "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
     return _ordered(out, columns)
 
