@@ -77,7 +77,10 @@ class FeedPipeline:
 
         touched = batch.select("ticker", year_of().alias("year")).distinct()
         touched = touched.checkpoint(eager=True)
-        latest = self.latest()
+        # The touched years (bounded by the calendar) prune the month partitions,
+        # so a batch re-reads only the years it can have changed.
+        years = sorted(str(r[0]) for r in touched.select("year").distinct().collect())
+        latest = self.latest(years)
         revised = self._stats_changes(touched, latest)
         kt.upsert(spark, self.stats_path, revised, ["ticker", "year"], "year")
 
@@ -117,11 +120,15 @@ class FeedPipeline:
         query.awaitTermination()
 
     # -- results ------------------------------------------------------------
-    def latest(self) -> DataFrame:
-        """One row per ticker and date whose last message is an upsert."""
+    def latest(self, years: list[str] | None = None) -> DataFrame:
+        """One row per ticker and date whose last message is an upsert
+        (only dates in ``years`` when given)."""
         if not kt.exists(self.spark, self.latest_path):
             return self.spark.createDataFrame([], _latest_schema())
-        return kt.read_live(self.spark, self.latest_path).select(*LATEST_COLUMNS)
+        rows = self.spark.read.parquet(self.latest_path)
+        if years is not None:
+            rows = rows.where(F.substring("_month", 1, 4).isin(years))
+        return rows.where(F.col(kt.LIVE)).select(*LATEST_COLUMNS)
 
     def ticker_year_stats(self) -> DataFrame:
         return kt.read_live(self.spark, self.stats_path).select(
