@@ -52,17 +52,29 @@ def label_missing(col: Column | str, label: str = "NA") -> Column:
 
 
 def plain_number(col: Column | str, null_text: str | None = None) -> Column:
-    """A double written in plain notation with the fewest digits that read back.
+    """A double written in plain notation with the shortest digits Spark gives it.
 
-    Spark writes doubles with the shortest round-trip digits but switches to
-    exponent notation outside ``[1e-3, 1e7)``; those are rewritten through an
-    exact decimal.  At least one decimal is kept (``13.0``).
+    Spark writes doubles with round-trip digits but switches to exponent
+    notation (``d.dddE±n``) outside ``[1e-3, 1e7)``; those are rewritten by
+    moving the decimal point in the digit string, so no value is converted
+    again.  At least one decimal is kept (``13.0``).
     """
-    c = _c(col)
-    short = c.cast("string")
-    via_decimal = F.regexp_replace(
-        F.regexp_replace(short.cast("decimal(38,18)").cast("string"), r"0+\z", ""), r"\.\z", ".0")
-    text = F.when(F.instr(short, "E") > 0, via_decimal).otherwise(short)
+    short = _c(col).cast("string")
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(short, pattern, 1)
+    digits = F.concat(F.regexp_extract(short, pattern, 2), F.regexp_extract(short, pattern, 3))
+    point = F.regexp_extract(short, pattern, 4).cast("int") + 1
+    size = F.length(digits)
+    whole = F.when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size))) \
+        .when(point <= 0, F.lit("0")) \
+        .otherwise(F.substring(digits, 1, point))
+    fraction = F.when(point >= size, F.lit("")) \
+        .when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)) \
+        .otherwise(F.substring(digits, point + 1, size))
+    fraction = F.regexp_replace(fraction, r"0+\z", "")
+    fraction = F.when(fraction == "", F.lit("0")).otherwise(fraction)
+    expanded = F.concat(sign, whole, F.lit("."), fraction)
+    text = F.when(F.instr(short, "E") > 0, expanded).otherwise(short)
     if null_text is not None:
         text = F.coalesce(text, F.lit(null_text))
     return text
