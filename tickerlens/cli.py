@@ -1,7 +1,10 @@
 """Command line: ``python -m tickerlens.cli JOB INPUT_DIR OUTPUT_DIR``.
 
 JOB is one of ``prepare``, ``ticker-stats``, ``industry-report``,
-``trend-groups`` or ``all`` (resumable).
+``industry-report-text``, ``trend-groups``, ``trend-windows-text``,
+``tickers-per-industry``, ``samples``, ``ingest-lines``, ``apply-updates`` or
+``all`` (resumable).  ``load-quotes-table INPUT_DIR TABLE`` declares and
+overwrites a catalog table instead.
 """
 
 from __future__ import annotations
@@ -9,24 +12,35 @@ from __future__ import annotations
 import argparse
 
 from tickerlens.plans import jobs
-from tickerlens.session import build_session
+from tickerlens.session import build_session, work_path
 
 JOBS = {
     "prepare": jobs.prepare_job,
     "ticker-stats": jobs.ticker_stats_job,
     "industry-report": jobs.industry_report_job,
     "trend-groups": jobs.trend_groups_job,
+    "industry-report-text": jobs.industry_report_text_job,
+    "trend-windows-text": jobs.trend_windows_text_job,
+    "tickers-per-industry": jobs.tickers_per_industry_job,
+    "samples": jobs.sample_job,
+    "ingest-lines": jobs.ingest_lines_job,
+    "apply-updates": jobs.apply_updates_job,
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickerlens")
-    parser.add_argument("job", choices=[*JOBS, "all"])
+    parser.add_argument("job", choices=[*JOBS, "all", "load-quotes-table"])
     parser.add_argument("input_path", help="folder holding the input tables")
-    parser.add_argument("output_path", help="folder for the outputs")
+    parser.add_argument("output_path", help="folder for the outputs (a table name for "
+                                            "load-quotes-table)")
+    parser.add_argument("--location", help="table folder for load-quotes-table")
     args = parser.parse_args(argv)
     spark = build_session()
-    if args.job == "all":
+    if args.job == "load-quotes-table":
+        location = args.location or work_path(spark, "tables", args.output_path)
+        print(jobs.load_quotes_table_job(spark, args.input_path, args.output_path, location))
+    elif args.job == "all":
         jobs.run_all_reports(spark, args.input_path, args.output_path).show(truncate=False)
     else:
         print(JOBS[args.job](spark, args.input_path, args.output_path))

@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators import industries as ind
 from tickerlens.operators import prepare as prep
+from tickerlens.operators import profile as prof
+from tickerlens.operators import quote_lines as ql
+from tickerlens.operators import sampling
 from tickerlens.operators import tickers as tk
 from tickerlens.operators import trends as tr
-from tickerlens.sources import files, tables
+from tickerlens.operators import updates as upd
+from tickerlens.schemas import QUOTE_COLUMNS, QUOTES
+from tickerlens.sources import catalog, files, tables
 
 
 def ticker_stats_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
@@ -65,6 +70,83 @@ def prepare_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
     return path
 
 
+def industry_report_text_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Job 2 as text lines, one per record, in the published order."""
+    report = ind.report_order(ind.industry_report(tables.daily_quotes(spark, input_dir)))
+    path = os.path.join(output_dir, "industry_report_text")
+    files.write_lines(ind.report_lines(report), path)
+    return path
+
+
+def trend_windows_text_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Three-year trend windows as text lines, one per matching window."""
+    windows = tr.trend_windows(tr.yearly_changes(tables.daily_quotes(spark, input_dir)))
+    path = os.path.join(output_dir, "trend_windows_text")
+    files.write_lines(tr.window_lines(windows.orderBy("first_year", "industries")), path)
+    return path
+
+
+def tickers_per_industry_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Distinct tickers per industry, as CSV ordered by industry."""
+    path = os.path.join(output_dir, "tickers_per_industry")
+    files.write_csv(prof.tickers_per_industry(tables.daily_quotes(spark, input_dir)), path)
+    return path
+
+
+def sample_job(spark: SparkSession, input_dir: str, output_dir: str, seed: int = 42) -> str:
+    """Exact-size samples of the raw prices (without adj_close) and of the quotes,
+    one single CSV file per sample size."""
+    sources = [("prices", tables.stock_prices(spark, input_dir).drop("adj_close"),
+                [10_000, 100_000, 1_000_000]),
+               ("quotes", tables.daily_quotes(spark, input_dir).select(*QUOTE_COLUMNS),
+                [1_000, 10_000, 100_000, 1_000_000])]
+    for name, df, sizes in sources:
+        for i, n in enumerate(sizes):
+            sample = sampling.sample_exact(df, n, seed + 7919 * (i + 1))
+            files.write_csv(sample, os.path.join(output_dir, f"{name}_sample_{n}"), single_file=True)
+    return output_dir
+
+
+def ingest_lines_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Validate raw quote lines: typed rows for valid lines, rejects with reasons.
+
+    The validated lines are checkpointed once, so both outputs come from one
+    validation and every non-blank, non-header line lands in exactly one.
+    """
+    checked = ql.checked_lines(tables.quote_lines(spark, input_dir)).checkpoint(eager=True)
+    path = os.path.join(output_dir, "quotes")
+    ql.typed_rows(checked).write.mode("overwrite").parquet(path)
+    ql.rejected_rows(checked).write.mode("overwrite").parquet(os.path.join(output_dir, "rejects"))
+    return path
+
+
+def apply_updates_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Merge the price feed into the price table and write it as a new version.
+
+    Versions are folders ``v<N>``; the new one is written completely before
+    the ``_current`` pointer names it, so readers never see a partial table.
+    Applying the same feed to the same base again gives the same content.
+    """
+    merged = upd.apply_price_updates(tables.stock_prices(spark, input_dir),
+                                     tables.price_updates(spark, input_dir))
+    os.makedirs(output_dir, exist_ok=True)
+    versions = [int(d[1:]) for d in os.listdir(output_dir) if d.startswith("v") and d[1:].isdigit()]
+    path = os.path.join(output_dir, f"v{max(versions, default=0) + 1}")
+    merged.write.mode("overwrite").parquet(path)
+    tmp = os.path.join(output_dir, "_current.tmp")
+    with open(tmp, "w") as fh:
+        fh.write(os.path.basename(path))
+    os.replace(tmp, os.path.join(output_dir, "_current"))
+    return path
+
+
+def load_quotes_table_job(spark: SparkSession, input_dir: str, table: str, location: str) -> str:
+    """Declare the quotes table if missing and overwrite it with the delivered quotes."""
+    catalog.create_table(spark, table, QUOTES, location)
+    catalog.overwrite_table(spark, table, tables.daily_quotes(spark, input_dir))
+    return table
+
+
 STEPS = [("prepare", prepare_job), ("ticker_year_stats", ticker_stats_job),
          ("industry_report", industry_report_job), ("trend_groups", trend_groups_job)]
 MARKER = "_steps_done.json"
