@@ -19,15 +19,6 @@ PRICE_VALUES = ["open", "close", "adj_close", "low", "high", "volume"]
 KEY = ["ticker", "date"]
 
 
-def settle_base(prices: DataFrame) -> DataFrame:
-    """One row per (trimmed ticker, date): exact repeats collapse, and among
-    conflicting rows the highest volume, then the highest close, wins (nulls lowest)."""
-    trimmed = prices.withColumn("ticker", strip_space("ticker")).distinct()
-    best = trimmed.groupBy(*KEY).agg(F.max(F.struct(
-        "volume", "close", *[c for c in PRICE_VALUES if c not in ("volume", "close")])).alias("_b"))
-    return best.select(*KEY, *[F.col(f"_b.{c}").alias(c) for c in PRICE_VALUES])
-
-
 def last_messages(updates: DataFrame) -> DataFrame:
     """The last message per (ticker, date), with its action, values and arrival."""
     last = updates.groupBy(*KEY).agg(F.max(F.struct(
@@ -36,20 +27,29 @@ def last_messages(updates: DataFrame) -> DataFrame:
                                for c in ["action", *PRICE_VALUES, "received_at", "update_id"]])
 
 
-def apply_messages(base: DataFrame, messages: DataFrame) -> DataFrame:
-    """Keys without messages keep their row; an upsert replaces or inserts; a delete removes."""
-    msg = messages.select(*KEY, F.col("action").alias("_action"),
-                          *[F.col(c).alias(f"_new_{c}") for c in PRICE_VALUES])
-    merged = base.join(msg, KEY, "full_outer")
-    has_msg = F.col("_action").isNotNull()
-    merged = merged.where(~has_msg | (F.col("_action") == "upsert"))
-    return merged.select(*KEY, *[
-        F.when(has_msg, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in PRICE_VALUES])
-
-
 def apply_price_updates(prices: DataFrame, updates: DataFrame) -> DataFrame:
-    """The price table after the feed: one row per ticker and date."""
-    return apply_messages(settle_base(prices), last_messages(updates))
+    """The price table after the feed: one row per ticker and date.
+
+    Base rows and feed messages are settled together in one aggregation per
+    (ticker, date), with no join: the winner is the maximum of a ranking
+    struct in which any message outranks every base row, messages rank by
+    arrival (``received_at``, then ``update_id``) and base rows by volume, then
+    close, nulls lowest.  Exact repeats and redelivered copies pick the same
+    winner, so they count once.  A winning delete removes the key.
+    """
+    rank_values = ["volume", "close", "open", "adj_close", "low", "high"]
+    base = prices.select(
+        strip_space("ticker").alias("ticker"), "date", F.lit(0).alias("_source"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("long").alias("update_id"), F.lit("base").alias("action"),
+        *rank_values)
+    feed = updates.select("ticker", "date", F.lit(1).alias("_source"), "received_at",
+                          "update_id", "action", *rank_values)
+    rows = base.unionByName(feed)
+    best = rows.groupBy(*KEY).agg(F.max(F.struct(
+        "_source", "received_at", "update_id", *rank_values, "action")).alias("_w"))
+    return best.where(F.col("_w.action") != "delete").select(
+        *KEY, *[F.col(f"_w.{c}").alias(c) for c in PRICE_VALUES])
 
 
 # The merged price table stated in SQL over ``stock_prices`` and
