@@ -354,3 +354,22 @@ def stream_quote_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step of the end-to-end run, resumed in a stable output folder."""
     return jobs.run_all_reports(spark, data_dir, _run_folder(spark, data_dir, "all_reports"))
+
+
+# -- compositions -------------------------------------------------------------------
+
+def parsed_quotes_industry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 over the typed rows of the raw quote lines: the report a team gets
+    when quotes arrive as CSV files instead of a merged table."""
+    rows = ql.parse_quote_lines(tables.quote_lines(spark, data_dir)).select(*QUOTE_COLUMNS)
+    return ind.industry_report(rows)
+
+
+def refreshed_industry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 over the price table after the feed is merged, joined to the
+    cleaned company list: the industry report kept current with corrections."""
+    prices = upd.apply_price_updates(tables.stock_prices(spark, data_dir),
+                                     tables.price_updates(spark, data_dir))
+    quotes = prep.join_quotes(prices.drop("adj_close"),
+                              prep.clean_companies(tables.stock_list(spark, data_dir)))
+    return ind.industry_report(quotes)
