@@ -186,7 +186,10 @@ def industry_report(quotes: DataFrame, volume: str = "sum", missing: str = "drop
         raise ValueError(f"grain must be 'industry', 'sector' or 'mixed', not {grain!r}")
     measure = _volume_measure(volume)
     sector_keys = ["sector", "industry", "year"]
-    base = base_activity(quotes, missing)
+    # The daily rows shuffle once, pre-aggregated, on all four keys.  What is
+    # left is one row per ticker and sector; placing it by industry and year
+    # serves every later aggregation and the window without another shuffle.
+    base = base_activity(quotes, missing).repartition("industry", "year")
     if grain == "sector":
         rows = _with_ticker_measures(base, on_zero).withColumns(
             {"_open": F.col("open_sum"), "_close": F.col("close_sum")})
