@@ -7,7 +7,6 @@ import random
 
 import pytest
 
-from tests.helpers import rows_of
 from tickerlens.operators import trends as tr
 
 # Made-up yearly changes; None means no row for that year.

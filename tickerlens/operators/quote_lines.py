@@ -32,7 +32,7 @@ REASONS = ("field_count", "ticker", "number", "volume", "date")
 def normalise_lines(lines: DataFrame) -> DataFrame:
     """Drop one trailing carriage return, and a byte-order mark on line 1."""
     text = F.regexp_replace("line", "\r\\z", "")
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
+    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     return lines.withColumn("line", text)
 
 
@@ -46,15 +46,24 @@ def _null_like(c: Column) -> Column:
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank, non-header line with its parsed fields and the first
-    rule it breaks (``reason`` is null for a valid line)."""
-    lines = normalise_lines(lines)
-    lines = lines.where((strip_space("line") != "") & (F.col("line") != HEADER))
+    rule it breaks (``reason`` is null for a valid line).
+
+    Each stage's values come out of a generator (``inline``), which Catalyst
+    does not fold into later projections, so every line is normalised and
+    parsed once however many rules read its fields.
+    """
+    kept = normalise_lines(lines)
+    kept = kept.select("file_name", "line_no", F.inline(F.array(F.struct(F.col("line")))))
+    kept = kept.where((strip_space("line") != "") & (F.col("line") != HEADER))
     unquoted = F.regexp_replace("line", _QUOTED, "")
     field_count = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
-    parsed = lines.withColumns({"_f": F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS),
-                                "_fields": field_count})
+    parsed = kept.select("file_name", "line_no", "line", F.inline(F.array(F.struct(
+        F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS).alias("_f"),
+        field_count.alias("_fields")))))
     f = _fields()
-    ticker = strip_space(f["ticker"])
+    with_ticker = parsed.select("*", F.inline(F.array(F.struct(
+        strip_space(f["ticker"]).alias("_ticker")))))
+    ticker = F.col("_ticker")
     bad_number = F.lit(False)
     for name in ("open", "close", "low", "high"):
         ok = _null_like(f[name]) | f[name].rlike(_DECIMAL)
@@ -68,7 +77,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
               .when(bad_number, "number")
               .when(~volume_ok, "volume")
               .when(~date_ok, "date"))
-    return parsed.withColumn("reason", reason)
+    return with_ticker.withColumn("reason", reason)
 
 
 def _number(c: Column, type_name: str) -> Column:
@@ -83,7 +92,7 @@ def typed_rows(checked: DataFrame) -> DataFrame:
         F.regexp_replace(f["volume"], r"\.0*$", "").try_cast("long"))
     return valid.select(
         "file_name", "line_no",
-        strip_space(f["ticker"]).alias("ticker"),
+        F.col("_ticker").alias("ticker"),
         _number(f["open"], "double").alias("open"),
         _number(f["close"], "double").alias("close"),
         _number(f["low"], "double").alias("low"),
