@@ -26,6 +26,7 @@ _QUOTED = r'"([^"]|"")*"'
 _CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(len(FIELDS)))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# Reject reasons, in the order the rules are checked; a line gets the first it breaks.
 REASONS = ("field_count", "ticker", "number", "volume", "date")
 
 

@@ -23,10 +23,6 @@ from tickerlens.sources import catalog, files, tables
 from tickerlens.streaming.feed import FeedPipeline
 from tickerlens.streaming.ingest import LineIngest
 
-# The ticker the point lookup asks for when no other is given.
-DEFAULT_LOOKUP_TICKER = "AAPL"
-
-
 # -- job 1: ticker statistics -------------------------------------------------
 
 def ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +58,7 @@ def lookup_ticker(spark: SparkSession, data_dir: str, ticker: str | None = None)
     quotes = tables.daily_quotes(spark, data_dir)
     if ticker is None:
         first = quotes.selectExpr("min(ticker) AS t").first()
-        ticker = first["t"] if first and first["t"] is not None else DEFAULT_LOOKUP_TICKER
+        ticker = first["t"] if first and first["t"] is not None else ""
     return tk.lookup_ticker(quotes, ticker)
 
 
