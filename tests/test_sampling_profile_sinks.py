@@ -81,3 +81,17 @@ def test_profiles_count_every_row(spark, sf001):
     exact = {r[0]: r[1] for r in q.tickers_per_industry(spark, sf001).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_quotes_csv_round_trip_and_views(spark, sf001, tmp_path):
+    from tickerlens.schemas import QUOTE_COLUMNS
+    from tickerlens.sources import catalog
+
+    quotes = tables.daily_quotes(spark, sf001).select(*QUOTE_COLUMNS)
+    path = str(tmp_path / "quotes")
+    files.write_csv(quotes.select(*reversed(QUOTE_COLUMNS)), path)
+    back = files.read_quotes(spark, path)
+    assert back.columns == QUOTE_COLUMNS
+    assert rows_of(back) == rows_of(quotes)
+    catalog.register_views(quotes_view=back)
+    assert spark.sql("SELECT count(*) FROM quotes_view").first()[0] == quotes.count()

@@ -37,3 +37,9 @@ def save_table(df: DataFrame, name: str, location: str, mode: str = "overwrite")
 
 def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def register_views(**frames: DataFrame) -> None:
+    """Name DataFrames as temporary views so SQL (with CTEs) can query them."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)

@@ -48,3 +48,27 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Read merged quote CSV files (with a header) into the quotes schema.
+
+    Columns are bound by header name, whatever their order; values are read as
+    text and cast with ``try_cast``, so a malformed number becomes null
+    instead of failing the job, and a volume written as ``123.0`` is accepted.
+    """
+    from pyspark.sql import functions as F
+
+    from tickerlens.schemas import QUOTES
+
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    present = set(raw.columns)
+    cols = []
+    for field in QUOTES.fields:
+        c = F.col(field.name) if field.name in present else F.lit(None).cast("string")
+        if isinstance(field.dataType, T.LongType):
+            c = c.try_cast("decimal(38,6)").try_cast("long")
+        elif not isinstance(field.dataType, T.StringType):
+            c = c.try_cast(field.dataType)
+        cols.append(c.alias(field.name))
+    return raw.select(*cols)
