@@ -13,8 +13,13 @@ from pyspark.sql import types as T
 
 from tickerlens.functions import plain_number
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                "emptyValue": '""'}
+# Reading: an unquoted empty field is null and a quoted empty field is ''.  The
+# null marker is set to a character that never occurs in text, because with
+# the default marker the reader would turn both kinds of empty field into null.
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000",
+                    "emptyValue": ""}
 
 
 def _plain(df: DataFrame) -> DataFrame:
@@ -28,12 +33,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out = _plain(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV with a header; typed by ``schema`` or inferred when none is given."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -61,7 +66,7 @@ def read_quotes(spark: SparkSession, path: str) -> DataFrame:
 
     from tickerlens.schemas import QUOTES
 
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     present = set(raw.columns)
     cols = []
     for field in QUOTES.fields:
