@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from tickerlens.functions import plain_number
 
+# Writing: null is an empty field and '' a quoted empty string.
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-               "emptyValue": '""'}
+                     "emptyValue": '""'}
 # Reading: an unquoted empty field is null and a quoted empty field is ''.  The
 # null marker is set to a character that never occurs in text, because with
 # the default marker the reader would turn both kinds of empty field into null.
