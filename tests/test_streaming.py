@@ -74,3 +74,15 @@ def test_line_ingest_with_restart(spark, sf001, tmp_path):
     ingest.run_available(source, files_per_batch=1)
     assert rows_of(ingest.rows()) == rows_of(ql.parse_quote_lines(lines))
     assert rows_of(ingest.rejects()) == rows_of(ql.quote_line_rejects(lines))
+
+
+def test_streams_without_input_give_empty_tables(spark, tmp_path):
+    source = str(tmp_path / "empty")
+    os.makedirs(source)
+    pipeline = FeedPipeline(spark, str(tmp_path / "feed"))
+    pipeline.run_available(source)
+    assert pipeline.latest().count() == 0
+    assert pipeline.ticker_year_stats().columns[:2] == ["ticker", "year"]
+    ingest = LineIngest(spark, str(tmp_path / "ingest"))
+    ingest.run_available(source)
+    assert ingest.rows().count() == 0 and ingest.rejects().count() == 0

@@ -28,6 +28,10 @@ from tickerlens.schemas import PRICE_UPDATES
 from tickerlens.streaming import keyed_table as kt
 
 LATEST_COLUMNS = [*KEY, *PRICE_VALUES, "received_at", "update_id"]
+STATS_SCHEMA = ("ticker string, year int, price_change_pct double, min_price double, "
+                "max_price double, avg_volume double")
+INDUSTRY_SCHEMA = ("industry string, year int, open_sum double, close_sum double, "
+                   "row_count bigint, industry_change_pct double")
 
 
 def _newest(rows: DataFrame) -> DataFrame:
@@ -131,11 +135,15 @@ class FeedPipeline:
         return rows.where(F.col(kt.LIVE)).select(*LATEST_COLUMNS)
 
     def ticker_year_stats(self) -> DataFrame:
+        if not kt.exists(self.spark, self.stats_path):
+            return self.spark.createDataFrame([], STATS_SCHEMA)
         return kt.read_live(self.spark, self.stats_path).select(
             "ticker", F.col("year").cast("int").alias("year"), "price_change_pct", "min_price",
             "max_price", "avg_volume")
 
     def industry_year_change(self) -> DataFrame:
+        if not kt.exists(self.spark, self.industry_path):
+            return self.spark.createDataFrame([], INDUSTRY_SCHEMA)
         return kt.read_live(self.spark, self.industry_path).select(
             "industry", F.col("year").cast("int").alias("year"), "open_sum", "close_sum",
             "row_count", "industry_change_pct")

@@ -18,6 +18,10 @@ from tickerlens.schemas import QUOTE_LINES
 from tickerlens.streaming import keyed_table as kt
 
 BATCH = "batch_id"
+ROW_SCHEMA = ("file_name string, line_no bigint, ticker string, open double, close double, "
+              "low double, high double, volume bigint, date date, name string, sector string, "
+              "industry string")
+REJECT_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 KEY = ["file_name", "line_no"]
 
 
@@ -65,7 +69,13 @@ class LineIngest:
         self.start(source_dir, pattern, True, files_per_batch).awaitTermination()
 
     def rows(self) -> DataFrame:
+        """The typed rows appended so far."""
+        if not kt.exists(self.spark, self.rows_path):
+            return self.spark.createDataFrame([], ROW_SCHEMA)
         return self.spark.read.parquet(self.rows_path).drop(BATCH)
 
     def rejects(self) -> DataFrame:
+        """The quarantined lines so far, with reasons."""
+        if not kt.exists(self.spark, self.rejects_path):
+            return self.spark.createDataFrame([], REJECT_SCHEMA)
         return self.spark.read.parquet(self.rejects_path).drop(BATCH)
