@@ -51,3 +51,18 @@ def test_cli_runs_a_job(spark, sf0001, tmp_path):
     main(["tickers-per-industry", sf0001, str(tmp_path)])
     back = files.read_csv(spark, str(tmp_path / "tickers_per_industry"))
     assert back.count() == q.tickers_per_industry(spark, sf0001).count()
+
+
+def test_catalog_tables_replace(spark, sf0001):
+    from tickerlens.sources import catalog
+
+    first = q.ticker_history_text_table(spark, sf0001, table="history_test").count()
+    again = q.ticker_history_text_table(spark, sf0001, table="history_test").count()
+    assert first == again == q.ticker_history_text(spark, sf0001).count()
+    pairs = q.trend_pairs_table(spark, sf0001, table="pairs_test")
+    assert rows_of(pairs) == rows_of(q.trend_pairs(spark, sf0001))
+    catalog.drop_table(spark, "pairs_test")
+    assert not spark.catalog.tableExists("pairs_test")
+    loaded = q.load_quotes_table(spark, sf0001, table="quotes_test")
+    loaded_again = q.load_quotes_table(spark, sf0001, table="quotes_test")
+    assert loaded_again.count() == loaded.count() == tables.daily_quotes(spark, sf0001).count()

@@ -15,13 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlens.functions import exact, label_missing, plain_number, round_ratio
+from tickerlens.functions import exact, label_missing, round_ratio
 from tickerlens.operators.tickers import year_of
 
-REPORT_COLUMNS = ["sector", "industry", "year", "industry_change_pct", "top_ticker",
-                  "top_ticker_change_pct", "volume_ticker", "max_volume"]
-
-
 def present(col: str) -> Column:
     """True where the text column is neither null nor empty."""
     return F.col(col).isNotNull() & (F.col(col) != "")
@@ -271,71 +267,3 @@ def sector_tree(report: DataFrame) -> DataFrame:
         F.transform(F.sort_array(F.collect_list(keyed)), lambda s: s["v"]).alias("years"))
     return per_industry.groupBy("sector").agg(
         F.sort_array(F.collect_list(F.struct("industry", "years"))).alias("industries"))
-
-
-def plain_report(report: DataFrame) -> DataFrame:
-    """The report with its doubles as plain-notation text, for CSV output."""
-    return report.withColumns({
-        "industry_change_pct": plain_number("industry_change_pct"),
-        "top_ticker_change_pct": plain_number("top_ticker_change_pct"),
-    })
-
-
-# Industry-year change stated in SQL over a ``daily_quotes`` view (DuckDB dialect).
-INDUSTRY_YEAR_CHANGE_SQL = """
-SELECT industry, CAST(year(date) AS INTEGER) AS year,
-       CAST(sum(CAST(open AS DECIMAL(38,18))) AS DOUBLE) AS open_sum,
-       CAST(sum(CAST(close AS DECIMAL(38,18))) AS DOUBLE) AS close_sum,
-       CAST(sum(volume) AS BIGINT) AS volume_sum, count(*) AS row_count,
-       CASE WHEN sum(CAST(open AS DECIMAL(38,18))) = 0 THEN NULL
-            ELSE round((sum(CAST(close AS DECIMAL(38,18))) - sum(CAST(open AS DECIMAL(38,18))))
-                       * 100 / sum(CAST(open AS DECIMAL(38,18))), 1) + 0.0 END
-         AS industry_change_pct
-FROM daily_quotes WHERE industry IS NOT NULL AND industry <> ''
-GROUP BY ALL
-"""
-
-# Job 2 report stated in SQL over a ``daily_quotes`` view (DuckDB dialect).
-INDUSTRY_REPORT_SQL = """
-WITH q AS (
-  SELECT *, CAST(year(date) AS INTEGER) AS year,
-         CAST(open AS DECIMAL(38,18)) AS o, CAST(close AS DECIMAL(38,18)) AS c
-  FROM daily_quotes WHERE industry IS NOT NULL AND industry <> ''),
-ind AS (
-  SELECT industry, year,
-         CASE WHEN sum(o) = 0 THEN NULL ELSE round((sum(c) - sum(o)) * 100 / sum(o), 1) + 0.0 END
-           AS industry_change_pct
-  FROM q GROUP BY ALL),
-tk AS (
-  SELECT industry, year, ticker, sum(volume) AS vol,
-         CASE WHEN sum(o) = 0 THEN NULL ELSE round((sum(c) - sum(o)) * 100 / sum(o), 1) + 0.0 END
-           AS chg
-  FROM q GROUP BY ALL),
-top AS (
-  SELECT industry, year, arg_min(ticker, struct_pack(m := -chg, t := ticker)) AS top_ticker,
-         max(chg) AS top_ticker_change_pct
-  FROM tk WHERE chg IS NOT NULL GROUP BY ALL),
-vol AS (
-  SELECT industry, year, arg_min(ticker, struct_pack(m := -vol, t := ticker)) AS volume_ticker,
-         CAST(max(vol) AS BIGINT) AS max_volume
-  FROM tk WHERE vol IS NOT NULL GROUP BY ALL),
-sec AS (SELECT DISTINCT industry, year, sector FROM q)
-SELECT sec.sector, ind.industry, ind.year, industry_change_pct, top_ticker, top_ticker_change_pct,
-       volume_ticker, max_volume
-FROM ind JOIN sec USING (industry, year)
-LEFT JOIN top USING (industry, year) LEFT JOIN vol USING (industry, year)
-"""
-
-# Sector-year change stated in SQL over a ``daily_quotes`` view (DuckDB dialect).
-SECTOR_YEAR_CHANGE_SQL = """
-SELECT sector, CAST(year(date) AS INTEGER) AS year,
-       CAST(sum(CAST(open AS DECIMAL(38,18))) AS DOUBLE) AS open_sum,
-       CAST(sum(CAST(close AS DECIMAL(38,18))) AS DOUBLE) AS close_sum,
-       count(*) AS row_count, count(DISTINCT ticker) AS ticker_count,
-       CASE WHEN sum(CAST(open AS DECIMAL(38,18))) = 0 THEN NULL
-            ELSE round((sum(CAST(close AS DECIMAL(38,18))) - sum(CAST(open AS DECIMAL(38,18))))
-                       * 100 / sum(CAST(open AS DECIMAL(38,18))), 1) + 0.0 END
-         AS sector_change_pct
-FROM daily_quotes WHERE sector IS NOT NULL AND sector <> ''
-GROUP BY ALL
-"""
