@@ -24,6 +24,7 @@ from tickerlens.operators import tickers as tk
 from tickerlens.operators import trends as tr
 from tickerlens.operators import updates as upd
 from tickerlens.schemas import QUOTE_COLUMNS, QUOTES
+from tickerlens.session import checkpoint_root
 from tickerlens.sources import catalog, files, tables
 
 
@@ -113,6 +114,7 @@ def ingest_lines_job(spark: SparkSession, input_dir: str, output_dir: str) -> st
     The validated lines are checkpointed once, so both outputs come from one
     validation and every non-blank, non-header line lands in exactly one.
     """
+    checkpoint_root(spark)
     checked = ql.checked_lines(tables.quote_lines(spark, input_dir)).checkpoint(eager=True)
     path = os.path.join(output_dir, "quotes")
     ql.typed_rows(checked).write.mode("overwrite").parquet(path)

@@ -25,6 +25,7 @@ from tickerlens.operators.industries import change_of
 from tickerlens.operators.tickers import ticker_year_stats, year_of
 from tickerlens.operators.updates import KEY, PRICE_VALUES
 from tickerlens.schemas import PRICE_UPDATES
+from tickerlens.session import checkpoint_root
 from tickerlens.streaming import keyed_table as kt
 
 LATEST_COLUMNS = [*KEY, *PRICE_VALUES, "received_at", "update_id"]
@@ -80,6 +81,7 @@ class FeedPipeline:
         kt.upsert(spark, self.latest_path, _newest(messages), KEY, "_month", resolve=_newest)
 
         touched = batch.select("ticker", year_of().alias("year")).distinct()
+        checkpoint_root(spark)
         touched = touched.checkpoint(eager=True)
         # The touched years (bounded by the calendar) prune the month partitions,
         # so a batch re-reads only the years it can have changed.

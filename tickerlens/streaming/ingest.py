@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators.quote_lines import checked_lines, rejected_rows, typed_rows
 from tickerlens.schemas import QUOTE_LINES
+from tickerlens.session import checkpoint_root
 from tickerlens.streaming import keyed_table as kt
 
 BATCH = "batch_id"
@@ -47,6 +48,7 @@ class LineIngest:
             earlier = self._earlier_keys(path, batch_id, files)
             if earlier is not None:
                 lines = lines.join(earlier, KEY, "left_anti")
+        checkpoint_root(self.spark)
         checked = checked_lines(lines).checkpoint(eager=True)
         for frame, path in ((typed_rows(checked), self.rows_path),
                             (rejected_rows(checked), self.rejects_path)):

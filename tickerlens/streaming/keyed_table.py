@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tickerlens.session import checkpoint_root
+
 LIVE = "_live"
 
 
@@ -53,6 +55,7 @@ def upsert(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[st
             merged = resolve(touched.unionByName(changes))
     else:
         merged = changes if resolve is None else resolve(changes)
+    checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
