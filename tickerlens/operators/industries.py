@@ -327,3 +327,98 @@ SELECT sector, CAST(year(date) AS INTEGER) AS year,
 FROM daily_quotes WHERE sector IS NOT NULL AND sector <> ''
 GROUP BY ALL
 """
+
+
+def report_sql(source: str, volume: str = "sum", missing: str = "drop", grain: str = "industry",
+                on_zero: str = "null") -> str:
+    """The job 2 report stated in SQL (DuckDB dialect) over the view ``source``."""
+    zero = "0.0" if on_zero == "zero" else "NULL"
+
+    def change(o: str, c: str) -> str:
+        return (f"CASE WHEN sum({o}) = 0 THEN {zero} "
+                f"ELSE round((sum({c}) - sum({o})) * 100 / sum({o}), 1) + 0.0 END")
+
+    if missing == "drop":
+        rows = f"SELECT * FROM {source} WHERE industry IS NOT NULL AND industry <> ''"
+    else:
+        rows = (f"SELECT * REPLACE (CASE WHEN industry IS NULL OR industry = '' THEN 'NA' "
+                f"ELSE industry END AS industry, CASE WHEN sector IS NULL OR sector = '' "
+                f"THEN 'NA' ELSE sector END AS sector) FROM {source}")
+    change_keys = "industry, year" if grain == "industry" else "sector, industry, year"
+    leader_keys = "sector, industry, year" if grain == "sector" else "industry, year"
+    measure = "vol" if volume == "sum" else "avg_vol"
+    max_volume = "CAST(max(vol) AS BIGINT)" if volume == "sum" else "max(avg_vol)"
+    on = " AND ".join(f"r.{k} IS NOT DISTINCT FROM {{t}}.{k}" for k in leader_keys.split(", "))
+    on_change = " AND ".join(f"r.{k} IS NOT DISTINCT FROM chg.{k}" for k in change_keys.split(", "))
+    base_rows = ("SELECT DISTINCT sector, industry, year FROM q" if grain == "industry"
+                 else "SELECT sector, industry, year FROM chg")
+    return f"""
+WITH q AS (
+  SELECT *, CAST(year(date) AS INTEGER) AS year,
+         CAST(open AS DECIMAL(38,18)) AS o, CAST(close AS DECIMAL(38,18)) AS c
+  FROM ({rows})),
+chg AS (SELECT {change_keys}, {change('o', 'c')} AS industry_change_pct FROM q GROUP BY ALL),
+tk AS (
+  SELECT {leader_keys}, ticker, sum(volume) AS vol, avg(volume) AS avg_vol, {change('o', 'c')} AS chg
+  FROM q GROUP BY ALL),
+top AS (
+  SELECT {leader_keys}, arg_min(ticker, struct_pack(m := -chg, t := ticker)) AS top_ticker,
+         max(chg) AS top_ticker_change_pct
+  FROM tk WHERE chg IS NOT NULL GROUP BY ALL),
+vol AS (
+  SELECT {leader_keys}, arg_min(ticker, struct_pack(m := -{measure}, t := ticker)) AS volume_ticker,
+         {max_volume} AS max_volume
+  FROM tk WHERE {measure} IS NOT NULL GROUP BY ALL),
+r AS ({base_rows})
+SELECT r.sector, r.industry, r.year, chg.industry_change_pct, top.top_ticker,
+       top.top_ticker_change_pct, vol.volume_ticker, vol.max_volume
+FROM r JOIN chg ON {on_change}
+LEFT JOIN top ON {on.format(t='top')} LEFT JOIN vol ON {on.format(t='vol')}
+"""
+
+
+# The report variants stated in SQL over a ``daily_quotes`` view (DuckDB dialect).
+INDUSTRY_REPORT_AVG_VOLUME_SQL = report_sql("daily_quotes", volume="avg")
+INDUSTRY_REPORT_LABELED_SQL = report_sql("daily_quotes", missing="label")
+INDUSTRY_REPORT_BY_SECTOR_SQL = report_sql("daily_quotes", grain="sector")
+INDUSTRY_REPORT_ZERO_CHANGE_SQL = report_sql("daily_quotes", on_zero="zero")
+INDUSTRY_REPORT_MIXED_GRAIN_SQL = report_sql("daily_quotes", volume="avg", grain="mixed")
+INDUSTRY_REPORT_TOP10_SQL = f"""
+SELECT * FROM ({report_sql("daily_quotes")})
+ORDER BY sector ASC NULLS FIRST, industry ASC, industry_change_pct DESC NULLS LAST, year ASC
+LIMIT 10
+"""
+INDUSTRY_REPORT_TEXT_SQL = f"""
+SELECT '(' || coalesce('''' || sector || '''', 'None') || ', '
+       || coalesce('''' || industry || '''', 'None') || ', ' || CAST(year AS VARCHAR) || ', '
+       || coalesce(printf('%.1f', industry_change_pct), 'None') || ', ('
+       || coalesce('''' || top_ticker || '''', 'None') || ', '
+       || coalesce(printf('%.1f', top_ticker_change_pct), 'None') || '), ('
+       || coalesce('''' || volume_ticker || '''', 'None') || ', '
+       || coalesce(CAST(max_volume AS VARCHAR), 'None') || '))' AS line
+FROM ({report_sql("daily_quotes")})
+"""
+
+# Per industry, year and ticker activity stated in SQL over a ``daily_quotes`` view.
+TICKER_YEAR_ACTIVITY_SQL = """
+SELECT industry, CAST(year(date) AS INTEGER) AS year, ticker,
+       CAST(sum(CAST(open AS DECIMAL(38,18))) AS DOUBLE) AS open_sum,
+       CAST(sum(CAST(close AS DECIMAL(38,18))) AS DOUBLE) AS close_sum,
+       CAST(sum(volume) AS BIGINT) AS volume_sum, count(*) AS row_count,
+       avg(volume) AS avg_volume,
+       CASE WHEN sum(CAST(open AS DECIMAL(38,18))) = 0 THEN NULL
+            ELSE round((sum(CAST(close AS DECIMAL(38,18))) - sum(CAST(open AS DECIMAL(38,18))))
+                       * 100 / sum(CAST(open AS DECIMAL(38,18))), 1) + 0.0 END AS ticker_change_pct
+FROM daily_quotes WHERE industry IS NOT NULL AND industry <> ''
+GROUP BY ALL
+"""
+
+TOP_GAINER_SQL = f"""
+SELECT DISTINCT industry, year, top_ticker, top_ticker_change_pct
+FROM ({report_sql("daily_quotes")})
+"""
+
+VOLUME_LEADER_SQL = f"""
+SELECT DISTINCT industry, year, volume_ticker, max_volume
+FROM ({report_sql("daily_quotes")})
+"""

@@ -233,3 +233,27 @@ DISTINCT_QUOTES_SQL = """
 SELECT DISTINCT ticker, open, close, low, high, volume, date, name, sector, industry
 FROM daily_quotes
 """
+
+INDUSTRIES_IN_SEVERAL_SECTORS_SQL = """
+SELECT industry, list_sort(list(DISTINCT sector)) AS sectors, count(DISTINCT sector) AS sector_count
+FROM daily_quotes
+WHERE industry IS NOT NULL AND industry <> '' AND sector IS NOT NULL AND sector <> ''
+GROUP BY industry HAVING count(DISTINCT sector) >= 2
+"""
+
+# Numeric summaries of ``stock_prices`` stated in SQL; quantile_cont interpolates
+# linearly between the two nearest ranks.
+DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+       stddev_samp({c}) AS stddev, CAST(min({c}) AS DOUBLE) AS min,
+       quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50,
+       quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max
+FROM stock_prices""" for c in ["open", "close", "adj_close", "low", "high", "volume"])
+
+DESCRIBE_STRINGS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, sum(n) AS count, count(*) AS "unique",
+       arg_min(v, struct_pack(m := -n, v := v)) AS top, max(n) AS freq
+FROM (SELECT {c} AS v, count(*) AS n FROM stock_list WHERE {c} IS NOT NULL GROUP BY {c})"""
+    for c in ["ticker", "exchange", "name", "sector", "industry"])
+DESCRIBE_STRINGS_SQL = (f'SELECT column_name, CAST(count AS BIGINT) AS count, "unique", top, freq '
+                        f"FROM ({DESCRIBE_STRINGS_SQL})")

@@ -157,3 +157,20 @@ WITH g AS (
 SELECT ticker, year, f.d AS first_date, f.c AS first_close, l.d AS last_date, l.c AS last_close
 FROM g
 """
+
+TICKER_YEAR_STATS_RAW_VOLUME_SQL = TICKER_YEAR_STATS_SQL.replace(
+    "round(v, 1) + 0.0 AS avg_volume", "CAST(v AS DOUBLE) AS avg_volume")
+
+# The point lookup of the smallest ticker, stated in SQL.
+LOOKUP_TICKER_SQL = f"""
+SELECT * FROM ({TICKER_YEAR_STATS_SQL})
+WHERE ticker = (SELECT min(ticker) FROM daily_quotes)
+"""
+
+DAILY_WITH_YEAR_STATS_SQL = """
+SELECT ticker, date, close,
+       min(low) OVER w AS year_min_price, max(high) OVER w AS year_max_price,
+       avg(volume) OVER w AS year_avg_volume
+FROM daily_quotes
+WINDOW w AS (PARTITION BY ticker, year(date))
+"""

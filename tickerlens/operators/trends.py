@@ -359,3 +359,21 @@ FROM m m1
 JOIN m m2 ON m2.industry1 = m1.industry1 AND m2.industry2 = m1.industry2 AND m2.year = m1.year + 1
 JOIN m m3 ON m3.industry1 = m1.industry1 AND m3.industry2 = m1.industry2 AND m3.year = m1.year + 2
 """
+
+TREND_WINDOWS_TEXT_SQL = f"""
+SELECT '{{' || array_to_string(industries, ', ') || '}}: '
+       || CAST(first_year AS VARCHAR) || ':' || printf('%.1f', changes[1]) || '%, '
+       || CAST(first_year + 1 AS VARCHAR) || ':' || printf('%.1f', changes[2]) || '%, '
+       || CAST(first_year + 2 AS VARCHAR) || ':' || printf('%.1f', changes[3]) || '%' AS line
+FROM ({TREND_WINDOWS_SQL})
+"""
+
+BUCKET_LOOKAHEAD_SQL = f"""
+SELECT year, change_pct, industries,
+       lead(year, 1) OVER w AS next_year, lead(change_pct, 1) OVER w AS next_change_pct,
+       lead(industries, 1) OVER w AS next_industries,
+       lead(year, 2) OVER w AS next2_year, lead(change_pct, 2) OVER w AS next2_change_pct,
+       lead(industries, 2) OVER w AS next2_industries
+FROM ({CHANGE_BUCKETS_SQL})
+WINDOW w AS (ORDER BY year, change_pct)
+"""

@@ -84,3 +84,21 @@ SELECT coalesce(msg.ticker, base.ticker) AS ticker, coalesce(msg.date, base.date
 FROM base FULL OUTER JOIN msg ON base.ticker = msg.ticker AND base.date = msg.date
 WHERE m IS NULL OR m.action = 'upsert'
 """
+
+# Job 1 statistics per ticker and year over the merged price table, in SQL.
+REFRESHED_TICKER_YEAR_STATS_SQL = f"""
+WITH merged AS ({APPLY_PRICE_UPDATES_SQL}),
+g AS (
+  SELECT ticker, CAST(year(date) AS INTEGER) AS year,
+         min(CASE WHEN close IS NOT NULL THEN struct_pack(d := date, c := close) END) AS f,
+         max(CASE WHEN close IS NOT NULL THEN struct_pack(d := date, c := close) END) AS l,
+         min(low) AS min_price, max(high) AS max_price,
+         avg(CAST(volume AS DECIMAL(38,0))) AS v
+  FROM merged GROUP BY ALL)
+SELECT ticker, year,
+       CASE WHEN f.c = 0 THEN NULL
+            ELSE round((CAST(l.c AS DECIMAL(38,18)) - CAST(f.c AS DECIMAL(38,18))) * 100
+                       / CAST(f.c AS DECIMAL(38,18)), 1) + 0.0 END AS price_change_pct,
+       min_price, max_price, round(v, 1) + 0.0 AS avg_volume
+FROM g
+"""
