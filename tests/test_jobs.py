@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.helpers import rows_of
 from tickerlens.cli import main
 from tickerlens.operators import quote_lines as ql
@@ -38,13 +40,22 @@ def test_apply_updates_versions(spark, sf0001, tmp_path):
 
 def test_run_all_resumes(spark, sf0001, tmp_path):
     out = str(tmp_path / "all")
-    first = jobs.run_all_reports(spark, sf0001, out).collect()
-    marker = os.path.join(out, jobs.MARKER)
-    stamp = os.path.getmtime(os.path.join(out, "industry_report"))
-    again = jobs.run_all_reports(spark, sf0001, out).collect()
+    # a cut-short attempt of the second step is left behind by a failed run
+    os.makedirs(os.path.join(out, "ticker_year_stats", "attempt-1", "ticker_year_stats"))
+    first = {r["step"]: r["output"] for r in jobs.run_all_reports(spark, sf0001, out).collect()}
+    assert "attempt-2" in first["ticker_year_stats"]
+    assert os.path.isdir(os.path.join(out, "ticker_year_stats", "attempt-1"))
+    stamp = os.path.getmtime(first["industry_report"])
+    again = {r["step"]: r["output"] for r in jobs.run_all_reports(spark, sf0001, out).collect()}
     assert first == again
-    assert os.path.getmtime(os.path.join(out, "industry_report")) == stamp
-    assert os.path.exists(marker)
+    assert os.path.getmtime(first["industry_report"]) == stamp
+
+
+def test_jobs_refuse_to_replace_outputs(spark, sf0001, tmp_path):
+    jobs.tickers_per_industry_job(spark, sf0001, str(tmp_path))
+    with pytest.raises(Exception):
+        jobs.tickers_per_industry_job(spark, sf0001, str(tmp_path))
+    jobs.tickers_per_industry_job(spark, sf0001, str(tmp_path), mode="overwrite")
 
 
 def test_cli_runs_a_job(spark, sf0001, tmp_path):

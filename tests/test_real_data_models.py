@@ -17,7 +17,7 @@ from tickerlens.plans import queries as q
 from tickerlens.sources import tables
 
 FOLDERS = [f for f in ("sf0.01", "odd")
-           if os.path.isdir(os.path.join(os.environ.get("TEST_DATA_DIR", ""), f))]
+           if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], f))]
 
 
 @pytest.fixture(params=FOLDERS)

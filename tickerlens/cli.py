@@ -35,6 +35,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output_path", help="folder for the outputs (a table name for "
                                             "load-quotes-table)")
     parser.add_argument("--location", help="table folder for load-quotes-table")
+    parser.add_argument("--overwrite", action="store_true",
+                        help="replace outputs that already exist (default: refuse)")
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "load-quotes-table":
@@ -43,7 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "all":
         jobs.run_all_reports(spark, args.input_path, args.output_path).show(truncate=False)
     else:
-        print(JOBS[args.job](spark, args.input_path, args.output_path))
+        mode = "overwrite" if args.overwrite else "errorifexists"
+        print(JOBS[args.job](spark, args.input_path, args.output_path, mode=mode))
 
 
 if __name__ == "__main__":

@@ -2,9 +2,12 @@
 
 Each job takes the folder of input tables and an output folder.  Outputs are
 written as folders of part files by many tasks; nothing is collected to the
-driver.  :func:`run_all_reports` runs preparation and the three reports in
-order and records each finished step in a marker file, so a restarted run
-skips the steps already written and resumes with the first unfinished one.
+driver.  A job refuses to replace an existing output unless the caller asks
+for ``mode='overwrite'``.  :func:`run_all_reports` runs preparation and the
+three reports in order, each step into a fresh attempt folder, and records
+each finished step in a marker file, so a restarted run skips the steps
+already written and resumes with the first unfinished one without removing
+anything.
 """
 
 from __future__ import annotations
@@ -28,73 +31,82 @@ from tickerlens.session import checkpoint_root
 from tickerlens.sources import catalog, files, tables
 
 
-def ticker_stats_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+def ticker_stats_job(spark: SparkSession, input_dir: str, output_dir: str,
+        mode: str = "errorifexists") -> str:
     """Job 1 over the merged quotes, written as CSV ordered by ticker and year."""
     stats = tk.ticker_year_stats(tables.daily_quotes(spark, input_dir))
     path = os.path.join(output_dir, "ticker_year_stats")
-    files.write_csv(stats.orderBy("ticker", "year"), path)
+    files.write_csv(stats.orderBy("ticker", "year"), path, mode=mode)
     return path
 
 
-def industry_report_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+def industry_report_job(spark: SparkSession, input_dir: str, output_dir: str,
+        mode: str = "errorifexists") -> str:
     """Job 2 over the merged quotes, written as CSV in the published order."""
     report = ind.report_order(ind.industry_report(tables.daily_quotes(spark, input_dir)))
     path = os.path.join(output_dir, "industry_report")
-    files.write_csv(report, path)
+    files.write_csv(report, path, mode=mode)
     return path
 
 
-def trend_groups_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+def trend_groups_job(spark: SparkSession, input_dir: str, output_dir: str,
+        mode: str = "errorifexists") -> str:
     """Job 3 over the merged quotes: trend groups as Parquet plus their text lines."""
     groups = tr.trend_groups(tr.yearly_changes(tables.daily_quotes(spark, input_dir)))
     path = os.path.join(output_dir, "trend_groups")
-    groups.write.mode("overwrite").parquet(path)
-    files.write_lines(tr.trend_lines(spark.read.parquet(path)), path + "_text")
+    groups.write.mode(mode).parquet(path)
+    files.write_lines(tr.trend_lines(spark.read.parquet(path)), path + "_text", mode=mode)
     return path
 
 
-def prepare_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+def prepare_job(spark: SparkSession, input_dir: str, output_dir: str,
+        mode: str = "errorifexists") -> str:
     """Clean and join the raw price file and company list; write all three outputs
     and the distinct company tickers before and after pruning."""
     prices = tables.stock_prices(spark, input_dir)
     companies = tables.stock_list(spark, input_dir)
     out = prep.prepare(prices, companies)
-    out.prices.write.mode("overwrite").parquet(os.path.join(output_dir, "prices"))
-    out.companies.write.mode("overwrite").parquet(os.path.join(output_dir, "companies"))
+    out.prices.write.mode(mode).parquet(os.path.join(output_dir, "prices"))
+    out.companies.write.mode(mode).parquet(os.path.join(output_dir, "companies"))
     path = os.path.join(output_dir, "quotes")
-    out.quotes.write.mode("overwrite").parquet(path)
+    out.quotes.write.mode(mode).parquet(path)
     before = prep.clean_strings(companies).select(F.countDistinct("ticker")).first()[0]
     after = spark.read.parquet(os.path.join(output_dir, "companies")) \
         .select(F.countDistinct("ticker")).first()[0]
     counts = spark.createDataFrame([(before, after)], "before bigint, after bigint")
-    counts.write.mode("overwrite").json(os.path.join(output_dir, "company_ticker_counts"))
+    counts.write.mode(mode).json(os.path.join(output_dir, "company_ticker_counts"))
     return path
 
 
-def industry_report_text_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+def industry_report_text_job(spark: SparkSession, input_dir: str, output_dir: str,
+        mode: str = "errorifexists") -> str:
     """Job 2 as text lines, one per record, in the published order."""
     report = ind.report_order(ind.industry_report(tables.daily_quotes(spark, input_dir)))
     path = os.path.join(output_dir, "industry_report_text")
-    files.write_lines(ind.report_lines(report), path)
+    files.write_lines(ind.report_lines(report), path, mode=mode)
     return path
 
 
-def trend_windows_text_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+def trend_windows_text_job(spark: SparkSession, input_dir: str, output_dir: str,
+        mode: str = "errorifexists") -> str:
     """Three-year trend windows as text lines, one per matching window."""
     windows = tr.trend_windows(tr.yearly_changes(tables.daily_quotes(spark, input_dir)))
     path = os.path.join(output_dir, "trend_windows_text")
-    files.write_lines(tr.window_lines(windows.orderBy("first_year", "industries")), path)
+    files.write_lines(tr.window_lines(windows.orderBy("first_year", "industries")), path,
+                      mode=mode)
     return path
 
 
-def tickers_per_industry_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+def tickers_per_industry_job(spark: SparkSession, input_dir: str, output_dir: str,
+        mode: str = "errorifexists") -> str:
     """Distinct tickers per industry, as CSV ordered by industry."""
     path = os.path.join(output_dir, "tickers_per_industry")
-    files.write_csv(prof.tickers_per_industry(tables.daily_quotes(spark, input_dir)), path)
+    files.write_csv(prof.tickers_per_industry(tables.daily_quotes(spark, input_dir)), path, mode=mode)
     return path
 
 
-def sample_job(spark: SparkSession, input_dir: str, output_dir: str, seed: int = 42) -> str:
+def sample_job(spark: SparkSession, input_dir: str, output_dir: str,
+               mode: str = "errorifexists", seed: int = 42) -> str:
     """Exact-size samples of the raw prices (without adj_close) and of the quotes,
     one single CSV file per sample size."""
     sources = [("prices", tables.stock_prices(spark, input_dir).drop("adj_close"),
@@ -104,11 +116,13 @@ def sample_job(spark: SparkSession, input_dir: str, output_dir: str, seed: int =
     for name, df, sizes in sources:
         for i, n in enumerate(sizes):
             sample = sampling.sample_exact(df, n, seed + 7919 * (i + 1))
-            files.write_csv(sample, os.path.join(output_dir, f"{name}_sample_{n}"), single_file=True)
+            files.write_csv(sample, os.path.join(output_dir, f"{name}_sample_{n}"), single_file=True,
+                            mode=mode)
     return output_dir
 
 
-def ingest_lines_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+def ingest_lines_job(spark: SparkSession, input_dir: str, output_dir: str,
+        mode: str = "errorifexists") -> str:
     """Validate raw quote lines: typed rows for valid lines, rejects with reasons.
 
     The validated lines are checkpointed once, so both outputs come from one
@@ -117,12 +131,13 @@ def ingest_lines_job(spark: SparkSession, input_dir: str, output_dir: str) -> st
     checkpoint_root(spark)
     checked = ql.checked_lines(tables.quote_lines(spark, input_dir)).checkpoint(eager=True)
     path = os.path.join(output_dir, "quotes")
-    ql.typed_rows(checked).write.mode("overwrite").parquet(path)
-    ql.rejected_rows(checked).write.mode("overwrite").parquet(os.path.join(output_dir, "rejects"))
+    ql.typed_rows(checked).write.mode(mode).parquet(path)
+    ql.rejected_rows(checked).write.mode(mode).parquet(os.path.join(output_dir, "rejects"))
     return path
 
 
-def apply_updates_job(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+def apply_updates_job(spark: SparkSession, input_dir: str, output_dir: str,
+        mode: str = "errorifexists") -> str:
     """Merge the price feed into the price table and write it as a new version.
 
     Versions are folders ``v<N>``; the new one is written completely before
@@ -134,7 +149,7 @@ def apply_updates_job(spark: SparkSession, input_dir: str, output_dir: str) -> s
     os.makedirs(output_dir, exist_ok=True)
     versions = [int(d[1:]) for d in os.listdir(output_dir) if d.startswith("v") and d[1:].isdigit()]
     path = os.path.join(output_dir, f"v{max(versions, default=0) + 1}")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode(mode).parquet(path)
     tmp = os.path.join(output_dir, "_current.tmp")
     with open(tmp, "w") as fh:
         fh.write(os.path.basename(path))
@@ -154,27 +169,35 @@ STEPS = [("prepare", prepare_job), ("ticker_year_stats", ticker_stats_job),
 MARKER = "_steps_done.json"
 
 
-def _done(output_dir: str) -> list[str]:
+def _done(output_dir: str) -> dict[str, str]:
     marker = os.path.join(output_dir, MARKER)
     if not os.path.exists(marker):
-        return []
+        return {}
     with open(marker) as fh:
         return json.load(fh)
 
 
+def _next_attempt(step_dir: str) -> str:
+    taken = os.listdir(step_dir) if os.path.isdir(step_dir) else []
+    numbers = [int(d.split("-")[1]) for d in taken if d.startswith("attempt-")]
+    return os.path.join(step_dir, f"attempt-{max(numbers, default=0) + 1}")
+
+
 def run_all_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Run every step not yet finished; return one row per step with its output."""
+    """Run every step not yet finished; return one row per step with its output.
+
+    Each step writes into a new ``<step>/attempt-<n>`` folder, so an attempt
+    cut short by a failure is left in place, never removed or overwritten;
+    the marker file names the attempt that finished.
+    """
     os.makedirs(output_dir, exist_ok=True)
     done = _done(output_dir)
-    paths = {}
     for name, job in STEPS:
-        path = os.path.join(output_dir, name if name != "prepare" else "quotes")
-        if name not in done:
-            path = job(spark, input_dir, output_dir)
-            done.append(name)
-            tmp = os.path.join(output_dir, MARKER + ".tmp")
-            with open(tmp, "w") as fh:
-                json.dump(done, fh)
-            os.replace(tmp, os.path.join(output_dir, MARKER))
-        paths[name] = path
-    return spark.createDataFrame([(n, paths[n]) for n, _ in STEPS], "step string, output string")
+        if name in done:
+            continue
+        done[name] = job(spark, input_dir, _next_attempt(os.path.join(output_dir, name)))
+        tmp = os.path.join(output_dir, MARKER + ".tmp")
+        with open(tmp, "w") as fh:
+            json.dump(done, fh)
+        os.replace(tmp, os.path.join(output_dir, MARKER))
+    return spark.createDataFrame([(n, done[n]) for n, _ in STEPS], "step string, output string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -295,8 +296,9 @@ def _run_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def industry_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The industry report written as CSV and read back with the report schema."""
-    path = _run_folder(spark, data_dir, "industry_report_csv")
+    """The industry report written as CSV (a new folder per call) and read back
+    with the report schema."""
+    path = os.path.join(_run_folder(spark, data_dir, "industry_report_csv"), uuid.uuid4().hex)
     files.write_csv(industry_report(spark, data_dir), path)
     return files.read_csv(spark, path, INDUSTRY_REPORT)
 

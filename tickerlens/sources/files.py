@@ -3,7 +3,8 @@
 CSV uses RFC 4180 quoting: a field holding a comma or quote is quoted with
 inner quotes doubled; null is an empty field and ``''`` a quoted empty
 string.  Output is a folder of part files written in parallel; a single file
-is produced only on request, through one task.
+is produced only on request, through one task.  Writers refuse to replace an
+existing folder unless the caller passes ``mode='overwrite'``.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ def _plain(df: DataFrame) -> DataFrame:
                            if isinstance(f.dataType, (T.DoubleType, T.FloatType))})
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
+              mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header to the folder ``path``."""
     out = _plain(df)
     if single_file:
@@ -47,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-column string DataFrame as text files, one line per row."""
     lines.write.mode(mode).text(path)
 
