@@ -137,19 +137,22 @@ def _greedy_paths(changes: DataFrame, key: str, min_years: int, min_members: int
     paths = paths.where(F.col("last_year") - F.col("first_year") + 1 >= min_years)
 
     # A path is contained in another only if the other passes through the
-    # bucket the first starts from: join on that bucket, then test the rest.
-    passes = paths.select(
-        F.col("members").alias("_outer_members"), F.col("last_year").alias("_outer_last"),
-        F.posexplode(F.col("signature")).alias("_pos", "_value"),
-        F.col("first_year").alias("_outer_first"))
-    passes = passes.where(F.col("_pos") > 0).select(
-        (F.col("_outer_first") + F.col("_pos")).alias("first_year"),
-        F.col("_value").alias("_v0"), "_outer_members", "_outer_last")
-    contained = paths.join(passes, ["first_year", "_v0"]).where(
-        (F.col("last_year") <= F.col("_outer_last"))
-        & (F.size(F.array_except("members", "_outer_members")) == 0)
-    ).select("first_year", "_v0").distinct()
-    return paths.join(contained, ["first_year", "_v0"], "left_anti").drop("_v0")
+    # bucket the first starts from.  Every path emits its start bucket and the
+    # buckets it passes through; one aggregation per bucket then holds the path
+    # starting there and all paths passing through it, and the subset test is
+    # a higher-order function on that row -- no join, no pairs of rows.
+    tagged = paths.select("first_year", "signature", "members", "last_year",
+                          F.posexplode("signature").alias("_pos", "_value"))
+    path = F.struct("first_year", "signature", "members", "last_year")
+    outer = F.struct(F.col("members").alias("m"), F.col("last_year").alias("l"))
+    per_bucket = tagged.groupBy((F.col("first_year") + F.col("_pos")).alias("_y"),
+                                F.col("_value").alias("_v")).agg(
+        F.max(F.when(F.col("_pos") == 0, path)).alias("_path"),
+        F.collect_list(F.when(F.col("_pos") > 0, outer)).alias("_outer"))
+    starts = per_bucket.where(F.col("_path").isNotNull())
+    contained = F.exists("_outer", lambda o: (o["l"] >= F.col("_path.last_year")) & (
+        F.size(F.array_except(F.col("_path.members"), o["m"])) == 0))
+    return starts.where(~contained).select("_path.*")
 
 
 def trend_windows(changes: DataFrame, key: str = "industry", length: int = 3,
@@ -194,15 +197,17 @@ def trend_windows_gaps(changes: DataFrame, key: str = "industry") -> DataFrame:
                        lambda acc, p: acc.bitwiseOR(F.call_function(
                            "shiftleft", F.lit(1).cast("long"), (p["year"] - y1).cast("int"))))
     rows = rows.select(key, "years", "changes", mask.alias("mask"))
-    masks = rows.groupBy("years", "changes", "mask").agg(F.count(F.lit(1)).alias("n"))
-    other = masks.select("years", "changes", F.col("mask").alias("_m2"), F.col("n").alias("_n2"))
-    fitting = masks.join(other, ["years", "changes"]).where(
-        (F.col("mask").bitwiseAND(F.col("_m2")) == 0)
-        & ((F.col("mask") != F.col("_m2")) | (F.col("n") >= 2))
-    ).select("years", "changes", "mask").distinct()
-    members = rows.join(fitting, ["years", "changes", "mask"], "left_semi")
-    return members.groupBy("years", "changes").agg(
-        F.sort_array(F.collect_list(key)).alias("industries"))
+    by_mask = rows.groupBy("years", "changes", "mask").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_list(key).alias("members"))
+    per_match = by_mask.groupBy("years", "changes").agg(
+        F.collect_list(F.struct("mask", "n", "members")).alias("_masks"))
+
+    def fits(m: Column) -> Column:
+        return F.exists("_masks", lambda o: (m["mask"].bitwiseAND(o["mask"]) == 0)
+                        & ((m["mask"] != o["mask"]) | (m["n"] >= 2)))
+    members = F.flatten(F.transform(F.filter("_masks", fits), lambda m: m["members"]))
+    out = per_match.select("years", "changes", F.sort_array(members).alias("industries"))
+    return out.where(F.size("industries") > 0)
 
 
 def trend_pairs(changes: DataFrame, key: str = "industry") -> DataFrame:
