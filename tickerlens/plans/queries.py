@@ -289,10 +289,15 @@ def refreshed_ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
 # -- outputs through sinks --------------------------------------------------------
 
+# Version of the layout of stream state and resumable outputs; a new layout
+# starts from fresh folders instead of resuming from state it cannot read.
+STATE_LAYOUT = "layout-1"
+
+
 def _run_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A stable folder below the shared working folder for one input folder."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_path(spark, *parts, digest)
+    return work_path(spark, STATE_LAYOUT, *parts, digest)
 
 
 def industry_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
