@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions import exact, label_missing, round_ratio
 from tickerlens.operators.tickers import year_of
 
+
 def present(col: str) -> Column:
     """True where the text column is neither null nor empty."""
     return F.col(col).isNotNull() & (F.col(col) != "")
@@ -41,14 +42,13 @@ def change_of(open_sum: str = "open_sum", close_sum: str = "close_sum", scale: i
     return round_ratio((F.col(close_sum) - o) * F.lit(100), o, scale, on_zero)
 
 
-def _sums(prefix_rows: bool = True) -> list[Column]:
-    cols = [F.sum(exact("open")).alias("open_sum"),
+def _sums() -> list[Column]:
+    """Exact open and close sums, volume sum and count, and the row count."""
+    return [F.sum(exact("open")).alias("open_sum"),
             F.sum(exact("close")).alias("close_sum"),
             F.sum("volume").alias("volume_sum"),
-            F.count("volume").alias("volume_count")]
-    if prefix_rows:
-        cols.append(F.count(F.lit(1)).alias("row_count"))
-    return cols
+            F.count("volume").alias("volume_count"),
+            F.count(F.lit(1)).alias("row_count")]
 
 
 def _resum() -> list[Column]:

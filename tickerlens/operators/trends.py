@@ -112,7 +112,7 @@ def trend_groups(changes: DataFrame, key: str = "industry", min_years: int = 3,
 
 
 def drop_subsumed(groups: DataFrame) -> DataFrame:
-    """Keep each group whose span no longer span with the same members contains.
+    """Keep each group unless a longer span with the same members contains it.
 
     A longer span can only lose members, so a group can only be contained by a
     group with the same members: keep the latest end per (members, start), then
