@@ -32,19 +32,22 @@ def test_job_outputs(spark, sf0001, tmp_path):
 
 def test_apply_updates_versions(spark, sf0001, tmp_path):
     out = str(tmp_path / "prices")
+    assert jobs.current_version(spark, out) is None
     first = jobs.apply_updates_job(spark, sf0001, out)
     second = jobs.apply_updates_job(spark, sf0001, out)
-    assert open(os.path.join(out, "_current")).read() == "v2"
+    assert jobs.current_version(spark, out) == second != first
+    assert second.endswith("v2")
     assert rows_of(spark.read.parquet(first)) == rows_of(spark.read.parquet(second))
 
 
 def test_run_all_resumes(spark, sf0001, tmp_path):
     out = str(tmp_path / "all")
     # a cut-short attempt of the second step is left behind by a failed run
-    os.makedirs(os.path.join(out, "ticker_year_stats", "attempt-1", "ticker_year_stats"))
+    stale = tmp_path / "all" / "ticker_year_stats" / "attempt-old" / "ticker_year_stats"
+    os.makedirs(stale)
     first = {r["step"]: r["output"] for r in jobs.run_all_reports(spark, sf0001, out).collect()}
-    assert "attempt-2" in first["ticker_year_stats"]
-    assert os.path.isdir(os.path.join(out, "ticker_year_stats", "attempt-1"))
+    assert "attempt-old" not in first["ticker_year_stats"]
+    assert stale.is_dir()
     stamp = os.path.getmtime(first["industry_report"])
     again = {r["step"]: r["output"] for r in jobs.run_all_reports(spark, sf0001, out).collect()}
     assert first == again

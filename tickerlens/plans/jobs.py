@@ -12,8 +12,8 @@ anything.
 
 from __future__ import annotations
 
-import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,26 +137,34 @@ def ingest_lines_job(spark: SparkSession, input_dir: str, output_dir: str,
 
 
 def apply_updates_job(spark: SparkSession, input_dir: str, output_dir: str,
-        mode: str = "errorifexists") -> str:
+                      mode: str = "errorifexists") -> str:
     """Merge the price feed into the price table and write it as a new version.
 
-    Versions are folders ``v<N>``; the new one is written completely before
-    the ``_current`` pointer names it, so readers never see a partial table.
-    Applying the same feed to the same base again gives the same content.
+    Versions are folders ``v<N>``; the new one is written completely before it
+    is appended to the ``_versions`` list, so readers of
+    :func:`current_version` never see a partial table.  Applying the same feed
+    to the same base again gives the same content.
     """
     merged = upd.apply_price_updates(tables.stock_prices(spark, input_dir),
                                      tables.price_updates(spark, input_dir))
-    os.makedirs(output_dir, exist_ok=True)
-    versions = [int(d[1:]) for d in os.listdir(output_dir) if d.startswith("v") and d[1:].isdigit()]
-    path = os.path.join(output_dir, f"v{max(versions, default=0) + 1}")
+    versions = os.path.join(output_dir, "_versions")
+    last = (spark.read.parquet(versions).agg(F.max("version")).first()[0]
+            if files.parquet_exists(spark, versions) else 0)
+    path = os.path.join(output_dir, f"v{last + 1}")
     merged.write.mode(mode).parquet(path)
-    tmp = os.path.join(output_dir, "_current.tmp")
-    with open(tmp, "w") as fh:
-        fh.write(os.path.basename(path))
-    os.replace(tmp, os.path.join(output_dir, "_current"))
+    spark.createDataFrame([(last + 1, path)], "version int, path string") \
+        .write.mode("append").parquet(versions)
     return path
 
 
+def current_version(spark: SparkSession, output_dir: str) -> str | None:
+    """The newest complete version written by :func:`apply_updates_job`."""
+    versions = os.path.join(output_dir, "_versions")
+    if not files.parquet_exists(spark, versions):
+        return None
+    return spark.read.parquet(versions).orderBy(F.col("version").desc()).first()["path"]
+
+
 def load_quotes_table_job(spark: SparkSession, input_dir: str, table: str, location: str) -> str:
     """Declare the quotes table if missing and overwrite it with the delivered quotes."""
     catalog.create_table(spark, table, QUOTES, location)
@@ -166,38 +174,31 @@ def load_quotes_table_job(spark: SparkSession, input_dir: str, table: str, locat
 
 STEPS = [("prepare", prepare_job), ("ticker_year_stats", ticker_stats_job),
          ("industry_report", industry_report_job), ("trend_groups", trend_groups_job)]
-MARKER = "_steps_done.json"
+MARKER = "_steps_done"
 
 
-def _done(output_dir: str) -> dict[str, str]:
+def _done(spark: SparkSession, output_dir: str) -> dict[str, str]:
     marker = os.path.join(output_dir, MARKER)
-    if not os.path.exists(marker):
+    if not files.parquet_exists(spark, marker):
         return {}
-    with open(marker) as fh:
-        return json.load(fh)
-
-
-def _next_attempt(step_dir: str) -> str:
-    taken = os.listdir(step_dir) if os.path.isdir(step_dir) else []
-    numbers = [int(d.split("-")[1]) for d in taken if d.startswith("attempt-")]
-    return os.path.join(step_dir, f"attempt-{max(numbers, default=0) + 1}")
+    return {r["step"]: r["output"] for r in spark.read.parquet(marker).collect()}
 
 
 def run_all_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Run every step not yet finished; return one row per step with its output.
 
-    Each step writes into a new ``<step>/attempt-<n>`` folder, so an attempt
-    cut short by a failure is left in place, never removed or overwritten;
-    the marker file names the attempt that finished.
+    Each step writes into a new ``<step>/attempt-<id>`` folder, so an attempt
+    cut short by a failure is left in place, never removed or overwritten.
+    A finished step is appended to the ``_steps_done`` list (a few rows, read
+    back on restart), which names the attempt that finished.  All state goes
+    through Spark, so the output folder may be on any shared file system.
     """
-    os.makedirs(output_dir, exist_ok=True)
-    done = _done(output_dir)
+    done = _done(spark, output_dir)
     for name, job in STEPS:
         if name in done:
             continue
-        done[name] = job(spark, input_dir, _next_attempt(os.path.join(output_dir, name)))
-        tmp = os.path.join(output_dir, MARKER + ".tmp")
-        with open(tmp, "w") as fh:
-            json.dump(done, fh)
-        os.replace(tmp, os.path.join(output_dir, MARKER))
+        attempt = os.path.join(output_dir, name, f"attempt-{uuid.uuid4().hex[:12]}")
+        done[name] = job(spark, input_dir, attempt)
+        spark.createDataFrame([(name, done[name])], "step string, output string") \
+            .write.mode("append").parquet(os.path.join(output_dir, MARKER))
     return spark.createDataFrame([(n, done[n]) for n, _ in STEPS], "step string, output string")

@@ -30,6 +30,17 @@ def _plain(df: DataFrame) -> DataFrame:
                            if isinstance(f.dataType, (T.DoubleType, T.FloatType))})
 
 
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet dataset (on any file system)."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header to the folder ``path``."""

@@ -16,19 +16,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
 from tickerlens.session import checkpoint_root
+from tickerlens.sources.files import parquet_exists
 
 LIVE = "_live"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    return parquet_exists(spark, path)
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:
