@@ -19,9 +19,11 @@ def test_round_ratio_half_away_from_zero(spark):
 
 
 def test_pct_change_and_mean(spark):
-    df = spark.createDataFrame([(8.0, 12.5), (1.0, 1.15), (0.0, 2.0), (4.0, 3.0)], "s double, e double")
+    df = spark.createDataFrame([(8.0, 12.5), (1.0, 1.15), (0.0, 2.0), (4.0, 3.0), (1e-15, 1e6)],
+                               "s double, e double")
     got = [r[0] for r in df.select(pct_change(F.col("s"), F.col("e"))).collect()]
-    assert got == [56.3, 15.0, None, -25.0]
+    assert got[:4] == [56.3, 15.0, None, -25.0]
+    assert abs(got[4] - 1e23) / 1e23 < 1e-9
     means = spark.createDataFrame([(601, 3), (5, 2), (-5, 2)], "t bigint, n bigint")
     assert [r[0] for r in means.select(rounded_mean(F.col("t"), F.col("n"))).collect()] == \
         [200.3, 2.5, -2.5]

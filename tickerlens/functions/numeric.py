@@ -35,9 +35,14 @@ def round_ratio(num: Column, den: Column, scale: int = 1, on_zero: str = "null")
     magnitude = units.cast("double") / F.lit(float(factor))
     negative = (num < 0) != (den < 0)
     value = F.when(negative & (units != 0), -magnitude).otherwise(magnitude)
+    # A ratio beyond 1e15 would overflow the long that ``div`` returns; at that
+    # size the last decimal is noise anyway, so it is rounded as a double.
+    approx = num.cast("double") / den.cast("double")
+    huge = F.abs(approx) >= F.lit(1e15)
     zero = F.lit(0.0) if on_zero == "zero" else F.lit(None).cast("double")
     return (F.when(den.isNull() | num.isNull(), F.lit(None).cast("double"))
             .when(den == 0, zero)
+            .when(huge, F.round(approx, scale))
             .otherwise(value))
 
 
