@@ -27,30 +27,37 @@ from tickerlens.streaming.ingest import LineIngest
 # -- job 1: ticker statistics -------------------------------------------------
 
 def ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1: per ticker, name and year, first-to-last close change, price range and mean volume."""
     return tk.ticker_year_stats(tables.daily_quotes(spark, data_dir))
 
 
 def ticker_year_stats_raw_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1 with the mean volume left unrounded."""
     return tk.ticker_year_stats(tables.daily_quotes(spark, data_dir), volume_scale=None)
 
 
 def ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1 nested: one row per ticker and name with its years as an array."""
     return tk.ticker_history(ticker_year_stats(spark, data_dir))
 
 
 def ticker_history_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1 nested: one row per ticker and name with its years in a map keyed by year."""
     return tk.ticker_history_map(ticker_year_stats(spark, data_dir))
 
 
 def ticker_history_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1 as text: each ticker's years rendered as one value."""
     return tk.ticker_history_text(ticker_year_stats(spark, data_dir))
 
 
 def first_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last trading day with a known close per ticker and year, and those closes."""
     return tk.first_last_close(tables.daily_quotes(spark, data_dir))
 
 
 def daily_with_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily row with its ticker-year low, high and mean volume alongside."""
     return tk.daily_with_year_stats(tables.daily_quotes(spark, data_dir))
 
 
@@ -66,190 +73,234 @@ def lookup_ticker(spark: SparkSession, data_dir: str, ticker: str | None = None)
 # -- job 2: industry report ---------------------------------------------------
 
 def industry_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry and year: exact sums, rows and the summed-close over summed-open change."""
     return ind.industry_year_change(tables.daily_quotes(spark, data_dir))
 
 
 def ticker_year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry, year and ticker: sums, mean volume and the ticker's change."""
     return ind.ticker_year_activity(tables.daily_quotes(spark, data_dir))
 
 
 def top_gainer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry and year, the ticker with the highest rounded change."""
     return ind.top_gainer(tables.daily_quotes(spark, data_dir))
 
 
 def volume_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry and year, the ticker with the highest total volume."""
     return ind.volume_leader(tables.daily_quotes(spark, data_dir))
 
 
 def industry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2: change, top gainer and volume leader per industry and year, one row per sector."""
     return ind.industry_report(tables.daily_quotes(spark, data_dir))
 
 
 def industry_report_avg_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 with the volume leader ranked by mean daily volume."""
     return ind.industry_report(tables.daily_quotes(spark, data_dir), volume="avg")
 
 
 def industry_report_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 keeping rows without an industry under the label NA."""
     return ind.industry_report(tables.daily_quotes(spark, data_dir), missing="label")
 
 
 def industry_report_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 with every measure computed per sector, industry and year."""
     return ind.industry_report(tables.daily_quotes(spark, data_dir), grain="sector")
 
 
 def industry_report_zero_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 with a zero open sum giving a change of 0.0 instead of null."""
     return ind.industry_report(tables.daily_quotes(spark, data_dir), on_zero="zero")
 
 
 def industry_report_mixed_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 with the change per sector and the leaders per industry, volume by mean."""
     return ind.industry_report(tables.daily_quotes(spark, data_dir), grain="mixed", volume="avg")
 
 
 def industry_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 records as text lines in the published order."""
     return ind.report_lines(ind.report_order(industry_report(spark, data_dir)))
 
 
 def sector_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 nested: sector, its industries, their years by descending change."""
     return ind.sector_tree(industry_report(spark, data_dir))
 
 
 def industry_report_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the industry report in its published order."""
     return ind.top_rows(industry_report(spark, data_dir), 10)
 
 
 def sector_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and year: exact sums, rows, distinct tickers and the change."""
     return ind.sector_year_change(tables.daily_quotes(spark, data_dir))
 
 
 # -- job 3: shared trends -----------------------------------------------------
 
 def _changes(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
+    """Yearly summed-close over summed-open changes of the quotes."""
     return tr.yearly_changes(tables.daily_quotes(spark, data_dir), **kwargs)
 
 
 def trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 3: maximal groups of industries with equal yearly changes over three or more years."""
     return tr.trend_groups(_changes(spark, data_dir))
 
 
 def trend_groups_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 3 following only the lowest-change branch when a group splits."""
     return tr.trend_groups(_changes(spark, data_dir), mode="greedy")
 
 
 def ticker_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 3 applied to tickers instead of industries."""
     return tr.trend_groups(_changes(spark, data_dir, key="ticker"), key="ticker",
                            members_name="tickers")
 
 
 def trend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every three-year window with the sets of industries equal in all three years."""
     return tr.trend_windows(_changes(spark, data_dir))
 
 
 def trend_windows_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-year matches over each pair's shared years, bridging missing years."""
     return tr.trend_windows_gaps(_changes(spark, data_dir))
 
 
 def trend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered industry pairs with equal two-decimal changes in three consecutive years."""
     return tr.trend_pairs(_changes(spark, data_dir, scale=2, last_year=tr.GRID_LAST_YEAR))
 
 
 def densify_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every industry crossed with the years 2000 to 2018, two-decimal change or null."""
     return tr.densify_years(_changes(spark, data_dir, scale=2))
 
 
 def change_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year and rounded change shared by at least two industries."""
     return tr.change_buckets(_changes(spark, data_dir))
 
 
 def change_buckets_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change buckets nested to one row per year."""
     return tr.change_buckets_by_year(change_buckets(spark, data_dir))
 
 
 def bucket_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change bucket with the next two in year-then-change order."""
     return tr.bucket_lookahead(change_buckets(spark, data_dir))
 
 
 def trend_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend groups as text lines."""
     return tr.trend_lines(trend_groups(spark, data_dir))
 
 
 def trend_windows_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend windows as text lines."""
     return tr.window_lines(trend_windows(spark, data_dir))
 
 
 # -- preparation and profiling ------------------------------------------------
 
 def prepare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned raw prices joined with the cleaned company fields."""
     return prep.prepare_quotes(tables.stock_prices(spark, data_dir),
                                tables.stock_list(spark, data_dir))
 
 
 def prepared_ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1 over freshly prepared quotes."""
     return tk.ticker_year_stats(prepare_quotes(spark, data_dir))
 
 
 def combined_industry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 2 over delivered quotes together with freshly prepared ones."""
     quotes = tables.daily_quotes(spark, data_dir).select(*QUOTE_COLUMNS)
     return ind.industry_report(quotes.unionByName(prepare_quotes(spark, data_dir)))
 
 
 def clean_company_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw company list with every text value cleaned."""
     return prep.clean_strings(tables.stock_list(spark, data_dir))
 
 
 def orphan_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company rows whose ticker has no price."""
     return prep.orphan_companies(tables.stock_list(spark, data_dir),
                                  tables.stock_prices(spark, data_dir))
 
 
 def unlisted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price tickers missing from the company list, with rows and date range."""
     return prep.unlisted_tickers(tables.stock_prices(spark, data_dir),
                                  tables.stock_list(spark, data_dir))
 
 
 def tickers_with_several_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers the company list names in more than one way."""
     return prep.tickers_with_several_names(tables.stock_list(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, present and missing counts of every column of the raw inputs."""
     return prof.column_profile(tables.stock_prices(spark, data_dir), "stock_prices").unionByName(
         prof.column_profile(tables.stock_list(spark, data_dir), "stock_list"))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, stddev, min, exact quartiles and max of the raw price columns."""
     return prof.describe_numeric(tables.stock_prices(spark, data_dir))
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric summary with sketch-based quartiles, for very large inputs."""
     return prof.describe_numeric_approx(tables.stock_prices(spark, data_dir))
 
 
 def describe_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, distinct values and most frequent value of each company-list column."""
     return prof.describe_strings(tables.stock_list(spark, data_dir))
 
 
 def key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct tickers of each input and of the pruned company list."""
     return prof.key_summary(spark, tables.stock_prices(spark, data_dir),
                             tables.stock_list(spark, data_dir),
                             tables.daily_quotes(spark, data_dir))
 
 
 def tickers_per_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tickers per industry."""
     return prof.tickers_per_industry(tables.daily_quotes(spark, data_dir))
 
 
 def approx_tickers_per_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tickers per industry from a HyperLogLog++ sketch."""
     return prof.approx_tickers_per_industry(tables.daily_quotes(spark, data_dir))
 
 
 def duplicate_ticker_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-days on several rows, with how many of them differ."""
     return prof.duplicate_ticker_days(tables.daily_quotes(spark, data_dir).select(*QUOTE_COLUMNS))
 
 
 def industries_in_several_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industries whose rows carry more than one sector."""
     return prof.industries_in_several_sectors(tables.daily_quotes(spark, data_dir))
 
 
 def distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged quotes without exact repeats."""
     return tables.daily_quotes(spark, data_dir).select(*QUOTE_COLUMNS).distinct()
 
 
@@ -259,11 +310,13 @@ QUOTE_SAMPLE_SIZES = [1_000, 10_000, 100_000, 1_000_000]
 
 
 def sample_prices(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Exact-size random samples of the raw prices (10k, 100k, 1M rows)."""
     prices = tables.stock_prices(spark, data_dir).drop("adj_close")
     return sampling.sample_sizes(prices, PRICE_SAMPLE_SIZES, seed)
 
 
 def sample_quotes(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Exact-size random samples of the merged quotes (1k to 1M rows)."""
     quotes = tables.daily_quotes(spark, data_dir).select(*QUOTE_COLUMNS)
     return sampling.sample_sizes(quotes, QUOTE_SAMPLE_SIZES, seed)
 
@@ -271,19 +324,23 @@ def sample_quotes(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
 # -- raw lines and the price feed -------------------------------------------------
 
 def parse_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the valid raw quote CSV lines."""
     return ql.parse_quote_lines(tables.quote_lines(spark, data_dir))
 
 
 def quote_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid raw quote CSV lines with the first rule each breaks."""
     return ql.quote_line_rejects(tables.quote_lines(spark, data_dir))
 
 
 def apply_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price table after the feed's upserts and deletes are merged in."""
     return upd.apply_price_updates(tables.stock_prices(spark, data_dir),
                                    tables.price_updates(spark, data_dir))
 
 
 def refreshed_ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1 per ticker and year over the refreshed price table."""
     return tk.ticker_year_stats(apply_price_updates(spark, data_dir), keys=["ticker"])
 
 
@@ -317,12 +374,14 @@ def load_quotes_table(spark: SparkSession, data_dir: str,
 
 def ticker_history_text_table(spark: SparkSession, data_dir: str,
                               table: str = "tickerlens_ticker_history") -> DataFrame:
+    """Per-ticker history text saved as a catalog table, replacing an older one."""
     return catalog.save_table(ticker_history_text(spark, data_dir), table,
                               _run_folder(spark, data_dir, "tables", table))
 
 
 def trend_pairs_table(spark: SparkSession, data_dir: str,
                       table: str = "tickerlens_trend_pairs") -> DataFrame:
+    """The trend pairs saved as a catalog table, replacing an older one."""
     return catalog.save_table(trend_pairs(spark, data_dir), table,
                               _run_folder(spark, data_dir, "tables", table))
 
@@ -330,6 +389,7 @@ def trend_pairs_table(spark: SparkSession, data_dir: str,
 # -- streams ----------------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> FeedPipeline:
+    """Run the feed stream over everything available, resuming its checkpoint."""
     pipeline = FeedPipeline(spark, _run_folder(spark, data_dir, "feed"),
                             companies=tables.stock_list(spark, data_dir))
     pipeline.run_available(data_dir, f"{tables.PRICE_UPDATES}.parquet")
@@ -337,18 +397,22 @@ def _feed(spark: SparkSession, data_dir: str) -> FeedPipeline:
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed streamed into a keyed table of latest prices per ticker and day."""
     return _feed(spark, data_dir).latest()
 
 
 def stream_ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1 kept current by the feed stream."""
     return _feed(spark, data_dir).ticker_year_stats()
 
 
 def stream_industry_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry-year change kept current by the feed stream."""
     return _feed(spark, data_dir).industry_year_change()
 
 
 def stream_quote_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw quote lines streamed into a typed table, rejects quarantined."""
     ingest = LineIngest(spark, _run_folder(spark, data_dir, "ingest"))
     ingest.run_available(data_dir, f"{tables.QUOTE_LINES}.parquet")
     return ingest.rows()
