@@ -116,14 +116,16 @@ def drop_subsumed(groups: DataFrame) -> DataFrame:
 
     A longer span can only lose members, so a group can only be contained by a
     group with the same members: keep the latest end per (members, start), then
-    the earliest start per (members, end).
+    the earliest start per (members, end).  Both steps are windows over the
+    spans of one member set, so a single placement by members serves them.
     """
-    latest_end = groups.groupBy("members", "first_year").agg(
-        F.max(F.struct("last_year", "signature")).alias("_g"))
-    latest_end = latest_end.select("members", "first_year", "_g.last_year", "_g.signature")
-    earliest = latest_end.groupBy("members", "last_year").agg(
-        F.min(F.struct("first_year", "signature")).alias("_g"))
-    return earliest.select("members", "_g.first_year", "last_year", "_g.signature")
+    by_members = groups.repartition("members")
+    same_start = Window.partitionBy("members", "first_year")
+    latest = by_members.withColumn("_end", F.max("last_year").over(same_start)) \
+        .where(F.col("last_year") == F.col("_end")).drop("_end")
+    same_end = Window.partitionBy("members", "last_year")
+    return latest.withColumn("_start", F.min("first_year").over(same_end)) \
+        .where(F.col("first_year") == F.col("_start")).drop("_start")
 
 
 def _greedy_paths(changes: DataFrame, key: str, min_years: int, min_members: int) -> DataFrame:
