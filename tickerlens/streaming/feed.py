@@ -75,6 +75,8 @@ class FeedPipeline:
 
     # -- batch logic ------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch into the latest-price table, then revise the
+        ticker-year statistics and industry-year changes it can have changed."""
         spark = self.spark
         messages = batch.select(*KEY, "action", *PRICE_VALUES, "received_at", "update_id") \
             .withColumn("_month", F.date_format("date", "yyyy-MM"))
