@@ -5,8 +5,10 @@ years the industries that match are exactly those with the same sequence of
 values -- their *signature*.  Instead of comparing industries pairwise, each
 industry emits the signature of every span starting at each of its years
 (at most Y(Y+1)/2 short rows for Y years), and a ``groupBy`` on
-``(first year, signature)`` forms every group at once.  All windows here are
-partitioned by industry and hold at most one row per year.
+``(first year, signature)`` forms every group at once.  Windows over the
+yearly changes are partitioned by industry and hold at most one row per year;
+the other windows run over group rows (the spans of one member set, or the
+buckets of one year), never over daily rows.
 """
 
 from __future__ import annotations
