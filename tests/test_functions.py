@@ -37,3 +37,13 @@ def test_plain_number(spark):
                    "12345678.9", "0.000123", "-0.000032", "7.5", "13.0",
                    "null"]
     assert all(float(t) == v for t, v in zip(got, values) if v is not None)
+
+
+def test_missing_markers(spark):
+    from tickerlens.functions import label_missing, missing_to_null, strip_space
+
+    df = spark.createDataFrame([("",), ("N/A",), (None,), (" x\t",), ("NA",)], "v string")
+    rows = df.select(missing_to_null("v"), label_missing("v"), strip_space("v")).collect()
+    assert [r[0] for r in rows] == [None, None, None, " x\t", "NA"]
+    assert [r[1] for r in rows] == ["NA", "N/A", "NA", " x\t", "NA"]
+    assert [r[2] for r in rows] == ["", "N/A", None, "x", "NA"]

@@ -8,7 +8,6 @@ from tickerlens.functions.numeric import (
     rounded_mean,
 )
 from tickerlens.functions.text import (
-    blank_to_null,
     clean_text,
     label_missing,
     missing_to_null,
@@ -18,6 +17,6 @@ from tickerlens.functions.text import (
 
 __all__ = [
     "EXACT", "exact", "pct_change", "round_ratio", "rounded_mean",
-    "blank_to_null", "clean_text", "label_missing", "missing_to_null",
+    "clean_text", "label_missing", "missing_to_null",
     "plain_number", "strip_space",
 ]

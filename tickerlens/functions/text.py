@@ -40,12 +40,6 @@ def missing_to_null(col: Column | str, missing: tuple[str, ...] = MISSING_TEXT)
     return F.when(c.isin(*missing), F.lit(None).cast("string")).otherwise(c)
 
 
-def blank_to_null(col: Column | str) -> Column:
-    """Null where the text is the empty string."""
-    c = _c(col)
-    return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
-
-
 def label_missing(col: Column | str, label: str = "NA") -> Column:
     """Replace a null or empty value with ``label``."""
     return F.coalesce(F.nullif(_c(col), F.lit("")), F.lit(label))
