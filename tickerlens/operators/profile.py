@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,8 +84,6 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
     aggregation counts the rows per range, and only the ranges holding a
     wanted rank are opened, as value counts ranked within their own range.
     """
-    from pyspark.ml.feature import Bucketizer
-
     columns = list(columns or numeric_columns(df))
     wide = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     probs = [i / buckets for i in range(1, buckets)]
@@ -101,7 +100,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
     bucketed = long.where(F.col("value").isNotNull())
     moments = _moments(bucketed.select("column_name", "value"))
     per_bucket = bucketed.groupBy("column_name", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    upto = F.sum("_n").over(_window_cumulative("column_name", "_bucket"))
+    upto = F.sum("_n").over(_running(["column_name"], "_bucket"))
     per_bucket = per_bucket.withColumn("_before", upto - F.col("_n"))
     # wanted 0-based ranks: floor and ceil of q (n - 1) for each quartile
     wanted = moments.select("column_name", "count", F.explode(F.array(*[
@@ -116,7 +115,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
     targets = located.select("column_name", "_bucket").distinct()
     values = bucketed.join(targets, ["column_name", "_bucket"], "left_semi").groupBy(
         "column_name", "_bucket", "value").agg(F.count(F.lit(1)).alias("_k"))
-    in_bucket = _window_cumulative_by(["column_name", "_bucket"], "value")
+    in_bucket = _running(["column_name", "_bucket"], "value")
     values = values.withColumn("_end", F.sum("_k").over(in_bucket))
     values = values.withColumn("_start", F.col("_end") - F.col("_k"))
     picked = located.join(values, ["column_name", "_bucket"]).where(
@@ -134,14 +133,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
     return _ordered(out, columns)
 
 
-def _window_cumulative(partition: str, order: str):
-    from pyspark.sql import Window
-    return Window.partitionBy(partition).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-
-
-def _window_cumulative_by(partition: Sequence[str], order: str):
-    from pyspark.sql import Window
+def _running(partition: Sequence[str], order: str) -> Window:
+    """Rows from the start of the partition up to the current one, in ``order``."""
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
 
