@@ -47,3 +47,14 @@ def test_missing_markers(spark):
     assert [r[0] for r in rows] == [None, None, None, " x\t", "NA"]
     assert [r[1] for r in rows] == ["NA", "N/A", "NA", " x\t", "NA"]
     assert [r[2] for r in rows] == ["", "N/A", None, "x", "NA"]
+
+
+def test_checkpoint_root_uses_the_session_setting(spark):
+    import os
+
+    from tickerlens.session import checkpoint_root, work_path
+
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert spark.sparkContext.getCheckpointDir() is not None
+    assert work_path(spark, "a", "b") == os.path.join(root, "tickerlens", "a", "b")

@@ -55,6 +55,7 @@ def sample_sizes(df: DataFrame, sizes: list[int], seed: int = 42) -> DataFrame:
     """One independent exact sample per size, tagged with ``sample_size``."""
     out = None
     for i, n in enumerate(sizes):
+        # each size gets its own seed (spaced by a prime), so sizes are independent
         part = sample_exact(df, n, seed + 7919 * (i + 1)).select(
             F.lit(n).cast("int").alias("sample_size"), *df.columns)
         out = part if out is None else out.unionByName(part)
