@@ -250,3 +250,16 @@ FROM (SELECT {c} AS v, count(*) AS n FROM stock_list WHERE {c} IS NOT NULL GROUP
     for c in ["ticker", "exchange", "name", "sector", "industry"])
 DESCRIBE_STRINGS_SQL = (f'SELECT column_name, CAST(count AS BIGINT) AS count, "unique", top, freq '
                         f"FROM ({DESCRIBE_STRINGS_SQL})")
+
+# Column types, present and missing counts of ``stock_prices`` and ``stock_list``
+# stated in SQL, with DuckDB's type names written as Spark's.
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+       CASE any_value(typeof({c})) WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'BIGINT' THEN 'bigint' WHEN 'DATE' THEN 'date' END AS data_type,
+       count({c}) AS non_null, count(*) - count({c}) AS null_count
+FROM {t}"""
+    for t, cols in (("stock_prices", ["ticker", "open", "close", "adj_close", "low", "high",
+                                      "volume", "date"]),
+                    ("stock_list", ["ticker", "exchange", "name", "sector", "industry"]))
+    for c in cols)

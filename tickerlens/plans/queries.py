@@ -440,3 +440,15 @@ def refreshed_industry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = prep.join_quotes(prices.drop("adj_close"),
                               prep.clean_companies(tables.stock_list(spark, data_dir)))
     return ind.industry_report(quotes)
+
+
+# Statements of the sink and composition queries above in SQL (DuckDB dialect):
+# a CSV round trip and a table load return the rows they were given.
+INDUSTRY_REPORT_CSV_SQL = ind.INDUSTRY_REPORT_SQL
+LOAD_QUOTES_TABLE_SQL = """
+SELECT ticker, open, close, low, high, volume, date, name, sector, industry FROM daily_quotes
+"""
+REFRESHED_INDUSTRY_REPORT_SQL = ind.report_sql(
+    f"""(SELECT m.ticker, open, close, low, high, volume, date, name, sector, industry
+        FROM ({upd.APPLY_PRICE_UPDATES_SQL}) m
+        LEFT JOIN ({prep.COMPANIES_SQL}) c ON m.ticker = c.ticker)""")

@@ -158,3 +158,61 @@ def _latest_schema():
     fields = [f for f in PRICE_UPDATES.fields if f.name in LATEST_COLUMNS]
     by_name = {f.name: f for f in fields}
     return T.StructType([by_name[c] for c in LATEST_COLUMNS])
+
+
+# The final state of the feed stream stated in SQL over a ``price_updates`` view
+# and a ``stock_list`` view (DuckDB dialect): the last message per ticker and day.
+_LAST_UPSERTS_SQL = """
+last AS (
+  SELECT ticker, date,
+         arg_max(struct_pack(action := action, open := open, close := close,
+                             adj_close := adj_close, low := low, high := high, volume := volume,
+                             received_at := received_at, update_id := update_id),
+                 struct_pack(t := received_at, u := update_id)) AS m
+  FROM price_updates GROUP BY ticker, date),
+latest AS (
+  SELECT ticker, date, m.open AS open, m.close AS close, m.adj_close AS adj_close, m.low AS low,
+         m.high AS high, m.volume AS volume, m.received_at AS received_at,
+         m.update_id AS update_id
+  FROM last WHERE m.action = 'upsert')"""
+
+STREAM_LATEST_PRICES_SQL = "WITH " + _LAST_UPSERTS_SQL + "\nSELECT * FROM latest\n"
+
+STREAM_TICKER_YEAR_STATS_SQL = "WITH " + _LAST_UPSERTS_SQL + """,
+g AS (
+  SELECT ticker, CAST(year(date) AS INTEGER) AS year,
+         min(CASE WHEN close IS NOT NULL THEN struct_pack(d := date, c := close) END) AS f,
+         max(CASE WHEN close IS NOT NULL THEN struct_pack(d := date, c := close) END) AS l,
+         min(low) AS min_price, max(high) AS max_price,
+         avg(CAST(volume AS DECIMAL(38,0))) AS v
+  FROM latest GROUP BY ALL)
+SELECT ticker, year,
+       CASE WHEN f.c = 0 THEN NULL
+            ELSE round((CAST(l.c AS DECIMAL(38,18)) - CAST(f.c AS DECIMAL(38,18))) * 100
+                       / CAST(f.c AS DECIMAL(38,18)), 1) + 0.0 END AS price_change_pct,
+       min_price, max_price, round(v, 1) + 0.0 AS avg_volume
+FROM g
+"""
+
+
+def _industry_sql() -> str:
+    from tickerlens.operators.prepare import _clean_sql, _missing_sql
+
+    industries = (f"SELECT DISTINCT {_clean_sql('ticker')} AS ticker, "
+                  f"{_missing_sql(_clean_sql('industry'))} AS industry FROM stock_list")
+    return "WITH " + _LAST_UPSERTS_SQL + f""",
+ind AS (SELECT * FROM ({industries}) WHERE industry IS NOT NULL)
+SELECT industry, CAST(year(date) AS INTEGER) AS year,
+       CAST(sum(CAST(open AS DECIMAL(38,18))) AS DOUBLE) AS open_sum,
+       CAST(sum(CAST(close AS DECIMAL(38,18))) AS DOUBLE) AS close_sum,
+       count(*) AS row_count,
+       CASE WHEN sum(CAST(open AS DECIMAL(38,18))) = 0 THEN NULL
+            ELSE round((sum(CAST(close AS DECIMAL(38,18))) - sum(CAST(open AS DECIMAL(38,18))))
+                       * 100 / sum(CAST(open AS DECIMAL(38,18))), 1) + 0.0 END
+         AS industry_change_pct
+FROM latest JOIN ind USING (ticker)
+GROUP BY ALL
+"""
+
+
+STREAM_INDUSTRY_YEAR_CHANGE_SQL = _industry_sql()
