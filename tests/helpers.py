@@ -12,7 +12,8 @@ def normalise(value):
     if hasattr(value, "asDict"):
         return tuple(normalise(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((normalise(k), normalise(v)) for k, v in value.items()))
+        # a struct from DuckDB: its field values in declared order, as a Spark Row gives them
+        return tuple(normalise(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if isinstance(value, float):

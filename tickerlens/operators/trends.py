@@ -386,3 +386,45 @@ SELECT year, change_pct, industries,
 FROM ({CHANGE_BUCKETS_SQL})
 WINDOW w AS (ORDER BY year, change_pct)
 """
+
+
+def _groups_sql(key: str, members: str, industry_filter: bool) -> str:
+    """Maximal trend groups in SQL: every span inside a run of consecutive
+    years, grouped by signature, minus groups a longer span with the same
+    members contains."""
+    changes = _CHANGES_SQL.format(scale=1).replace("industry", key)
+    if not industry_filter:
+        changes = changes.replace(f" AND {key} IS NOT NULL AND {key} <> ''", "")
+    return "WITH " + changes + f""",
+runs AS (
+  SELECT {key}, year, change_pct, year - row_number() OVER (PARTITION BY {key} ORDER BY year) AS run
+  FROM changes WHERE change_pct IS NOT NULL),
+spans AS (
+  SELECT a.{key}, a.year AS first_year, b.year AS last_year,
+         list(x.change_pct ORDER BY x.year) AS signature
+  FROM runs a
+  JOIN runs b ON b.{key} = a.{key} AND b.run = a.run AND b.year >= a.year + 2
+  JOIN runs x ON x.{key} = a.{key} AND x.run = a.run AND x.year BETWEEN a.year AND b.year
+  GROUP BY a.{key}, a.year, b.year),
+groups AS (
+  SELECT first_year, last_year, signature, list_sort(list({key})) AS members
+  FROM spans GROUP BY first_year, last_year, signature HAVING count(*) >= 2)
+SELECT members AS {members}, first_year, last_year,
+       list_transform(range(len(signature)), lambda i: struct_pack(
+           year := CAST(first_year + i AS INTEGER), change_pct := signature[i + 1])) AS trend
+FROM groups g
+WHERE NOT EXISTS (
+  SELECT 1 FROM groups o
+  WHERE o.members = g.members AND o.first_year <= g.first_year AND o.last_year >= g.last_year
+    AND (o.first_year < g.first_year OR o.last_year > g.last_year))
+"""
+
+
+TREND_GROUPS_SQL = _groups_sql("industry", "industries", True)
+TICKER_TREND_GROUPS_SQL = _groups_sql("ticker", "tickers", False)
+TREND_TEXT_SQL = f"""
+SELECT '[' || array_to_string(industries, ', ') || ']: ['
+       || array_to_string(list_transform(trend, lambda t: CAST(t.year AS VARCHAR) || ': '
+                                          || printf('%.1f', t.change_pct)), ', ') || ']' AS line
+FROM ({TREND_GROUPS_SQL})
+"""
