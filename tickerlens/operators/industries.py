@@ -422,3 +422,16 @@ VOLUME_LEADER_SQL = f"""
 SELECT DISTINCT industry, year, volume_ticker, max_volume
 FROM ({report_sql("daily_quotes")})
 """
+
+SECTOR_TREE_SQL = f"""
+WITH r AS ({report_sql("daily_quotes")}),
+y AS (
+  SELECT sector, industry,
+         list(struct_pack(year := year, industry_change_pct := industry_change_pct,
+                          top_ticker := top_ticker, top_ticker_change_pct := top_ticker_change_pct,
+                          volume_ticker := volume_ticker, max_volume := max_volume)
+              ORDER BY industry_change_pct DESC NULLS LAST, year) AS years
+  FROM r GROUP BY sector, industry)
+SELECT sector, list(struct_pack(industry := industry, years := years) ORDER BY industry) AS industries
+FROM y GROUP BY sector
+"""

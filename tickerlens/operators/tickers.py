@@ -174,3 +174,10 @@ SELECT ticker, date, close,
 FROM daily_quotes
 WINDOW w AS (PARTITION BY ticker, year(date))
 """
+
+TICKER_HISTORY_SQL = f"""
+SELECT ticker, name,
+       list(struct_pack(year := year, price_change_pct := price_change_pct, min_price := min_price,
+                        max_price := max_price, avg_volume := avg_volume) ORDER BY year) AS history
+FROM ({TICKER_YEAR_STATS_SQL}) GROUP BY ticker, name
+"""

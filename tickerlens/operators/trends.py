@@ -428,3 +428,9 @@ SELECT '[' || array_to_string(industries, ', ') || ']: ['
                                           || printf('%.1f', t.change_pct)), ', ') || ']' AS line
 FROM ({TREND_GROUPS_SQL})
 """
+
+CHANGE_BUCKETS_BY_YEAR_SQL = f"""
+SELECT year, list(struct_pack(change_pct := change_pct, industries := industries)
+                  ORDER BY change_pct) AS buckets
+FROM ({CHANGE_BUCKETS_SQL}) GROUP BY year
+"""
