@@ -434,3 +434,24 @@ SELECT year, list(struct_pack(change_pct := change_pct, industries := industries
                   ORDER BY change_pct) AS buckets
 FROM ({CHANGE_BUCKETS_SQL}) GROUP BY year
 """
+
+# Gap-bridging matches stated pairwise in SQL: each pair's shared years in
+# order, three adjacent entries with equal values, members merged per match.
+TREND_WINDOWS_GAPS_SQL = "WITH " + _CHANGES_SQL.format(scale=1) + """,
+c AS (SELECT industry, year, change_pct FROM changes WHERE change_pct IS NOT NULL),
+pairs AS (
+  SELECT a.industry AS i1, b.industry AS i2, a.year, a.change_pct AS v1, b.change_pct AS v2
+  FROM c a JOIN c b ON a.year = b.year AND a.industry < b.industry),
+seq AS (
+  SELECT i1, i2, year, v1, v2,
+         lead(year, 1) OVER w AS y2, lead(year, 2) OVER w AS y3,
+         lead(v1, 1) OVER w AS a2, lead(v1, 2) OVER w AS a3,
+         lead(v2, 1) OVER w AS b2, lead(v2, 2) OVER w AS b3
+  FROM pairs WINDOW w AS (PARTITION BY i1, i2 ORDER BY year)),
+m AS (
+  SELECT [year, y2, y3] AS years, [v1, a2, a3] AS changes, i1, i2
+  FROM seq WHERE y3 IS NOT NULL AND v1 = v2 AND a2 = b2 AND a3 = b3)
+SELECT years, changes, list_sort(list(DISTINCT industry)) AS industries
+FROM (SELECT years, changes, i1 AS industry FROM m UNION ALL SELECT years, changes, i2 FROM m)
+GROUP BY years, changes
+"""
