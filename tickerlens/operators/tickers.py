@@ -181,3 +181,16 @@ SELECT ticker, name,
                         max_price := max_price, avg_volume := avg_volume) ORDER BY year) AS history
 FROM ({TICKER_YEAR_STATS_SQL}) GROUP BY ticker, name
 """
+
+# The history text in SQL; prices are written with DuckDB's shortest digits,
+# which match Spark's plain form for prices between 1e-3 and 1e7.
+TICKER_HISTORY_TEXT_SQL = f"""
+SELECT ticker, name,
+       string_agg('(' || CAST(year AS VARCHAR) || ', '
+                  || coalesce(printf('%.1f', price_change_pct), 'null') || ', '
+                  || coalesce(CAST(min_price AS VARCHAR), 'null') || ', '
+                  || coalesce(CAST(max_price AS VARCHAR), 'null') || ', '
+                  || coalesce(printf('%.1f', avg_volume), 'null') || ')', ' ' ORDER BY year)
+         AS history_text
+FROM ({TICKER_YEAR_STATS_SQL}) GROUP BY ticker, name
+"""
