@@ -3,8 +3,8 @@
 Prices arrive as doubles.  Summing doubles depends on the order of the
 additions, and a rounded change is a grouping key in the trend reports, so
 sums are taken over ``decimal(38,18)`` values, which are exact and
-order-independent.  Ratios are rounded half away from zero with an integral
-division, so no intermediate rounding can move a value across a boundary.
+order-independent.  Ratios are taken between whole numbers and rounded half
+away from zero, so no intermediate rounding can move a value across a boundary.
 """
 
 from __future__ import annotations
@@ -12,45 +12,56 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type for exact sums of prices.
+# Decimal type for exact sums of prices, and for whole numbers.
 EXACT = "decimal(38,18)"
+WHOLE = "decimal(38,0)"
 
 
 def exact(col: Column | str) -> Column:
-    """The value as an exact decimal, ready for order-independent sums."""
-    return (F.col(col) if isinstance(col, str) else col).cast(EXACT)
+    """The value as an exact decimal, ready for order-independent sums.
+
+    A price of 1e20 or more does not fit and counts as missing.
+    """
+    return (F.col(col) if isinstance(col, str) else col).try_cast(EXACT)
+
+
+def _whole(value: Column) -> Column:
+    """A ``decimal(38,18)`` value times 10**18, as a whole number.
+
+    The parts before and after the point are scaled by themselves, because the
+    type of a product would leave no room for all digits of both.
+    """
+    scale = F.lit(10 ** 18).cast("decimal(19,0)")
+    after = value % F.lit(1).cast("decimal(1,0)")
+    before = F.call_function("div", value, F.lit(1).cast("decimal(1,0)")).cast("decimal(19,0)")
+    return (before * scale).cast(WHOLE) + (after.cast("decimal(18,18)") * scale).cast(WHOLE)
 
 
 def round_ratio(num: Column, den: Column, scale: int = 1, on_zero: str = "null") -> Column:
     """``num / den`` rounded half away from zero to ``scale`` decimals, as a double.
 
-    Both inputs are decimals or integers.  The result is null when either is
-    null; when ``den`` is zero it is null, or ``0.0`` with ``on_zero='zero'``.
+    Both inputs are whole numbers.  The result is null when either is null;
+    when ``den`` is zero it is null, or ``0.0`` with ``on_zero='zero'``.
     """
     factor = 10 ** scale
-    num_abs = F.abs(num)
-    den_abs = F.abs(den)
-    # units = floor(|num| * factor / |den| + 1/2); ``div`` is exact on decimals.
-    units = F.call_function("div", num_abs * F.lit(2 * factor) + den_abs, den_abs * F.lit(2))
-    magnitude = units.cast("double") / F.lit(float(factor))
+    twice = F.nullif(F.abs(den).cast(WHOLE) * F.lit(2), F.lit(0).cast(WHOLE)).cast(WHOLE)
+    # units = floor(|num| * factor / |den| + 1/2)
+    total = (F.abs(num).cast(WHOLE) * F.lit(2 * factor)).cast(WHOLE) + F.abs(den).cast(WHOLE)
+    units = ((total - total % twice).cast(WHOLE) / twice).cast("double")
+    magnitude = units / F.lit(float(factor))
     negative = (num < 0) != (den < 0)
     value = F.when(negative & (units != 0), -magnitude).otherwise(magnitude)
-    # A ratio beyond 1e15 would overflow the long that ``div`` returns; at that
-    # size the last decimal is noise anyway, so it is rounded as a double.
-    approx = num.cast("double") / den.cast("double")
-    huge = F.abs(approx) >= F.lit(1e15)
     zero = F.lit(0.0) if on_zero == "zero" else F.lit(None).cast("double")
     return (F.when(den.isNull() | num.isNull(), F.lit(None).cast("double"))
             .when(den == 0, zero)
-            .when(huge, F.round(approx, scale))
             .otherwise(value))
 
 
 def pct_change(start: Column, end: Column, scale: int = 1, on_zero: str = "null") -> Column:
     """``(end - start) / start x 100`` rounded half away from zero, as a double."""
-    s = start.cast(EXACT)
-    e = end.cast(EXACT)
-    return round_ratio((e - s) * F.lit(100), s, scale, on_zero)
+    s = _whole(start.try_cast(EXACT))
+    e = _whole(end.try_cast(EXACT))
+    return round_ratio((e - s).cast(WHOLE) * F.lit(100), s, scale, on_zero)
 
 
 def rounded_mean(total: Column, count: Column, scale: int = 1) -> Column:

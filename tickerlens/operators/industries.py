@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlens.functions import exact, label_missing, round_ratio
+from tickerlens.functions import exact, label_missing, pct_change
 from tickerlens.operators.tickers import year_of
 
 
@@ -39,7 +39,7 @@ def change_of(open_sum: str = "open_sum", close_sum: str = "close_sum", scale: i
               on_zero: str = "null") -> Column:
     """Summed-close over summed-open change, rounded half away from zero."""
     o = F.col(open_sum)
-    return round_ratio((F.col(close_sum) - o) * F.lit(100), o, scale, on_zero)
+    return pct_change(o, F.col(close_sum), scale, on_zero)
 
 
 def _sums() -> list[Column]:

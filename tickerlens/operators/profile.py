@@ -52,8 +52,11 @@ def _moments(long: DataFrame) -> DataFrame:
 
 
 def _ordered(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return summary.orderBy(order)
+    """One row per column, in their order; a column without values has a count of 0 and nulls."""
+    names = summary.sparkSession.range(1).select(
+        F.posexplode(F.array(*[F.lit(c) for c in columns])).alias("_pos", "column_name"))
+    return names.join(summary, "column_name", "left").orderBy("_pos").select(
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) if c == "count" else c for c in summary.columns])
 
 
 def describe_numeric_approx(df: DataFrame, columns: Sequence[str] | None = None,
@@ -88,7 +91,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
     wide = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     probs = [i / buckets for i in range(1, buckets)]
     sketch = wide.agg(*[F.percentile_approx(c, probs, 4 * buckets).alias(c) for c in columns]).first()
-    splits = [[float("-inf"), *sorted({v for v in (sketch[c] or []) if v is not None}), float("inf")]
+    # A column without values still needs a split point.
+    splits = [[float("-inf"), *sorted({v for v in (sketch[c] or []) if v is not None} or {0.0}), float("inf")]
               for c in columns]
     bucket_cols = [f"_b{i}" for i in range(len(columns))]
     bucketed_wide = Bucketizer(splitsArray=splits, inputCols=columns, outputCols=bucket_cols,

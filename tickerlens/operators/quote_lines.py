@@ -1,9 +1,9 @@
 """Validate raw merged-quote CSV lines and type the valid ones.
 
-Fields are counted as the commas outside quoted sections plus one, and the
-values are split with Spark's own CSV parser (``from_csv``), which reads
-quoted fields with doubled inner quotes; empty fields come back as null and
-are treated as empty text.  Every rule is a column expression, so the whole
+Lines are split with Spark's own CSV parser (``from_csv``), which reads quoted
+fields with doubled inner quotes; empty fields come back as null and are
+treated as empty text.  The parser counts the fields as well: a marker is added
+as one more field, and it must come back in the place after the last one.  Every rule is a column expression, so the whole
 check runs in the JVM with no Python.
 """
 
@@ -22,8 +22,8 @@ NULL_LIKE = ("", "N/A", "NaN", "null")
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGRAL = r"^[+-]?[0-9]+(\.0*)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_QUOTED = r'"([^"]|"")*"'
-_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(len(FIELDS)))
+_MARKER = "\u0001"
+_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(len(FIELDS) + 1))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 # Reject reasons, in the order the rules are checked; a line gets the first it breaks.
@@ -56,11 +56,8 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     kept = normalise_lines(lines)
     kept = kept.select("file_name", "line_no", F.inline(F.array(F.struct(F.col("line")))))
     kept = kept.where((strip_space("line") != "") & (F.col("line") != HEADER))
-    unquoted = F.regexp_replace("line", _QUOTED, "")
-    field_count = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
     parsed = kept.select("file_name", "line_no", "line", F.inline(F.array(F.struct(
-        F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS).alias("_f"),
-        field_count.alias("_fields")))))
+        F.from_csv(F.concat("line", F.lit("," + _MARKER)), _CSV_SCHEMA, _CSV_OPTIONS).alias("_f")))))
     f = _fields()
     with_ticker = parsed.select("*", F.inline(F.array(F.struct(
         strip_space(f["ticker"]).alias("_ticker")))))
@@ -73,7 +70,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
         f["volume"].rlike(_INTEGRAL)
         & F.regexp_replace(f["volume"], r"\.0*$", "").try_cast("long").isNotNull())
     date_ok = f["date"].rlike(_DATE) & F.try_to_date(f["date"], "yyyy-MM-dd").isNotNull()
-    reason = (F.when(F.col("_fields") != len(FIELDS), "field_count")
+    reason = (F.when(~F.col(f"_f.f{len(FIELDS)}").eqNullSafe(F.lit(_MARKER)), "field_count")
               .when(ticker == "", "ticker")
               .when(bad_number, "number")
               .when(~volume_ok, "volume")

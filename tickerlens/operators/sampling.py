@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +22,18 @@ _TIE = "_sample_tie"
 
 
 def _keyed(df: DataFrame, seed: int) -> DataFrame:
-    # rand() is seeded per partition, so a recomputed task gives the same keys;
-    # the row id breaks the rare tie between equal keys.
-    return df.withColumns({_KEY: F.rand(seed), _TIE: F.monotonically_increasing_id()})
+    """Add a uniform key drawn from the seed and the row's place in its file.
+
+    That place does not depend on how the file is split among tasks.  Rows that
+    come from no file are told apart by their partition and place in it.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    try:
+        df.select(place)
+    except AnalysisException:
+        place = F.struct(F.monotonically_increasing_id())
+    drawn = F.pmod(F.xxhash64(place, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    return df.withColumns({_KEY: drawn, _TIE: F.xxhash64(F.lit(seed), place)})
 
 
 def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:

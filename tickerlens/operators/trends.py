@@ -174,11 +174,10 @@ def trend_windows_gaps(changes: DataFrame, key: str = "industry") -> DataFrame:
 
     For a pair, three of its shared years y1 < y2 < y3 are adjacent when no
     other year in (y1, y3) has a change for both.  Each key lists every triple
-    of its own years with the values and a bit mask of its other years inside
+    of its own years with the values and the list of its other years inside
     (y1, y3).  Keys with equal (years, values) form a candidate set; a key
-    belongs to the merged match when some other key of the set has a mask
-    disjoint from its own.  Masks are compared per distinct mask, not per pair
-    of keys.
+    belongs to the merged match when some other key of the set has a list
+    disjoint from its own.  Lists are compared once each, not per pair of keys.
     """
     pts = changes.where(F.col("change_pct").isNotNull()).groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("year", "change_pct"))).alias("pts"))
@@ -197,19 +196,17 @@ def trend_windows_gaps(changes: DataFrame, key: str = "industry") -> DataFrame:
         F.array(a["change_pct"], b["change_pct"], c["change_pct"]).alias("changes"))
     y1, y2, y3 = F.col("years")[0], F.col("years")[1], F.col("years")[2]
     inside = F.filter("pts", lambda p: (p["year"] > y1) & (p["year"] < y3) & (p["year"] != y2))
-    mask = F.aggregate(inside, F.lit(0).cast("long"),
-                       lambda acc, p: acc.bitwiseOR(F.call_function(
-                           "shiftleft", F.lit(1).cast("long"), (p["year"] - y1).cast("int"))))
-    rows = rows.select(key, "years", "changes", mask.alias("mask"))
-    by_mask = rows.groupBy("years", "changes", "mask").agg(
+    others = F.transform(inside, lambda p: p["year"])
+    rows = rows.select(key, "years", "changes", others.alias("others"))
+    by_others = rows.groupBy("years", "changes", "others").agg(
         F.count(F.lit(1)).alias("n"), F.collect_list(key).alias("members"))
-    per_match = by_mask.groupBy("years", "changes").agg(
-        F.collect_list(F.struct("mask", "n", "members")).alias("_masks"))
+    per_match = by_others.groupBy("years", "changes").agg(
+        F.collect_list(F.struct("others", "n", "members")).alias("_lists"))
 
     def fits(m: Column) -> Column:
-        return F.exists("_masks", lambda o: (m["mask"].bitwiseAND(o["mask"]) == 0)
-                        & ((m["mask"] != o["mask"]) | (m["n"] >= 2)))
-    members = F.flatten(F.transform(F.filter("_masks", fits), lambda m: m["members"]))
+        return F.exists("_lists", lambda o: ~F.arrays_overlap(m["others"], o["others"])
+                        & ((m["others"] != o["others"]) | (m["n"] >= 2)))
+    members = F.flatten(F.transform(F.filter("_lists", fits), lambda m: m["members"]))
     out = per_match.select("years", "changes", F.sort_array(members).alias("industries"))
     return out.where(F.size("industries") > 0)
 

@@ -353,7 +353,9 @@ STATE_LAYOUT = "layout-1"
 
 def _run_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A stable folder below the shared working folder for one input folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    digest = hashlib.sha1(full.encode()).hexdigest()[:12]
     return work_path(spark, STATE_LAYOUT, *parts, digest)
 
 

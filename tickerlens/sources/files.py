@@ -16,12 +16,13 @@ from tickerlens.functions import plain_number
 
 # Writing: null is an empty field and '' a quoted empty string.
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-                     "emptyValue": '""'}
+                     "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
 # Reading: an unquoted empty field is null and a quoted empty field is ''.  The
 # null marker is set to a character that never occurs in text, because with
 # the default marker the reader would turn both kinds of empty field into null.
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000",
-                    "emptyValue": ""}
+                    "emptyValue": "", "multiLine": "true"}
 
 
 def _plain(df: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def read_quotes(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are bound by header name, whatever their order; values are read as
     text and cast with ``try_cast``, so a malformed number becomes null
-    instead of failing the job, and a volume written as ``123.0`` is accepted.
+    instead of failing the job.  A volume may be written as ``123.0``, and one
+    that is no whole number becomes null.
     """
     from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def read_quotes(spark: SparkSession, path: str) -> DataFrame:
     for field in QUOTES.fields:
         c = F.col(field.name) if field.name in present else F.lit(None).cast("string")
         if isinstance(field.dataType, T.LongType):
-            c = c.try_cast("decimal(38,6)").try_cast("long")
+            c = F.regexp_replace(c, r"\.0*$", "").try_cast("long")
         elif not isinstance(field.dataType, T.StringType):
             c = c.try_cast(field.dataType)
         cols.append(c.alias(field.name))
