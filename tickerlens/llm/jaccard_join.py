@@ -174,26 +174,29 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             grams, offsets = ngram_sets(part.column("text"), length)
-            keys, rows = common_groups(grams, offsets, percent)
-            order = np.argsort(rows, kind="stable")
-            ends = np.searchsorted(rows[order], np.arange(part.num_rows + 1))
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(i)), dtype=np.uint64)])
                     for i in (1, 2)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.diff(offsets)),
-                 *(pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[order].view(np.int64)))],
-                ["doc_id", "n_shingles", "set1", "set2", "keys"])
+                 *(pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums)],
+                ["doc_id", "n_shingles", "set1", "set2"])
 
-    described = texts.mapInArrow(
-        describe, "doc_id long, n_shingles long, set1 long, set2 long, keys array<long>").checkpoint()
-    # Documents with equal sets are one from here on.
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            keys, rows = common_groups(*ngram_sets(part.column("text"), length), percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), part.column("doc_id").take(pa.array(rows))], ["key", "doc_id"])
+
+    described = texts.mapInArrow(describe, "doc_id long, n_shingles long, set1 long, set2 long").checkpoint()
+    # Documents with equal sets are one from here on, the first of them.
     same = described.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    first = described.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    first = described.join(same, ["set1", "set2"]).select("doc_id", "first_id")
     in_key = Window.partitionBy("key").orderBy("doc_id")
-    neighbours = (first.select("doc_id", F.explode("keys").alias("key"))
-                  .withColumn("next", F.lag("doc_id").over(in_key)).where("next is not null")
-                  .select(F.col("doc_id").alias("a"), F.col("next").alias("b")))
+    pairs = (texts.mapInArrow(keyed, "key long, doc_id long")
+             .withColumn("next", F.lag("doc_id").over(in_key)).where("next is not null")
+             .select("doc_id", "next").distinct())
+    neighbours = (pairs.join(first, "doc_id").select(F.col("first_id").alias("a"), F.col("next").alias("doc_id"))
+                  .join(first, "doc_id").select("a", F.col("first_id").alias("b")).where("a <> b"))
     hoods = connected_components(neighbours).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
     components = connected_components(_verified(texts, hoods, length, percent))
     classes = same.join(components, F.col("first_id") == F.col("node"), "left").select(
