@@ -9,7 +9,6 @@ and is rejected when it lies much farther from it than the training texts do.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,7 @@ TRAINING_TEXTS = 600
 #: A text is rejected below this share of the cosine that all but 1% of its
 #: language's training texts reach.  Texts of fewer than SHORT distinct n-grams
 #: can't come as near to a centroid; their bound falls with the root of that number.
-REJECT_SHARE, SHORT = 0.25, 100
+REJECT_SHARE, SHORT = 0.35, 100
 UNKNOWN = "und"
 
 _FACTORS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
@@ -173,7 +172,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 near = np.sqrt(np.minimum((counts > 0).sum(axis=1) / SHORT, 1))
                 best = np.where(clear, cosines.argmax(axis=1), best)
                 score = np.where(clear, np.clip(cosines.max(axis=1), 0, 1), 0)
-            rejected = score < np.append(known.lowest, math.inf)[best] * near
+            rejected = (best == len(known.languages)) | (score < np.append(known.lowest, 0)[best] * near)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(names[best].tolist(), pa.string()), pa.array(score),
                  pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])

@@ -64,9 +64,9 @@ def fixed_point(values: Column, scale: int = 256) -> Column:
 
     Null also when a component is beyond what a 32-bit integer holds.
     """
-    whole = F.transform(values, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    sound = F.forall(whole, lambda x: F.coalesce(F.abs(x) < 2.0**31, F.lit(False)))
-    return F.when(sound, F.transform(whole, lambda x: x.cast("int")))
+    scaled = F.transform(values, lambda x: x.cast("double") * scale)
+    sound = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < 2.0**31, F.lit(False)))
+    return F.when(sound, F.transform(scaled, lambda x: F.floor(x).cast("int")))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
