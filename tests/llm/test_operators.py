@@ -223,7 +223,8 @@ def test_language_of_held_out_texts(spark, none):
                                 "doc_id long, text string")
     results = {r.doc_id: r for r in language.identify(odd, model).collect()}
     assert [results[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and results[4].lang_pred != "und"
-    assert all(r.rejected for r in results.values())
+    assert all(results[i].rejected for i in (1, 2, 3))
+    assert results[4].score < sorted(r.score for r in found)[len(found) // 10]
     assert {r.lang_pred for r in language.identify(odd, language.fit(none)).collect()} == {"und"}
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlens.llm.bits import bit_table, in_table
 from tickerlens.llm.components import connected_components
 from tickerlens.llm.text import mix, row_of, slices, span_hashes, text_bytes, word_spans
 from tickerlens.session import checkpoint_root
@@ -197,7 +198,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
              .select("doc_id", "next").distinct())
     neighbours = (pairs.join(first, "doc_id").select(F.col("first_id").alias("a"), F.col("next").alias("doc_id"))
                   .join(first, "doc_id").select("a", F.col("first_id").alias("b")).where("a <> b"))
-    hoods = connected_components(neighbours).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
+    hoods = connected_components(neighbours).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
     components = connected_components(_verified(texts, hoods, length, percent))
     classes = same.join(components, F.col("first_id") == F.col("node"), "left").select(
         "set1", "set2", F.coalesce("component", "first_id").alias("component_id"))
@@ -215,6 +217,12 @@ def _verified(texts: DataFrame, hoods: DataFrame, length: int, percent: int) ->
               .select("doc_id", "hood", "block", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
 
+    sent = texts.sparkSession.sparkContext.broadcast(bit_table(hoods, "doc_id"))
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_table(sent.value, batch.column("doc_id").to_numpy())))
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, asking = group["doc_id"].to_numpy(), (group["block"] == group["low"]).to_numpy()
         parts = [ngram_sets(part.column("text"), length) for part in slices(
@@ -224,7 +232,7 @@ def _verified(texts: DataFrame, hoods: DataFrame, length: int, percent: int) ->
                       asking, percent)
         return pd.DataFrame({"a": [ids[a] for a, _ in found], "b": [ids[b] for _, b in found]}, dtype="int64")
 
-    return (texts.join(placed, "doc_id").groupBy("hood", "low", "high")
+    return (texts.mapInArrow(members, texts.schema).join(placed, "doc_id").groupBy("hood", "low", "high")
             .applyInPandas(compare, "a long, b long"))
 
 

@@ -29,7 +29,7 @@ TRAINING_TEXTS = 600
 #: A text is rejected below this share of the cosine that all but 1% of its
 #: language's training texts reach.  Texts of fewer than SHORT distinct n-grams
 #: can't come as near to a centroid; their bound falls with the root of that number.
-REJECT_SHARE, SHORT = 0.35, 100
+REJECT_SHARE, SHORT = 0.42, 100
 UNKNOWN = "und"
 
 _FACTORS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlens.llm.bits import BITS, bit_table, in_table
 from tickerlens.llm.text import mix, slices, span_hashes, text_bytes, word_spans
 from tickerlens.session import checkpoint_root
 
@@ -29,8 +30,6 @@ from tickerlens.session import checkpoint_root
 LEADING, SHORTEST = 3, 3
 #: Places in which a template recurs, and the share of its words that is constant.
 PLACES, CONSTANT = 10, 0.6
-#: Bits of the table that tells which leaves are worth a second look (16 MB).
-LEAF_BITS = 1 << 27
 
 _FIELD = np.uint64(1)  # stands for every word with a digit
 
@@ -69,16 +68,12 @@ def recurring_leaves(docs: DataFrame) -> np.ndarray:
         for part in slices(batches):
             lines = Lines(part.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array((lines.leaf[lines.long] % np.uint64(LEAF_BITS)).astype(np.int64)),
+                [pa.array((lines.leaf[lines.long] % np.uint64(BITS)).astype(np.int64)),
                  pa.array(lines.place[lines.long])], ["leaf", "place"])
 
     found = (docs.select("text").mapInArrow(leaves, "leaf long, place long").distinct()
-             .groupBy("leaf").count().where(F.col("count") >= PLACES)
-             .groupBy(F.shiftright("leaf", 6).alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(leaf & 63 as int)))").alias("bits")).toArrow())
-    table = np.zeros(LEAF_BITS // 64, np.int64)
-    table[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return table.view(np.uint64)
+             .groupBy("leaf").count().where(F.col("count") >= PLACES))
+    return bit_table(found, "leaf")
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -90,9 +85,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         table = sent.value
         for part in slices(batches):
             lines = Lines(part.column("text"))
-            bit = lines.leaf % np.uint64(LEAF_BITS)
-            some = np.flatnonzero(lines.long & ((table[(bit >> np.uint64(6)).astype(np.int64)]
-                                                 >> (bit & np.uint64(63))) & np.uint64(1)).astype(bool))
+            some = np.flatnonzero(lines.long & in_table(table, lines.leaf.view(np.int64)))
             lengths = lines.lengths[some]
             ends = np.concatenate([[0], np.cumsum(lengths)])
             at = np.arange(ends[-1]) + np.repeat(lines.edges[:-1][some] - ends[:-1], lengths)
