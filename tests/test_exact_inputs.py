@@ -12,6 +12,7 @@ from tickerlens.operators.profile import describe_numeric, describe_numeric_appr
 from tickerlens.operators.quote_lines import checked_lines
 from tickerlens.operators.sampling import sample_exact
 from tickerlens.operators.trends import trend_windows_gaps
+from tickerlens.plans.queries import ticker_year_stats, ticker_year_stats_csv
 from tickerlens.sources.files import read_csv, write_csv
 
 
@@ -73,3 +74,8 @@ def test_columns_without_values_are_described(spark):
         assert [r["count"] for r in describe(df.limit(0)).collect()] == [0, 0]
     empty = describe_strings(df.select("c").limit(0)).collect()
     assert [(r["column_name"], r["count"], r["top"]) for r in empty] == [("c", 0, None)]
+
+
+def test_ticker_statistics_survive_csv(spark, sf0001):
+    whole = ticker_year_stats(spark, sf0001)
+    assert sorted(map(repr, ticker_year_stats_csv(spark, sf0001).collect())) == sorted(map(repr, whole.collect()))

@@ -367,6 +367,15 @@ def industry_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, path, INDUSTRY_REPORT)
 
 
+def ticker_year_stats_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly ticker statistics written as CSV in the order of ticker and year (a
+    new folder per call) and read back with their schema."""
+    report = ticker_year_stats(spark, data_dir)
+    path = os.path.join(_run_folder(spark, data_dir, "ticker_year_stats_csv"), uuid.uuid4().hex)
+    files.write_csv(report.orderBy("ticker", "year"), path)
+    return files.read_csv(spark, path, report.schema)
+
+
 def load_quotes_table(spark: SparkSession, data_dir: str,
                       table: str = "tickerlens_quotes") -> DataFrame:
     """Declare the quotes table (if missing) and overwrite it with the quotes."""
