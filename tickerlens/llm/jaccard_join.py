@@ -2,19 +2,20 @@
 
 N-grams are hashed into groups, and the number of n-grams in each group makes a
 document a point.  Two sets share at most the sum of the smaller coordinates,
-so an R-tree over the points leaves out most pairs before any set is read; the
+so an R-tree over the points leaves out most pairs before any text is moved; the
 pairs that remain are compared n-gram by n-gram.
 
 In many dimensions such a tree alone would hold nearly every pair near the
 root, so documents are brought together first by whole groups.  Sets that are
 similar enough differ in at most ``d`` n-grams; dealt into groups of which more
-than ``d`` hold something, they have such a group in common.  Documents connected by such common groups form a
-neighbourhood, and each neighbourhood gets its trees.  No link is lost.
+than ``d`` hold something, they have such a group in common.  Documents
+connected by such common groups form a neighbourhood.  Trees over its points
+part it into smaller ones, and only within those do texts meet.  No link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from tickerlens.llm.text import mix, row_of, slices, span_hashes, text_bytes, wo
 from tickerlens.session import checkpoint_root
 
 #: Coordinates of a point, points in a leaf of the tree, and documents in a block.
-GROUPS, LEAF, BLOCK = 64, 16, 1024
+GROUPS, LEAF, BLOCK = 256, 16, 1024
 _ROW_BITS = np.uint64(54)  # a row's number in its slice stands above a hash of so many bits
 _HASH = np.uint64((1 << 54) - 1)
 
@@ -126,19 +127,32 @@ class CountTree:
 
     def near(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
         """Numbers of the sets that may share enough with one of ``size`` at ``point``."""
+        # The smaller set has at least p percent of the larger one's n-grams.
+        first = np.searchsorted(self.sizes, -(-size * percent // 100)) // LEAF
+        last = -(-np.searchsorted(self.sizes, size * 100 // percent, side="right") // LEAF)
         # intersection >= p / (100 + p) * (|a| + |b|)
-        leaves = np.minimum(self.corners, point).sum(axis=1) * (100 + percent) >= percent * (self.smallest + size)
-        inside = np.flatnonzero(np.repeat(leaves, LEAF)[:len(self.sizes)])
+        shared = np.minimum(self.corners[first:last], point).sum(axis=1)
+        leaves = np.flatnonzero(shared * (100 + percent) >= percent * (self.smallest[first:last] + size)) + first
+        inside = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
+        inside = inside[inside < len(self.sizes)]
         shared = np.minimum(self.points[inside], point).sum(axis=1)
         return self.order[inside[shared * (100 + percent) >= percent * (self.sizes[inside] + size)]]
 
 
-def links(grams: np.ndarray, offsets: np.ndarray, asking: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Similar pairs of an asking set and any set, as far as they connect something new."""
+def count_points(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many n-grams of each set fall into each of ``GROUPS`` groups."""
     sizes = np.diff(offsets)
     rows = np.repeat(np.arange(len(sizes)), sizes)
-    points = np.bincount(rows * GROUPS + (grams % np.uint64(GROUPS)).astype(np.int64),
-                         minlength=len(sizes) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+    return np.bincount(rows * GROUPS + (grams % np.uint64(GROUPS)).astype(np.int64),
+                       minlength=len(sizes) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+
+
+def joining_pairs(points: np.ndarray, sizes: np.ndarray, asking: np.ndarray, percent: int,
+                  similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Pairs of an asking set and any set that the tree keeps and ``similar`` accepts.
+
+    Only pairs that connect something new are tested and returned.
+    """
     tree, root, found = CountTree(points, sizes), list(range(len(sizes))), []
 
     def top(x: int) -> int:
@@ -148,18 +162,24 @@ def links(grams: np.ndarray, offsets: np.ndarray, asking: np.ndarray, percent: i
         return x
 
     for a in np.flatnonzero(asking).tolist():
-        own = grams[offsets[a]:offsets[a + 1]]
         for b in tree.near(points[a], int(sizes[a]), percent).tolist():
-            if top(a) != top(b):
-                other = grams[offsets[b]:offsets[b + 1]]
-                at = np.minimum(np.searchsorted(own, other), len(own) - 1)
-                shared = int((own[at] == other).sum())
-                if 100 * shared >= percent * (len(own) + len(other) - shared):
-                    root[top(a)] = top(b)
-                    found.append((a, b))
+            if top(a) != top(b) and similar(a, b):
+                root[top(a)] = top(b)
+                found.append((a, b))
     return found
 
 
+def links(grams: np.ndarray, offsets: np.ndarray, asking: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Similar pairs of an asking set and any set, as far as they connect something new."""
+    def similar(a: int, b: int) -> bool:
+        own, other = grams[offsets[a]:offsets[a + 1]], grams[offsets[b]:offsets[b + 1]]
+        at = np.minimum(np.searchsorted(own, other), len(own) - 1)
+        shared = int((own[at] == other).sum())
+        return 100 * shared >= percent * (len(own) + len(other) - shared)
+
+    return joining_pairs(count_points(grams, offsets), np.diff(offsets), asking, percent, similar)
+
+
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -200,7 +220,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                   .join(first, "doc_id").select("a", F.col("first_id").alias("b")).where("a <> b"))
     hoods = connected_components(neighbours).select(
         F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
-    components = connected_components(_verified(texts, hoods, length, percent))
+    near = _near_points(texts, hoods, length, percent)
+    components = connected_components(_verified(texts, near, length, percent))
     classes = same.join(components, F.col("first_id") == F.col("node"), "left").select(
         "set1", "set2", F.coalesce("component", "first_id").alias("component_id"))
     return described.join(classes, ["set1", "set2"], "left").select(
@@ -208,8 +229,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _verified(texts: DataFrame, hoods: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links within neighbourhoods.  Large ones are cut into blocks, and every two blocks meet."""
+def _compared(rows: DataFrame, hoods: DataFrame, pairs: Callable[[pd.DataFrame, np.ndarray], list]) -> DataFrame:
+    """What ``pairs`` finds within neighbourhoods.  Large ones are cut into blocks, and every two blocks meet."""
     sizes = hoods.groupBy("hood").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = (hoods.join(sizes, "hood").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
@@ -217,23 +238,52 @@ def _verified(texts: DataFrame, hoods: DataFrame, length: int, percent: int) ->
               .select("doc_id", "hood", "block", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
 
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, found = group["doc_id"].to_numpy(), pairs(group, (group["block"] == group["low"]).to_numpy())
+        return pd.DataFrame({"a": [ids[a] for a, _ in found], "b": [ids[b] for _, b in found]}, dtype="int64")
+
+    return rows.join(placed, "doc_id").groupBy("hood", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def _members(texts: DataFrame, hoods: DataFrame) -> DataFrame:
+    """``texts`` without nearly all that are in no neighbourhood."""
     sent = texts.sparkSession.sparkContext.broadcast(bit_table(hoods, "doc_id"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(in_table(sent.value, batch.column("doc_id").to_numpy())))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids, asking = group["doc_id"].to_numpy(), (group["block"] == group["low"]).to_numpy()
+    return texts.mapInArrow(members, texts.schema)
+
+
+def _near_points(texts: DataFrame, hoods: DataFrame, length: int, percent: int) -> DataFrame:
+    """Smaller neighbourhoods: documents connected by points that are near enough for a link."""
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            grams, offsets = ngram_sets(part.column("text"), length)
+            points = [point.tobytes() for point in count_points(grams, offsets)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(points, pa.binary())], ["doc_id", "point"])
+
+    def near(group: pd.DataFrame, asking: np.ndarray) -> list[tuple[int, int]]:
+        points = np.frombuffer(b"".join(group["point"]), np.int32).reshape(-1, GROUPS)
+        return joining_pairs(points, points.sum(axis=1, dtype=np.int64), asking, percent, lambda a, b: True)
+
+    points = _members(texts, hoods).mapInArrow(located, "doc_id long, point binary")
+    return connected_components(_compared(points, hoods, near)).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
+
+
+def _verified(texts: DataFrame, hoods: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links within neighbourhoods, by their n-grams."""
+    def linked(group: pd.DataFrame, asking: np.ndarray) -> list[tuple[int, int]]:
         parts = [ngram_sets(part.column("text"), length) for part in slices(
             iter(pa.Table.from_pandas(group[["text"]], preserve_index=False).to_batches()))]
         sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
-        found = links(np.concatenate([grams for grams, _ in parts]), np.concatenate([[0], np.cumsum(sizes)]),
-                      asking, percent)
-        return pd.DataFrame({"a": [ids[a] for a, _ in found], "b": [ids[b] for _, b in found]}, dtype="int64")
+        return links(np.concatenate([grams for grams, _ in parts]), np.concatenate([[0], np.cumsum(sizes)]),
+                     asking, percent)
 
-    return (texts.mapInArrow(members, texts.schema).join(placed, "doc_id").groupBy("hood", "low", "high")
-            .applyInPandas(compare, "a long, b long"))
+    return _compared(_members(texts, hoods), hoods, linked)
 
 
 def one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
