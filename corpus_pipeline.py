@@ -21,8 +21,7 @@ from tickerlens.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that labelled documents have."""
-    rejected = language.identify(docs, language.fit(docs)).where("rejected").select(F.col("doc_id").alias("of_doc"))
-    return docs.join(rejected, docs["doc_id"] == rejected["of_doc"], "left_anti")
+    return language.accepted(docs, language.fit(docs))
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

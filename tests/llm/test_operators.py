@@ -222,6 +222,9 @@ def test_language_of_held_out_texts(spark, none):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 %"), (4, " ".join(chr(0x430 + (i * i + 7 * i) % 32) * 2 + chr(0x430 + i % 31) for i in range(300)))],
                                 "doc_id long, text string")
     results = {r.doc_id: r for r in language.identify(odd, model).collect()}
+    kept = language.accepted(odd, model)
+    assert kept.columns == odd.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, r in results.items() if not r.rejected}
     assert [results[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and results[4].lang_pred != "und"
     assert all(results[i].rejected for i in (1, 2, 3))
     assert results[4].score < sorted(r.score for r in found)[len(found) // 10]
@@ -261,3 +264,11 @@ def test_turn_rows_become_chats(spark):
     assert (found[1].n_turns, found[1].turns_sha256, found[1].loss_chars, found[1].loss_sha256) == (3, sha[0], 4, sha[1])
     assert (found[2].turns_sha256, found[2].loss_chars) == (sha[2], 0)
     assert chat_digests(format_chats(turn_records(df.limit(0)))).count() == 0
+
+
+def test_ngrams_are_counted_alike_in_any_stretches(monkeypatch):
+    texts = pa.array(["some words of a text", None, "", "more words", "x"])
+    whole = language.ngram_counts(texts)
+    monkeypatch.setattr(language, "SLICE_BYTES", 5)
+    assert (language.ngram_counts(texts) == whole).all()
+    assert whole[0].sum() == 19 + 18 + 17 and not whole[1:3].any()

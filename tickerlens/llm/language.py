@@ -19,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.text import lower_bytes, slices, text_bytes
+from tickerlens.llm.text import SLICE_BYTES, lower_bytes, slices, text_bytes
 from tickerlens.session import checkpoint_root
 
 #: Hashed n-grams, their lengths in bytes, and clusters per language.
 DIMENSIONS, LENGTHS, CLUSTERS = 4096, (2, 3, 4), 3
+#: Texts whose vectors are held at once.
+ROWS = 256
 #: Training texts taken from each language, about; languages with fewer give all.
 TRAINING_TEXTS = 600
 #: A text is rejected below this share of the cosine that all but 1% of its
@@ -59,18 +61,21 @@ def ngram_counts(column: pa.Array) -> np.ndarray:
     data, offsets = letters(column)
     rows = len(offsets) - 1
     counts = np.zeros(rows * DIMENSIONS)
-    lowered = data.astype(np.uint32) + np.uint32(1)
-    row = np.repeat(np.arange(rows, dtype=np.int64), np.diff(offsets)) * DIMENSIONS
-    hashed = np.zeros(len(data), np.uint32)
-    for length in range(1, max(LENGTHS) + 1):
-        here = len(data) - length + 1
-        if here <= 0:
-            break
-        hashed = (hashed[:here] + lowered[length - 1:]) * _FACTORS[(length - 1) % 3]
-        if length in LENGTHS:
-            whole = row[:here] == row[length - 1:]
-            place = (hashed ^ (hashed >> np.uint32(15))) % np.uint32(DIMENSIONS)
-            counts += np.bincount((row[:here] + place)[whole], minlength=len(counts))
+    for first in range(0, len(data), SLICE_BYTES):
+        # The n-grams that begin in this stretch of bytes.
+        stretch = data[first:first + SLICE_BYTES + max(LENGTHS) - 1].astype(np.uint32) + np.uint32(1)
+        row = np.repeat(np.arange(rows), np.diff(np.clip(offsets, first, first + len(stretch))))
+        hashed = np.zeros(len(stretch), np.uint32)
+        for length in range(1, max(LENGTHS) + 1):
+            here = len(stretch) - length + 1
+            if here <= 0:
+                break
+            hashed = (hashed[:here] + stretch[length - 1:]) * _FACTORS[(length - 1) % 3]
+            if length in LENGTHS:
+                whole = row[:here] == row[length - 1:]
+                whole[SLICE_BYTES:] = False
+                place = (hashed ^ (hashed >> np.uint32(15))) % np.uint32(DIMENSIONS)
+                counts += np.bincount((row[:here] * DIMENSIONS + place)[whole], minlength=len(counts))
     return counts.reshape(rows, DIMENSIONS)
 
 
@@ -149,6 +154,19 @@ def _parts(group: pd.DataFrame) -> Iterator[pa.RecordBatch]:
     return slices(iter(pa.Table.from_pandas(ordered, preserve_index=False).to_batches()))
 
 
+def _judge(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's language (its centroid's row, or one past the last), score and whether it is rejected."""
+    unknown = len(model.languages)
+    if not unknown:
+        return np.zeros(len(texts), int), np.zeros(len(texts)), np.ones(len(texts), bool)
+    clear, counts = has_letter(texts), ngram_counts(texts)
+    cosines = vectors(counts, model.weights) @ model.centroids.T
+    near = np.sqrt(np.minimum((counts > 0).sum(axis=1) / SHORT, 1))
+    best = np.where(clear, cosines.argmax(axis=1), unknown)
+    score = np.where(clear, np.clip(cosines.max(axis=1), 0, 1), 0)
+    return best, score, ~clear | (score < np.append(model.lowest, 0)[best] * near)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` of every row of ``docs``.
 
@@ -160,19 +178,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
-        names = np.array([*known.languages, UNKNOWN], dtype=object)
-        for part in slices(batches):
-            texts = part.column("text")
-            best, score, near = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.ones(len(texts))
-            clear = has_letter(texts) & bool(known.languages)
-            if known.languages:
-                counts = ngram_counts(texts)
-                cosines = vectors(counts, known.weights) @ known.centroids.T
-                near = np.sqrt(np.minimum((counts > 0).sum(axis=1) / SHORT, 1))
-                best = np.where(clear, cosines.argmax(axis=1), best)
-                score = np.where(clear, np.clip(cosines.max(axis=1), 0, 1), 0)
-            rejected = (best == len(known.languages)) | (score < np.append(known.lowest, 0)[best] * near)
+        names = np.array([*sent.value.languages, UNKNOWN], dtype=object)
+        for part in slices(batches, max_rows=ROWS):
+            best, score, rejected = _judge(part.column("text"), sent.value)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(names[best].tolist(), pa.string()), pa.array(score),
                  pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])
@@ -180,3 +188,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         predict, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+
+
+def accepted(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, unchanged, that :func:`identify` doesn't reject."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, max_rows=ROWS):
+            yield part.filter(pa.array(~_judge(part.column("text"), sent.value)[2]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -35,15 +35,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each part holds about ``max_bytes`` of ``column``, and few rows."""
+           max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each part holds about ``max_bytes`` of ``column``, and at most ``max_rows``."""
     for batch in batches:
         ends = text_bytes(batch.column(column))[1][1:]
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else ends[0] * 0
             stop = int(np.searchsorted(ends, before + max_bytes, side="right"))
-            stop = min(max(stop, start + 1), start + SLICE_ROWS)
+            stop = min(max(stop, start + 1), start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
 
