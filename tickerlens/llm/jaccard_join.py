@@ -245,21 +245,23 @@ def _compared(rows: DataFrame, hoods: DataFrame, pairs: Callable[[pd.DataFrame,
     return rows.join(placed, "doc_id").groupBy("hood", "low", "high").applyInPandas(compare, "a long, b long")
 
 
-def _members(texts: DataFrame, hoods: DataFrame) -> DataFrame:
-    """``texts`` without nearly all that are in no neighbourhood."""
+def _members(texts: DataFrame, hoods: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A filter that leaves out nearly all texts that are in no neighbourhood."""
     sent = texts.sparkSession.sparkContext.broadcast(bit_table(hoods, "doc_id"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(in_table(sent.value, batch.column("doc_id").to_numpy())))
 
-    return texts.mapInArrow(members, texts.schema)
+    return members
 
 
 def _near_points(texts: DataFrame, hoods: DataFrame, length: int, percent: int) -> DataFrame:
     """Smaller neighbourhoods: documents connected by points that are near enough for a link."""
+    members = _members(texts, hoods)
+
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(members(batches)):
             grams, offsets = ngram_sets(part.column("text"), length)
             points = [point.tobytes() for point in count_points(grams, offsets)]
             yield pa.RecordBatch.from_arrays(
@@ -269,7 +271,7 @@ def _near_points(texts: DataFrame, hoods: DataFrame, length: int, percent: int)
         points = np.frombuffer(b"".join(group["point"]), np.int32).reshape(-1, GROUPS)
         return joining_pairs(points, points.sum(axis=1, dtype=np.int64), asking, percent, lambda a, b: True)
 
-    points = _members(texts, hoods).mapInArrow(located, "doc_id long, point binary")
+    points = texts.mapInArrow(located, "doc_id long, point binary")
     return connected_components(_compared(points, hoods, near)).select(
         F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
 
@@ -283,7 +285,7 @@ def _verified(texts: DataFrame, hoods: DataFrame, length: int, percent: int) ->
         return links(np.concatenate([grams for grams, _ in parts]), np.concatenate([[0], np.cumsum(sizes)]),
                      asking, percent)
 
-    return _compared(_members(texts, hoods), hoods, linked)
+    return _compared(texts.mapInArrow(_members(texts, hoods), texts.schema), hoods, linked)
 
 
 def one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
