@@ -55,12 +55,22 @@ STAGES = [
 ]
 
 
+#: Bytes of rows that pass to a Python worker at once, so that long texts don't fill its memory.
+BATCH_BYTES = 4 << 20
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``; each run writes to a folder of its own."""
     folder = os.path.join(checkpoint_root(spark), f"corpus-{uuid.uuid4().hex}")
     docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        path = os.path.join(folder, str(number))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            path = os.path.join(folder, str(number))
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return docs
