@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -229,8 +228,13 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _compared(rows: DataFrame, hoods: DataFrame, pairs: Callable[[pd.DataFrame, np.ndarray], list]) -> DataFrame:
-    """What ``pairs`` finds within neighbourhoods.  Large ones are cut into blocks, and every two blocks meet."""
+def _compared(rows: DataFrame, hoods: DataFrame, content: str, read: Callable[[pa.Array], tuple | np.ndarray],
+              pairs: Callable[[list, np.ndarray], list[tuple[int, int]]]) -> DataFrame:
+    """What ``pairs`` finds within neighbourhoods.  Large ones are cut into blocks, and every two blocks meet.
+
+    ``pairs`` gets what ``read`` makes of the column ``content``, slice by slice;
+    the rows themselves are not kept, so a block of long texts needs little memory.
+    """
     sizes = hoods.groupBy("hood").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = (hoods.join(sizes, "hood").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
@@ -238,11 +242,16 @@ def _compared(rows: DataFrame, hoods: DataFrame, pairs: Callable[[pd.DataFrame,
               .select("doc_id", "hood", "block", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids, found = group["doc_id"].to_numpy(), pairs(group, (group["block"] == group["low"]).to_numpy())
-        return pd.DataFrame({"a": [ids[a] for a, _ in found], "b": [ids[b] for _, b in found]}, dtype="int64")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, asking, held = [], [], []
+        for part in slices(batches, content):
+            ids.append(part.column("doc_id").to_numpy().copy())
+            asking.append(part.column("block").to_numpy() == part.column("low").to_numpy())
+            held.append(read(part.column(content)))
+        found = np.array(pairs(held, np.concatenate(asking)), np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)[side]) for side in found.T], ["a", "b"])
 
-    return rows.join(placed, "doc_id").groupBy("hood", "low", "high").applyInPandas(compare, "a long, b long")
+    return rows.join(placed, "doc_id").groupBy("hood", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _members(texts: DataFrame, hoods: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -267,25 +276,27 @@ def _near_points(texts: DataFrame, hoods: DataFrame, length: int, percent: int)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(points, pa.binary())], ["doc_id", "point"])
 
-    def near(group: pd.DataFrame, asking: np.ndarray) -> list[tuple[int, int]]:
-        points = np.frombuffer(b"".join(group["point"]), np.int32).reshape(-1, GROUPS)
+    def read(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(text_bytes(column)[0].tobytes(), np.int32).reshape(-1, GROUPS)
+
+    def near(held: list[np.ndarray], asking: np.ndarray) -> list[tuple[int, int]]:
+        points = np.concatenate(held)
         return joining_pairs(points, points.sum(axis=1, dtype=np.int64), asking, percent, lambda a, b: True)
 
     points = texts.mapInArrow(located, "doc_id long, point binary")
-    return connected_components(_compared(points, hoods, near)).select(
+    return connected_components(_compared(points, hoods, "point", read, near)).select(
         F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
 
 
 def _verified(texts: DataFrame, hoods: DataFrame, length: int, percent: int) -> DataFrame:
     """Links within neighbourhoods, by their n-grams."""
-    def linked(group: pd.DataFrame, asking: np.ndarray) -> list[tuple[int, int]]:
-        parts = [ngram_sets(part.column("text"), length) for part in slices(
-            iter(pa.Table.from_pandas(group[["text"]], preserve_index=False).to_batches()))]
-        sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
-        return links(np.concatenate([grams for grams, _ in parts]), np.concatenate([[0], np.cumsum(sizes)]),
+    def linked(held: list[tuple[np.ndarray, np.ndarray]], asking: np.ndarray) -> list[tuple[int, int]]:
+        sizes = np.concatenate([np.diff(offsets) for _, offsets in held])
+        return links(np.concatenate([grams for grams, _ in held]), np.concatenate([[0], np.cumsum(sizes)]),
                      asking, percent)
 
-    return _compared(texts.mapInArrow(_members(texts, hoods), texts.schema), hoods, linked)
+    return _compared(texts.mapInArrow(_members(texts, hoods), texts.schema), hoods, "text",
+                     lambda column: ngram_sets(column, length), linked)
 
 
 def one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
