@@ -65,13 +65,15 @@ class PieceCoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes of known pieces, ascending, and where each one's tokens are noted.
+        self.known = np.zeros(0, np.uint64)
+        self.entry = np.zeros(0, np.int64)
         self.ids = np.zeros(1 << 16, np.uint32)
         self.start = np.zeros(1 << 14, np.int64)
         self.length = np.zeros(1 << 14, np.int32)
         self.used = 0
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int32, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
@@ -85,17 +87,19 @@ class PieceCoder:
         self.start[entries:entries + len(found)] = self.used + np.cumsum(lengths) - lengths
         self.length[entries:entries + len(found)] = lengths
         self.used += len(flat)
-        self.known.update(zip(hashes, range(entries, entries + len(found)), strict=True))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.entry = np.insert(self.entry, at, np.arange(entries, entries + len(found)))
 
     def entries(self, pieces: DistinctPieces, chosen: np.ndarray) -> np.ndarray:
         """Numbers of the chosen distinct pieces in ``start`` and ``length``."""
         if len(self.known) > REMEMBERED:
             self._forget()
-        hashes = pieces.hashes[chosen].tolist()
-        new = np.fromiter((h not in self.known for h in hashes), bool, len(hashes))
+        hashes = pieces.hashes[chosen]
+        new = np.searchsorted(self.known, hashes) == np.searchsorted(self.known, hashes, side="right")
         if new.any():
-            self._learn([h for h, n in zip(hashes, new.tolist(), strict=True) if n], pieces.texts(chosen[new]))
-        return np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))
+            self._learn(hashes[new], pieces.texts(chosen[new]))
+        return self.entry[np.searchsorted(self.known, hashes)]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of a string column, and each row's offsets in them."""
