@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -54,6 +55,16 @@ def test_run_all_resumes(spark, sf0001, tmp_path):
     assert os.path.getmtime(first["industry_report"]) == stamp
 
 
+def test_run_all_notices_changed_inputs(spark, sf0001, tmp_path):
+    for name in ("stock_prices", "stock_list", "daily_quotes"):
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    out = str(tmp_path / "all")
+    first = jobs.run_all_reports(spark, str(tmp_path), out).collect()
+    os.utime(tmp_path / "daily_quotes.parquet", (1e9, 1e9))
+    again = jobs.run_all_reports(spark, str(tmp_path), out).collect()
+    assert all(a["output"] != b["output"] for a, b in zip(first, again, strict=True))
+
+
 def test_jobs_refuse_to_replace_outputs(spark, sf0001, tmp_path):
     jobs.tickers_per_industry_job(spark, sf0001, str(tmp_path))
     with pytest.raises(Exception):

@@ -177,11 +177,25 @@ STEPS = [("prepare", prepare_job), ("ticker_year_stats", ticker_stats_job),
 MARKER = "_steps_done"
 
 
-def _done(spark: SparkSession, output_dir: str) -> dict[str, str]:
+MARKER_SCHEMA = "step string, output string, inputs string"
+
+
+def _inputs(spark: SparkSession, input_dir: str) -> str:
+    """A digest of the names, sizes and times of the files that the steps read."""
+    paths = [tables.table_path(input_dir, name)
+             for name in (tables.STOCK_PRICES, tables.STOCK_LIST, tables.DAILY_QUOTES)]
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = found.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def _done(spark: SparkSession, output_dir: str, inputs: str) -> dict[str, str]:
+    """The steps finished on these inputs, with their outputs."""
     marker = os.path.join(output_dir, MARKER)
     if not files.parquet_exists(spark, marker):
         return {}
-    return {r["step"]: r["output"] for r in spark.read.parquet(marker).collect()}
+    steps = spark.read.schema(MARKER_SCHEMA).parquet(marker).where(F.col("inputs") == inputs)
+    return {r["step"]: r["output"] for r in steps.collect()}
 
 
 def run_all_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -190,15 +204,17 @@ def run_all_reports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     Each step writes into a new ``<step>/attempt-<id>`` folder, so an attempt
     cut short by a failure is left in place, never removed or overwritten.
     A finished step is appended to the ``_steps_done`` list (a few rows, read
-    back on restart), which names the attempt that finished.  All state goes
+    back on restart), which names the attempt that finished and the state of the
+    input files, so changed inputs start a new run.  All state goes
     through Spark, so the output folder may be on any shared file system.
     """
-    done = _done(spark, output_dir)
+    inputs = _inputs(spark, input_dir)
+    done = _done(spark, output_dir, inputs)
     for name, job in STEPS:
         if name in done:
             continue
         attempt = os.path.join(output_dir, name, f"attempt-{uuid.uuid4().hex[:12]}")
         done[name] = job(spark, input_dir, attempt)
-        spark.createDataFrame([(name, done[name])], "step string, output string") \
+        spark.createDataFrame([(name, done[name], inputs)], MARKER_SCHEMA) \
             .write.mode("append").parquet(os.path.join(output_dir, MARKER))
     return spark.createDataFrame([(n, done[n]) for n, _ in STEPS], "step string, output string")
