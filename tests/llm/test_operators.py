@@ -174,6 +174,12 @@ def links_by_hand(rows, length, percent):
     return {(i, len(s), smallest[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("words", range(7))
+def test_a_short_text_by_itself_has_ngrams(words):
+    grams, offsets = jaccard_join.ngram_sets(pa.array([" ".join(WORDS[:words])]), 5)
+    assert len(grams) == offsets[-1] == max(words - 4, min(words, 1))
+
+
 @pytest.mark.parametrize(("length", "percent", "block"), [(3, 90, 1024), (5, 80, 2)])
 def test_similar_documents(docs, none, monkeypatch, length, percent, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)

@@ -45,7 +45,7 @@ def ngram_sets(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(before)
     grams = np.zeros(len(words), np.uint64)
     for step in range(length):
-        grams[:len(words) - step] += mix(words[step:] + np.uint64(step + 1))
+        grams[:max(len(words) - step, 0)] += mix(words[step:] + np.uint64(step + 1))
     last = np.repeat(before[1:], counts)
     whole = np.arange(len(words)) + length <= last
     keys = [(row_of(before)[whole].astype(np.uint64) << _ROW_BITS) | (mix(grams[whole]) & _HASH)]
