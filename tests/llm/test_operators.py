@@ -218,6 +218,17 @@ def test_recurring_lines_go_and_copies_stay(spark, none):
     assert line_dedup.drop_recurring_lines(none).count() == 0
 
 
+def test_near_copies_that_gain_and_lose_lines_stay_whole(spark):
+    lines, draw = [prose(700 + i, 9) for i in range(30)], random.Random(8)
+    rows = []
+    for i in range(300):
+        copy = [line for line in lines if draw.random() > 0.08]
+        copy.insert(draw.randrange(len(copy)), " ".join(f"{w}{chr(97 + i % 26)}{chr(97 + i // 26)}" for w in WORDS[:9]))
+        rows.append((i, "\n".join(copy)))
+    found = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in found} == set(rows)
+
+
 def test_language_of_held_out_texts(spark, none):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table = spark.read.parquet(os.path.join(folder, "documents.parquet"))

@@ -6,10 +6,9 @@ Within a leaf, a word that keeps returning in its position is part of a
 template, and other words are variable fields.  Lines of one leaf with the same
 constant words are instances of one template.
 
-A template recurs when it stands in many different places: pairs of line number
-and number of lines of a document.  Boilerplate moves about with the text around
-it, while the lines of a copied document all keep their places, so copies are
-left whole for the stages that deal with them.
+A template recurs when it stands in enough documents that are unlike each other.
+A group of near copies counts as one document, however large it is, so copies
+are left whole for the stages that deal with them.
 """
 
 from __future__ import annotations
@@ -23,19 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens.llm.bits import BITS, bit_table, in_table
+from tickerlens.llm.copy_groups import copy_groups, text_numbers
 from tickerlens.llm.text import mix, slices, span_hashes, text_bytes, word_spans
 from tickerlens.session import checkpoint_root
 
 #: Leading words that choose a leaf, and words that a line needs to be looked at.
 LEADING, SHORTEST = 3, 3
-#: Places in which a template recurs, and the share of its words that is constant.
-PLACES, CONSTANT = 10, 0.6
+#: Unlike documents in which a template recurs, and the share of its words that is constant.
+DOCUMENTS, CONSTANT = 10, 0.6
 
 _FIELD = np.uint64(1)  # stands for every word with a digit
 
 
 class Lines:
-    """Words and places of the lines of a string column."""
+    """Words of the lines of a string column, and a number for the text that each line is in."""
 
     def __init__(self, column: pa.Array) -> None:
         data, offsets = text_bytes(column)
@@ -44,15 +44,15 @@ class Lines:
         begin = np.concatenate([offsets[:-1], breaks + 1])
         order = np.argsort(row, kind="stable")
         self.row, begin = row[order], begin[order]
-        starts, ends, _ = word_spans(data, offsets)
+        starts, ends, before = word_spans(data, offsets)
         self.words = span_hashes(data, starts, ends)
+        self.node = text_numbers(self.words, before)[self.row]
         digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
         self.words[digits[ends] > digits[starts]] = _FIELD
         self.edges = np.append(np.searchsorted(starts, begin), len(starts))
         self.lengths = np.diff(self.edges)
         per_row = np.bincount(self.row, minlength=len(column))
         self.number = np.arange(len(self.row)) - (np.cumsum(per_row) - per_row)[self.row]
-        self.place = (self.number << 32) + per_row[self.row]
         leaf = mix(self.lengths.astype(np.uint64))
         for i in range(LEADING):
             word = self.words[np.minimum(self.edges[:-1] + i, len(self.words) - 1)] if len(self.words) else leaf
@@ -61,25 +61,32 @@ class Lines:
         self.long = self.lengths >= SHORTEST
 
 
-def recurring_leaves(docs: DataFrame) -> np.ndarray:
-    """A bit table of the leaves whose lines stand in many places."""
+def grouped(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """``lines`` with ``group``, which near copies have in common, in place of ``node``."""
+    return lines.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop(
+        "node", "component")
+
+
+def recurring_leaves(docs: DataFrame, groups: DataFrame) -> np.ndarray:
+    """A bit table of the leaves whose lines stand in enough documents."""
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             lines = Lines(part.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array((lines.leaf[lines.long] % np.uint64(BITS)).astype(np.int64)),
-                 pa.array(lines.place[lines.long])], ["leaf", "place"])
+                 pa.array(lines.node[lines.long])], ["leaf", "node"])
 
-    found = (docs.select("text").mapInArrow(leaves, "leaf long, place long").distinct()
-             .groupBy("leaf").count().where(F.col("count") >= PLACES))
+    found = (grouped(docs.select("text").mapInArrow(leaves, "leaf long, node long"), groups).distinct()
+             .groupBy("leaf").count().where(F.col("count") >= DOCUMENTS))
     return bit_table(found, "leaf")
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``number`` (from 0) of all lines that are instances of recurring templates."""
     checkpoint_root(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(recurring_leaves(docs))
+    groups = copy_groups(docs).checkpoint()
+    sent = docs.sparkSession.sparkContext.broadcast(recurring_leaves(docs, groups))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
@@ -96,26 +103,26 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
             line = mix(keyed[ends[1:]] - keyed[ends[:-1]] + lines.leaf[some])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(lines.row[some])), pa.array(lines.number[some]),
-                 pa.array(lines.place[some]), pa.array(lines.leaf[some].view(np.int64)), pa.array(line.view(np.int64)),
+                 pa.array(lines.node[some]), pa.array(lines.leaf[some].view(np.int64)), pa.array(line.view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(words.view(np.int64)))],
-                ["doc_id", "number", "place", "leaf", "line", "words"])
+                ["doc_id", "number", "node", "leaf", "line", "words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     lines = docs.select("doc_id", "text").mapInArrow(
-        candidates, f"doc_id {kind}, number long, place long, leaf long, line long, words array<long>").checkpoint()
+        candidates, f"doc_id {kind}, number long, node long, leaf long, line long, words array<long>").checkpoint()
     # Each distinct line is parsed once, however often it occurs.
     distinct = lines.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"),
                                          F.count("*").alias("n"))
     words = distinct.select("line", "leaf", "n", F.size("words").alias("length"), F.posexplode("words"))
-    constant = (words.groupBy("leaf", "pos", "col").agg(F.sum("n").alias("times")).where(F.col("times") >= PLACES)
+    constant = (words.groupBy("leaf", "pos", "col").agg(F.sum("n").alias("times")).where(F.col("times") >= DOCUMENTS)
                 .drop("times"))
     templates = (words.join(constant, ["leaf", "pos", "col"]).groupBy("line", "leaf", "length")
                  .agg(F.count("*").alias("constants"), F.bit_xor(F.xxhash64("pos", "col")).alias("words"))
                  .where(F.col("constants") >= CONSTANT * F.col("length"))
                  .select("line", F.xxhash64("leaf", "words").alias("template")).checkpoint())
-    places = lines.select("line", "place").distinct()
-    recurring = (places.join(templates, "line").select("template", "place").distinct()
-                 .groupBy("template").count().where(F.col("count") >= PLACES))
+    held = grouped(lines.select("line", "node").distinct().join(templates, "line"), groups)
+    recurring = (held.select("template", "group").distinct()
+                 .groupBy("template").count().where(F.col("count") >= DOCUMENTS))
     return lines.select("doc_id", "number", "line").join(
         templates.join(recurring, "template", "left_semi").select("line"), "line", "left_semi").select(
         "doc_id", "number")
