@@ -229,6 +229,15 @@ def test_near_copies_that_gain_and_lose_lines_stay_whole(spark):
     assert {(r.doc_id, r.text) for r in found} == set(rows)
 
 
+def test_few_documents_are_enough_for_long_lines(spark):
+    passage, footer = prose(600, 60), "Read more of this on our fine site today"
+    rows = [(i, "\n".join([*(prose(i * 9 + j, 30 + i) for j in range(4)), *[passage] * (i in (3, 5, 8)), footer]))
+            for i in range(30)]
+    found = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in found} == {
+        (i, "\n".join(x for x in text.split("\n") if x != footer and (x != passage or i == 3))) for i, text in rows}
+
+
 def test_language_of_held_out_texts(spark, none):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table = spark.read.parquet(os.path.join(folder, "documents.parquet"))

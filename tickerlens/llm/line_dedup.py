@@ -8,7 +8,9 @@ constant words are instances of one template.
 
 A template recurs when it stands in enough documents that are unlike each other.
 A group of near copies counts as one document, however large it is, so copies
-are left whole for the stages that deal with them.
+are left whole for the stages that deal with them.  The longer a line, the fewer
+documents are enough.  What only a few documents share may be a passage rather
+than boilerplate, so it stays where it stands first.
 """
 
 from __future__ import annotations
@@ -30,10 +32,17 @@ from tickerlens.session import checkpoint_root
 LEADING, SHORTEST = 3, 3
 #: Unlike documents in which a template recurs, and the share of its words that is constant.
 DOCUMENTS, CONSTANT = 10, 0.6
+#: Fewer documents are enough for a line whose words in all of them come to this number.
+WORDS_IN_ALL = 100
 
 _FIELD = np.uint64(1)  # stands for every word with a digit
 
 
+def wanted(lengths: np.ndarray) -> np.ndarray:
+    """In how many unlike documents lines of so many words recur."""
+    return np.clip(-(-WORDS_IN_ALL // np.maximum(lengths, 1)), 2, DOCUMENTS)
+
+
 class Lines:
     """Words of the lines of a string column, and a number for the text that each line is in."""
 
@@ -75,15 +84,16 @@ def recurring_leaves(docs: DataFrame, groups: DataFrame) -> np.ndarray:
             lines = Lines(part.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array((lines.leaf[lines.long] % np.uint64(BITS)).astype(np.int64)),
-                 pa.array(lines.node[lines.long])], ["leaf", "node"])
+                 pa.array(lines.node[lines.long]), pa.array(wanted(lines.lengths[lines.long]))],
+                ["leaf", "node", "wanted"])
 
-    found = (grouped(docs.select("text").mapInArrow(leaves, "leaf long, node long"), groups).distinct()
-             .groupBy("leaf").count().where(F.col("count") >= DOCUMENTS))
+    found = (grouped(docs.select("text").mapInArrow(leaves, "leaf long, node long, wanted long"), groups).distinct()
+             .groupBy("leaf", "wanted").count().where("count >= wanted"))
     return bit_table(found, "leaf")
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``number`` (from 0) of all lines that are instances of recurring templates."""
+    """``doc_id`` and ``number`` (from 0) of the lines to drop: instances of recurring templates."""
     checkpoint_root(docs.sparkSession)
     groups = copy_groups(docs).checkpoint()
     sent = docs.sparkSession.sparkContext.broadcast(recurring_leaves(docs, groups))
@@ -104,28 +114,31 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(lines.row[some])), pa.array(lines.number[some]),
                  pa.array(lines.node[some]), pa.array(lines.leaf[some].view(np.int64)), pa.array(line.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(words.view(np.int64)))],
-                ["doc_id", "number", "node", "leaf", "line", "words"])
+                 pa.array(wanted(lengths)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(words.view(np.int64)))],
+                ["doc_id", "number", "node", "leaf", "line", "wanted", "words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     lines = docs.select("doc_id", "text").mapInArrow(
-        candidates, f"doc_id {kind}, number long, node long, leaf long, line long, words array<long>").checkpoint()
+        candidates, f"doc_id {kind}, number long, node long, leaf long, line long, wanted long, words array<long>"
+    ).checkpoint()
     # Each distinct line is parsed once, however often it occurs.
     distinct = lines.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"),
-                                         F.count("*").alias("n"))
-    words = distinct.select("line", "leaf", "n", F.size("words").alias("length"), F.posexplode("words"))
-    constant = (words.groupBy("leaf", "pos", "col").agg(F.sum("n").alias("times")).where(F.col("times") >= DOCUMENTS)
-                .drop("times"))
-    templates = (words.join(constant, ["leaf", "pos", "col"]).groupBy("line", "leaf", "length")
+                                         F.first("wanted").alias("wanted"), F.count("*").alias("n"))
+    words = distinct.select("line", "leaf", "wanted", "n", F.size("words").alias("length"), F.posexplode("words"))
+    constant = (words.groupBy("leaf", "wanted", "pos", "col").agg(F.sum("n").alias("times")).where("times >= wanted")
+                .drop("times", "wanted"))
+    templates = (words.join(constant, ["leaf", "pos", "col"]).groupBy("line", "leaf", "wanted", "length")
                  .agg(F.count("*").alias("constants"), F.bit_xor(F.xxhash64("pos", "col")).alias("words"))
                  .where(F.col("constants") >= CONSTANT * F.col("length"))
-                 .select("line", F.xxhash64("leaf", "words").alias("template")).checkpoint())
+                 .select("line", "wanted", F.xxhash64("leaf", "words").alias("template")).checkpoint())
     held = grouped(lines.select("line", "node").distinct().join(templates, "line"), groups)
-    recurring = (held.select("template", "group").distinct()
-                 .groupBy("template").count().where(F.col("count") >= DOCUMENTS))
-    return lines.select("doc_id", "number", "line").join(
-        templates.join(recurring, "template", "left_semi").select("line"), "line", "left_semi").select(
-        "doc_id", "number")
+    recurring = (held.select("template", "wanted", "group").distinct()
+                 .groupBy("template", "wanted").count().where("count >= wanted")
+                 .select("template", (F.col("count") < DOCUMENTS).alias("is_passage")))
+    found = lines.select("doc_id", "number", "line").join(
+        templates.join(recurring, "template").select("line", "template", "is_passage"), "line")
+    first = found.where("is_passage").groupBy("template").agg(F.min(F.struct("doc_id", "number")).alias("first"))
+    return found.select("doc_id", "number").join(first.select("first.*"), ["doc_id", "number"], "left_anti")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
