@@ -238,6 +238,14 @@ def test_few_documents_are_enough_for_long_lines(spark):
         (i, "\n".join(x for x in text.split("\n") if x != footer and (x != passage or i == 3))) for i, text in rows}
 
 
+def test_short_lines_go_when_very_many_documents_have_them(spark):
+    rows = [(i, "\n".join(["Menu", prose(i * 2, 30), "}", "Log in", prose(i * 2 + 1, 30), *["Rare"] * (i < 60)]))
+            for i in range(120)]
+    found = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in found} == {
+        (i, "\n".join(x for x in text.split("\n") if x not in ("Menu", "Log in"))) for i, text in rows}
+
+
 def test_language_of_held_out_texts(spark, none):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table = spark.read.parquet(os.path.join(folder, "documents.parquet"))

@@ -25,14 +25,15 @@ from pyspark.sql import types as T
 
 from tickerlens.llm.bits import BITS, bit_table, in_table
 from tickerlens.llm.copy_groups import copy_groups, text_numbers
-from tickerlens.llm.text import mix, slices, span_hashes, text_bytes, word_spans
+from tickerlens.llm.text import lower_bytes, mix, slices, span_hashes, text_bytes, word_spans
 from tickerlens.session import checkpoint_root
 
-#: Leading words that choose a leaf, and words that a line needs to be looked at.
-LEADING, SHORTEST = 3, 3
+#: Leading words that choose a leaf; lines with fewer words need more documents, and a letter.
+LEADING = 3
 #: Unlike documents in which a template recurs, and the share of its words that is constant.
 DOCUMENTS, CONSTANT = 10, 0.6
-#: Fewer documents are enough for a line whose words in all of them come to this number.
+#: Fewer documents are enough for a line whose words in all of them come to this number;
+#: lines of one or two words need so many documents.
 WORDS_IN_ALL = 100
 
 _FIELD = np.uint64(1)  # stands for every word with a digit
@@ -40,7 +41,8 @@ _FIELD = np.uint64(1)  # stands for every word with a digit
 
 def wanted(lengths: np.ndarray) -> np.ndarray:
     """In how many unlike documents lines of so many words recur."""
-    return np.clip(-(-WORDS_IN_ALL // np.maximum(lengths, 1)), 2, DOCUMENTS)
+    documents = -(-WORDS_IN_ALL // np.maximum(lengths, 1))
+    return np.where(lengths < LEADING, documents, np.clip(documents, 2, DOCUMENTS))
 
 
 class Lines:
@@ -67,7 +69,11 @@ class Lines:
             word = self.words[np.minimum(self.edges[:-1] + i, len(self.words) - 1)] if len(self.words) else leaf
             leaf = mix(leaf + np.where(self.lengths > i, word, np.uint64(0)))
         self.leaf = leaf
-        self.long = self.lengths >= SHORTEST
+        # Brackets, rules and numbers by themselves belong to code and tables.
+        lowered = lower_bytes(data)
+        letters = np.concatenate([[0], np.cumsum(((lowered >= 97) & (lowered <= 122)) | (data >= 128))])
+        lettered = np.diff(letters[np.append(begin, len(data))]) > 0
+        self.counted = (self.lengths >= LEADING) | ((self.lengths > 0) & lettered)
 
 
 def grouped(lines: DataFrame, groups: DataFrame) -> DataFrame:
@@ -83,8 +89,8 @@ def recurring_leaves(docs: DataFrame, groups: DataFrame) -> np.ndarray:
         for part in slices(batches):
             lines = Lines(part.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array((lines.leaf[lines.long] % np.uint64(BITS)).astype(np.int64)),
-                 pa.array(lines.node[lines.long]), pa.array(wanted(lines.lengths[lines.long]))],
+                [pa.array((lines.leaf[lines.counted] % np.uint64(BITS)).astype(np.int64)),
+                 pa.array(lines.node[lines.counted]), pa.array(wanted(lines.lengths[lines.counted]))],
                 ["leaf", "node", "wanted"])
 
     found = (grouped(docs.select("text").mapInArrow(leaves, "leaf long, node long, wanted long"), groups).distinct()
@@ -102,7 +108,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         table = sent.value
         for part in slices(batches):
             lines = Lines(part.column("text"))
-            some = np.flatnonzero(lines.long & in_table(table, lines.leaf.view(np.int64)))
+            some = np.flatnonzero(lines.counted & in_table(table, lines.leaf.view(np.int64)))
             lengths = lines.lengths[some]
             ends = np.concatenate([[0], np.cumsum(lengths)])
             at = np.arange(ends[-1]) + np.repeat(lines.edges[:-1][some] - ends[:-1], lengths)
