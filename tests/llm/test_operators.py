@@ -265,6 +265,12 @@ def test_language_of_held_out_texts(spark, none):
     assert {r.lang_pred for r in language.identify(odd, language.fit(none)).collect()} == {"und"}
 
 
+def test_copies_of_few_texts_still_teach_their_language(spark):
+    rows = [("en", prose(i % 5, 20)) for i in range(2000)] + [("fr", prose(100 + i, 20)) for i in range(9)]
+    sample = language.training_texts(spark.createDataFrame(rows, "lang string, text string"), F.lit(True), 10)
+    assert sorted(map(tuple, sample.collect())) == sorted(set(rows))
+
+
 def test_scores_tell_good_from_bad(spark, docs, none):
     good = [(i, prose(i, 80)) for i in range(60)]
     bad = [(100 + i, " ".join(random.Random(i).choices(["zz", "qq", "the", "kk"], k=80))) for i in range(60)]

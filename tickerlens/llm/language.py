@@ -108,14 +108,14 @@ def cluster(points: np.ndarray, how_many: int, steps: int = 8) -> tuple[np.ndarr
 
 
 def training_texts(docs: DataFrame, usable: Column, per_language: int) -> DataFrame:
-    """A bounded sample of ``lang`` and ``text``, chosen by a hash of the text."""
+    """A bounded sample of distinct ``lang`` and ``text``, chosen by a hash of the text."""
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    sizes = labelled.groupBy("lang").count().collect()
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
     if not sizes:
         return labelled
-    share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], min(1.0, per_language / row["count"]))])
+    share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], min(1.0, per_language / row["texts"]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.where(draw < share[F.col("lang")])
+    return labelled.where(draw < share[F.col("lang")]).distinct()
 
 
 def fit(docs: DataFrame, usable: Column | None = None, per_language: int = TRAINING_TEXTS) -> LanguageModel:
