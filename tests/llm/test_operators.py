@@ -263,6 +263,14 @@ def test_language_of_held_out_texts(spark, none):
     assert all(results[i].rejected for i in (1, 2, 3))
     assert results[4].score < sorted(r.score for r in found)[len(found) // 10]
     assert {r.lang_pred for r in language.identify(odd, language.fit(none)).collect()} == {"und"}
+    # Texts in languages made up for the test, and the beginnings of known texts.
+    draw, alphabets = random.Random(6), [range(0x430, 0x450), range(0x3B1, 0x3C9), range(0x4E00, 0x5600), b"bkzvwxjqaiouy"]
+    unknown = [(n * 10 + i, " ".join("".join(map(chr, draw.choices(letters, k=draw.randint(2, 8)))) for _ in range(n)))
+               for i, letters in enumerate(alphabets) for n in (100, 500, 3000)]
+    assert language.accepted(spark.createDataFrame(unknown, "doc_id long, text string"), model).count() == 0
+    for length in (40, 200, 10_000):
+        known = table.where(held & (F.length("text") > 0)).withColumn("text", F.substring("text", 1, length))
+        assert language.accepted(known, model).count() > 0.98 * known.count()
 
 
 def test_copies_of_few_texts_still_teach_their_language(spark):

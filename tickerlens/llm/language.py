@@ -23,15 +23,16 @@ from tickerlens.llm.text import SLICE_BYTES, lower_bytes, slices, text_bytes
 from tickerlens.session import checkpoint_root
 
 #: Hashed n-grams, their lengths in bytes, and clusters per language.
-DIMENSIONS, LENGTHS, CLUSTERS = 4096, (2, 3, 4), 3
+DIMENSIONS, LENGTHS, CLUSTERS = 1 << 15, (2, 3, 4), 3
 #: Texts whose vectors are held at once.
-ROWS = 256
+ROWS = 64
 #: Training texts taken from each language, about; languages with fewer give all.
 TRAINING_TEXTS = 600
 #: A text is rejected below this share of the cosine that all but 1% of its
-#: language's training texts reach.  Texts of fewer than SHORT distinct n-grams
-#: can't come as near to a centroid; their bound falls with the root of that number.
-REJECT_SHARE, SHORT = 0.42, 100
+#: language's training texts of about its length reach.  Lengths are told apart
+#: by the power of two in the number of distinct n-grams; training texts are also
+#: cut to these numbers of characters, so that short texts have bounds as well.
+REJECT_SHARE, SIZES, CUTS = 0.5, 16, (20, 60, 150, 400, 1000, None)
 UNKNOWN = "und"
 
 _FACTORS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
@@ -39,7 +40,7 @@ _FACTORS = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (one row each), their languages and lowest accepted cosines, and n-gram weights."""
+    """Centroids (one row each), their languages and lowest accepted cosines by length, and n-gram weights."""
 
     weights: np.ndarray
     centroids: np.ndarray
@@ -60,7 +61,7 @@ def ngram_counts(column: pa.Array) -> np.ndarray:
     """Hashed n-gram counts of each text, a row per text."""
     data, offsets = letters(column)
     rows = len(offsets) - 1
-    counts = np.zeros(rows * DIMENSIONS)
+    counts = np.zeros(rows * DIMENSIONS, np.float32)
     for first in range(0, len(data), SLICE_BYTES):
         # The n-grams that begin in this stretch of bytes.
         stretch = data[first:first + SLICE_BYTES + max(LENGTHS) - 1].astype(np.uint32) + np.uint32(1)
@@ -85,6 +86,29 @@ def vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 
+def size_class(counts: np.ndarray) -> np.ndarray:
+    """The power of two in each text's number of distinct n-grams."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+
+
+def lowest_cosines(parts: Iterator[pa.RecordBatch], weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The cosine to the nearest centroid that all but 1% of the texts reach, by size class.
+
+    A class without texts has the bound of the next smaller one.
+    """
+    sizes, cosines = [], []
+    for part in parts:
+        for cut in CUTS:
+            counts = ngram_counts(pc.utf8_slice_codeunits(part.column("text"), 0, cut))
+            sizes.append(size_class(counts))
+            cosines.append((vectors(counts, weights) @ centres.T).max(axis=1))
+    size, cosine, lowest = np.concatenate(sizes), np.concatenate(cosines), np.zeros(SIZES)
+    for i in range(SIZES):
+        own = cosine[size == i]
+        lowest[i] = np.quantile(own, 0.01) if len(own) else lowest[max(i - 1, 0)]
+    return lowest
+
+
 def has_letter(column: pa.Array) -> np.ndarray:
     """Whether each text holds a letter of any script."""
     data, offsets = text_bytes(column)
@@ -96,15 +120,15 @@ def has_letter(column: pa.Array) -> np.ndarray:
     return found
 
 
-def cluster(points: np.ndarray, how_many: int, steps: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: centroids, and each point's cosine to its own."""
+def cluster(points: np.ndarray, how_many: int, steps: int = 8) -> np.ndarray:
+    """The centroids of spherical k-means."""
     centroids = points[np.random.default_rng(1).permutation(len(points))[:how_many]]
     for _ in range(steps):
         nearest = np.argmax(points @ centroids.T, axis=1)
         sums = np.stack([points[nearest == k].sum(axis=0) for k in range(len(centroids))])
         sums = sums[np.linalg.norm(sums, axis=1) > 0]
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centroids, points @ centroids.T
+    return centroids
 
 
 def training_texts(docs: DataFrame, usable: Column, per_language: int) -> DataFrame:
@@ -134,24 +158,26 @@ def fit(docs: DataFrame, usable: Column | None = None, per_language: int = TRAIN
     texts = sum(row.texts for row in held)
     weights = np.log((1 + texts) / (1 + sum((np.frombuffer(row.held, np.int64) for row in held),
                                             np.zeros(DIMENSIONS)))) + 0.05
+    weights = weights.astype(np.float32)
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         points = np.concatenate([vectors(ngram_counts(part.column("text")), weights) for part in _parts(group)])
-        centres, cosines = cluster(points, CLUSTERS)
-        lowest = float(np.quantile(cosines.max(axis=1), 0.01))
+        centres = cluster(points, CLUSTERS)
+        lowest = lowest_cosines(_parts(group), weights, centres).tobytes()
         return pd.DataFrame({"lang": group["lang"].iloc[0], "lowest": lowest,
                              "centroid": [c.astype(np.float32).tobytes() for c in centres]})
 
-    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, lowest double, centroid binary").collect()
+    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, lowest binary, centroid binary").collect()
     found.sort(key=lambda row: (row["lang"], row.centroid))
     return LanguageModel(
         weights, np.array([np.frombuffer(row.centroid, np.float32) for row in found]).reshape(-1, DIMENSIONS),
-        [row["lang"] for row in found], np.array([row.lowest for row in found]) * REJECT_SHARE)
+        [row["lang"] for row in found],
+        np.array([np.frombuffer(row.lowest) for row in found]).reshape(-1, SIZES) * REJECT_SHARE)
 
 
 def _parts(group: pd.DataFrame) -> Iterator[pa.RecordBatch]:
     ordered = group[["text"]].sort_values("text")
-    return slices(iter(pa.Table.from_pandas(ordered, preserve_index=False).to_batches()))
+    return slices(iter(pa.Table.from_pandas(ordered, preserve_index=False).to_batches()), max_rows=ROWS)
 
 
 def _judge(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,10 +187,10 @@ def _judge(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarra
         return np.zeros(len(texts), int), np.zeros(len(texts)), np.ones(len(texts), bool)
     clear, counts = has_letter(texts), ngram_counts(texts)
     cosines = vectors(counts, model.weights) @ model.centroids.T
-    near = np.sqrt(np.minimum((counts > 0).sum(axis=1) / SHORT, 1))
+    lowest = np.vstack([model.lowest, np.zeros(SIZES)])
     best = np.where(clear, cosines.argmax(axis=1), unknown)
     score = np.where(clear, np.clip(cosines.max(axis=1), 0, 1), 0)
-    return best, score, ~clear | (score < np.append(model.lowest, 0)[best] * near)
+    return best, score, ~clear | (score < lowest[best, size_class(counts)])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -182,7 +208,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for part in slices(batches, max_rows=ROWS):
             best, score, rejected = _judge(part.column("text"), sent.value)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(names[best].tolist(), pa.string()), pa.array(score),
+                [part.column("doc_id"), pa.array(names[best].tolist(), pa.string()), pa.array(score, pa.float64()),
                  pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
