@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import exact_dedup, jaccard_join, language, line_dedup, lm_score, mixing, packing, token_counts
-from tickerlens.llm import vector_search
+from tickerlens.llm import centroids, divergence, exact_dedup, jaccard_join, language, line_dedup, lm_score, mixing
+from tickerlens.llm import packing, personal_data, token_counts, vector_search
 from tickerlens.sources.tables import read_table
 
 #: Texts with more tokens than this do not fit a model's context.
@@ -76,3 +76,23 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is too long for a context."""
     counts = token_counts.token_counts(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, with a digest of what the fixed patterns find."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
+                        F.array_join(F.concat("base", "learned"), ",").alias("spans"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str, components: int = 64) -> DataFrame:
+    """The cluster of every sound embedding, around 40 centroids after 5 rounds."""
+    vectors = read_table(spark, folder, "embeddings").where(F.size("embedding") == components).select(
+        "vec_id", vector_search.fixed_point(F.col("embedding")).alias("vector"))
+    return centroids.cluster(vectors.where("vector is not null"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which."""
+    return divergence.audit(read_table(spark, folder, "documents"))

@@ -70,14 +70,16 @@ def lower_bytes(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the number of words up to each row.
 
-    Words are runs of anything but space, tab, line feed, vertical tab, form
-    feed and carriage return.
+    ``between`` tells for each of the 256 bytes whether it separates words.  By
+    default that is space, tab, line feed, vertical tab, form feed and carriage
+    return.
     """
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]

@@ -27,16 +27,21 @@ class ApproximationFile:
 
     def __init__(self, ids: np.ndarray, exact: np.ndarray) -> None:
         self.ids, self.exact = ids, exact
-        span = int(np.abs(exact).max(initial=0)) * 2 + 1
+        span = int(np.abs(exact.astype(float)).max(initial=0)) * 2 + 1
         self.shift = max(0, span.bit_length() - CELL_BITS)
         self.cells = (exact >> self.shift).astype(np.int8 if CELL_BITS < 8 else np.int64)
+        self.largest = float(np.abs(exact.astype(float)).max(initial=0))
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest inner product that each vector's cell allows."""
-        corner = queries.astype(np.float64) @ (self.cells.T.astype(np.float64) * (1 << self.shift))
-        width = (1 << self.shift) - 1
-        return (corner + width * np.minimum(queries, 0).sum(axis=1, keepdims=True),
-                corner + width * np.maximum(queries, 0).sum(axis=1, keepdims=True))
+        queries = queries.astype(np.float64)
+        corner = queries @ (self.cells.T.astype(np.float64) * 2.0**self.shift)
+        width = 2.0**self.shift - 1
+        # Large sums are rounded; no inner product is further off than this.
+        slack = np.abs(queries).sum(axis=1, keepdims=True) * self.largest * 2.0**-44
+        slack[slack < 0.5] = 0
+        return (corner + width * np.minimum(queries, 0).sum(axis=1, keepdims=True) - slack,
+                corner + width * np.maximum(queries, 0).sum(axis=1, keepdims=True) + slack)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each query the ids and scores of its best ``k``, ties to smaller ids."""
@@ -60,13 +65,13 @@ class ApproximationFile:
 
 
 def fixed_point(values: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null unless all are finite numbers.
+    """``floor(scale * x)`` of each component as a 64-bit integer; null unless all are finite numbers.
 
-    Null also when a component is beyond what a 32-bit integer holds.
+    What is beyond 64 bits becomes the nearest integer that fits.
     """
     scaled = F.transform(values, lambda x: x.cast("double") * scale)
-    sound = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < 2.0**31, F.lit(False)))
-    return F.when(sound, F.transform(scaled, lambda x: F.floor(x).cast("int")))
+    sound = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return F.when(sound, F.transform(scaled, F.floor))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -77,7 +82,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     Queries are the rows for which ``is_query`` holds.  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller
     ``vec_id``, and a query with fewer than ``k`` partners gets all of them.
-    Sums must stay below 2**53.
+    Rows that repeat a ``vec_id`` each take a rank.  Scores are exact as long as
+    they fit 64 bits.
     """
     rows = vectors.where("vec_id is not null and vector is not null").select(
         "vec_id", "vector", F.size("vector").alias("width"), is_query.alias("is_query"))
