@@ -23,7 +23,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.llm.text import slices
@@ -251,6 +251,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         accepted = codes[design(codes) @ fit_classifier(codes, likely, counts) > 0].tolist()
     personal = F.filter(F.arrays_zip("more", "more_codes"),
                         lambda x: F.array_contains(F.lit(accepted).cast("array<int>"), x["more_codes"]))
-    return found.select("doc_id", "base", F.transform(personal, lambda x: x["more"]).alias("learned"), *(
-        F.size(F.filter("base", lambda x, kind=kind: x.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
-        for kind in BASE_KINDS))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda x: x.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", "base", F.transform(personal, lambda x: x["more"]).alias("learned"),
+                        *map(number, BASE_KINDS))

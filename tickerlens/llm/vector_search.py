@@ -71,7 +71,7 @@ def fixed_point(values: Column, scale: int = 256) -> Column:
     """
     scaled = F.transform(values, lambda x: x.cast("double") * scale)
     sound = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return F.when(sound, F.transform(scaled, F.floor))
+    return F.when(sound, F.transform(scaled, lambda x: F.floor(x)))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
