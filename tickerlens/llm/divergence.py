@@ -31,6 +31,8 @@ WHOLE = 10**9
 LEAST_DOCUMENTS, TOP_TERMS = 3, 200
 #: Terms and sources whose trees one task holds; the latter twice.
 BLOCK_TERMS, TILE_SOURCES = 1 << 15, 32
+#: Parts that a language's terms are dealt into where they meet its figures, so that no task gets them all.
+SPREAD = 256
 #: Counts that a task adds up at once before it hands them on.
 MERGED_ROWS = 1 << 21
 
@@ -257,8 +259,9 @@ def audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: in
 
     names = ["lang", "source", "term", "n", "in_lang", "vocabulary", "terms", "block", "tiles"]
     none = F.lit(0).cast("long")
-    terms = counts.where("term is not null").join(langs.select("lang", "blocks", "tiles"), "lang").withColumn(
-        "block", F.pmod(F.xxhash64("term"), F.col("blocks")))
+    spread = langs.select("lang", "blocks", "tiles", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    terms = (counts.where("term is not null").withColumn("part", F.pmod(F.hash("term"), F.lit(SPREAD)))
+             .join(spread, ["lang", "part"]).withColumn("block", F.pmod(F.xxhash64("term"), F.col("blocks"))))
     sizes = terms.where("first").groupBy("lang", "block").agg(F.count("*").alias("terms"))
     marks = (groups.join(langs, "lang").withColumn("block", numbers("blocks")).join(sizes, ["lang", "block"], "left")
              .withColumn("term", F.lit(None).cast("string")).withColumn("terms", F.coalesce("terms", none)))
