@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerlens.functions.numeric import pct_change
+from tickerlens.operators.industries import industry_report
 from tickerlens.operators.profile import describe_numeric, describe_numeric_approx, describe_strings
 from tickerlens.operators.quote_lines import checked_lines
-from tickerlens.operators.sampling import sample_exact
+from tickerlens.operators.sampling import sample_exact, sample_sizes
 from tickerlens.operators.trends import trend_windows_gaps
 from tickerlens.plans.queries import ticker_year_stats, ticker_year_stats_csv
+from tickerlens.schemas import QUOTES
 from tickerlens.sources.files import read_csv, write_csv
 
 
@@ -79,3 +83,36 @@ def test_columns_without_values_are_described(spark):
 def test_ticker_statistics_survive_csv(spark, sf0001):
     whole = ticker_year_stats(spark, sf0001)
     assert sorted(map(repr, ticker_year_stats_csv(spark, sf0001).collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_samples_of_partitioned_tables_have_their_exact_size(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(20_000).withColumn("part", F.col("id") % 10).repartition(1)
+    rows.write.partitionBy("part").parquet(path)
+    # Files of one name in every partition folder, as some writers leave them.
+    for folder in (tmp_path / "t").glob("part=*"):
+        for file in folder.glob("*.parquet"):
+            file.rename(folder / "data.parquet")
+    table = spark.read.parquet(path)
+    for n in (990, 1001, 5013):
+        assert sample_exact(table, n, 7).distinct().count() == n
+    sizes = sample_sizes(table, [10, 3000, 30_000]).groupBy("sample_size").agg(F.count_distinct("id")).collect()
+    assert {tuple(r) for r in sizes} == {(10, 10), (3000, 3000), (30_000, 20_000)}
+    per_part = sample_exact(table, 10_000, 3).groupBy("part").count().collect()
+    assert all(850 < r["count"] < 1150 for r in per_part)
+
+
+@pytest.mark.parametrize("close", [1e16, 1e17, 9.3e18, 1e19])
+def test_huge_closes_do_not_stop_a_report(spark, close):
+    day = dt.date(2011, 3, 1)
+    rows = [("A", 2.0, close, 1.0, 1.0, 5, day, "N", "S", "I"), ("B", close, close / 4, 1.0, 1.0, 5, day, "N", "S", "J")]
+    found = {r.industry: r for r in industry_report(spark.createDataFrame(rows, QUOTES)).collect()}
+    assert found["I"].industry_change_pct == pytest.approx((close - 2) / 2 * 100)
+    assert found["J"].industry_change_pct == -75.0
+
+
+def test_zero_open_without_closes_counts_as_no_change(spark):
+    rows = [("A", 0.0, None, 1.0, 1.0, 5, dt.date(2011, 3, 1), "N", "S", "I")]
+    quotes = spark.createDataFrame(rows, QUOTES)
+    assert industry_report(quotes, on_zero="zero").first().industry_change_pct == 0.0
+    assert industry_report(quotes).first().industry_change_pct is None

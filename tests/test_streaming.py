@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,9 @@ from tests.helpers import rows_of
 from tickerlens.operators import quote_lines as ql
 from tickerlens.operators import tickers as tk
 from tickerlens.operators import updates as upd
+from tickerlens.plans import queries as q
 from tickerlens.sources import tables
+from tickerlens.streaming import keyed_table as kt
 from tickerlens.streaming.feed import FeedPipeline, industry_changes, industry_map
 from tickerlens.streaming.ingest import LineIngest
 
@@ -86,3 +89,43 @@ def test_streams_without_input_give_empty_tables(spark, tmp_path):
     ingest = LineIngest(spark, str(tmp_path / "ingest"))
     ingest.run_available(source)
     assert ingest.rows().count() == 0 and ingest.rejects().count() == 0
+
+
+def test_stream_queries_read_folders_and_notice_replaced_files(spark, sf0001, tmp_path):
+    one, parts = str(tmp_path / "one"), str(tmp_path / "parts")
+    for folder, tasks in ((one, 1), (parts, 3)):
+        for name in (tables.PRICE_UPDATES, tables.STOCK_LIST, tables.QUOTE_LINES):
+            tables.read_table(spark, sf0001, name).repartition(tasks).write.parquet(tables.table_path(folder, name))
+    for query in (q.stream_latest_prices, q.stream_ticker_year_stats, q.stream_industry_year_change,
+                  q.stream_quote_lines_ingest):
+        expected = rows_of(query(spark, sf0001))
+        assert expected
+        assert rows_of(query(spark, one)) == rows_of(query(spark, parts)) == expected
+    few = tables.price_updates(spark, sf0001).where("ticker < 'M'")
+    few.write.mode("overwrite").parquet(tables.table_path(parts, tables.PRICE_UPDATES))
+    tickers = q.stream_latest_prices(spark, parts).agg(F.max("ticker")).first()[0]
+    assert tickers < "M"
+
+
+def test_feed_survives_a_stop_in_the_middle_of_a_write(spark, sf0001, tmp_path, monkeypatch):
+    feed = tables.price_updates(spark, sf0001)
+    half = feed.select(F.percentile("update_id", 0.5)).first()[0]
+    pipeline = FeedPipeline(spark, str(tmp_path / "state"), tables.stock_list(spark, sf0001))
+    pipeline.process(feed.where(F.col("update_id") <= half), 0)
+    write = kt.append
+
+    def stopped(path, changes, batch_id):
+        """Some of the batch's rows are written, then the job ends."""
+        write(path, changes.limit(3), batch_id)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(kt, "append", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.process(feed.where(F.col("update_id") > half), 1)
+    monkeypatch.undo()
+    again = FeedPipeline(spark, str(tmp_path / "state"), tables.stock_list(spark, sf0001))
+    again.process(feed.where(F.col("update_id") > half), 1)
+    whole = FeedPipeline(spark, str(tmp_path / "whole"), tables.stock_list(spark, sf0001))
+    whole.process(feed, 0)
+    for result in (FeedPipeline.latest, FeedPipeline.ticker_year_stats, FeedPipeline.industry_year_change):
+        assert rows_of(result(again)) == rows_of(result(whole))

@@ -2,9 +2,13 @@
 
 JOB is one of ``prepare``, ``ticker-stats``, ``industry-report``,
 ``industry-report-text``, ``trend-groups``, ``trend-windows-text``,
-``tickers-per-industry``, ``samples``, ``ingest-lines``, ``apply-updates`` or
-``all`` (resumable).  ``load-quotes-table INPUT_DIR TABLE`` declares and
-overwrites a catalog table instead.
+``tickers-per-industry``, ``samples``, ``ingest-lines``, ``apply-updates``,
+``full-history``, ``quarantine``, ``sector-tree-text`` or ``all`` (resumable).
+
+``load-quotes-table INPUT_DIR TABLE`` declares and overwrites a catalog table,
+``catalog-reports INPUT_DIR DATABASE`` saves the quotes and three reports as tables,
+and ``reports-from-csv PRICES_CSV OUTPUT_DIR --companies COMPANIES_CSV`` runs
+preparation and the three reports on CSV files.
 """
 
 from __future__ import annotations
@@ -25,16 +29,21 @@ JOBS = {
     "samples": jobs.sample_job,
     "ingest-lines": jobs.ingest_lines_job,
     "apply-updates": jobs.apply_updates_job,
+    "full-history": jobs.full_history_job,
+    "quarantine": jobs.quarantine_job,
+    "sector-tree-text": jobs.sector_tree_text_job,
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickerlens")
-    parser.add_argument("job", choices=[*JOBS, "all", "load-quotes-table"])
-    parser.add_argument("input_path", help="folder holding the input tables")
+    parser.add_argument("job", choices=[*JOBS, "all", "load-quotes-table", "catalog-reports", "reports-from-csv"])
+    parser.add_argument("input_path", help="folder holding the input tables (CSV files of prices for "
+                                           "reports-from-csv)")
     parser.add_argument("output_path", help="folder for the outputs (a table name for "
-                                            "load-quotes-table)")
-    parser.add_argument("--location", help="table folder for load-quotes-table")
+                                            "load-quotes-table, a database for catalog-reports)")
+    parser.add_argument("--companies", help="CSV files of the company list for reports-from-csv")
+    parser.add_argument("--location", help="folder of the catalog tables")
     parser.add_argument("--overwrite", action="store_true",
                         help="replace outputs that already exist (default: refuse)")
     args = parser.parse_args(argv)
@@ -42,6 +51,14 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "load-quotes-table":
         location = args.location or work_path(spark, "tables", args.output_path)
         print(jobs.load_quotes_table_job(spark, args.input_path, args.output_path, location))
+    elif args.job == "catalog-reports":
+        location = args.location or work_path(spark, "tables", args.output_path)
+        jobs.catalog_reports_job(spark, args.input_path, args.output_path, location).show(truncate=False)
+    elif args.job == "reports-from-csv":
+        if not args.companies:
+            parser.error("reports-from-csv needs --companies")
+        mode = "overwrite" if args.overwrite else "errorifexists"
+        print(jobs.reports_from_csv_job(spark, args.input_path, args.companies, args.output_path, mode=mode))
     elif args.job == "all":
         jobs.run_all_reports(spark, args.input_path, args.output_path).show(truncate=False)
     else:

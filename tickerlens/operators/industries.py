@@ -44,8 +44,8 @@ def change_of(open_sum: str = "open_sum", close_sum: str = "close_sum", scale: i
 
 def _sums() -> list[Column]:
     """Exact open and close sums, volume sum and count, and the row count."""
-    return [F.sum(exact("open")).alias("open_sum"),
-            F.sum(exact("close")).alias("close_sum"),
+    return [F.try_sum(exact("open")).alias("open_sum"),
+            F.try_sum(exact("close")).alias("close_sum"),
             F.sum("volume").alias("volume_sum"),
             F.count("volume").alias("volume_count"),
             F.count(F.lit(1)).alias("row_count")]
@@ -269,6 +269,24 @@ def sector_tree(report: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("industry", "years"))).alias("industries"))
 
 
+def sector_blocks(tree: DataFrame) -> DataFrame:
+    """Each sector of the tree as one indented text: its industries, and their years with all figures."""
+    def year_line(y: Column) -> Column:
+        fields = {"variation": _decimal1(y["industry_change_pct"]), "max_ticker": _quoted(y["top_ticker"]),
+                  "max_increment": _decimal1(y["top_ticker_change_pct"]),
+                  "ticker_max_volume": _quoted(y["volume_ticker"]), "max_volume": _integer(y["max_volume"])}
+        shown = [part for name, text in fields.items() for part in (F.lit(f", '{name}': "), text)][1:]
+        return F.concat(F.lit(" " * 14), _integer(y["year"]), F.lit(": {'variation': "), *shown, F.lit("}"))
+
+    def industry_lines(i: Column) -> Column:
+        head = F.concat(F.lit("     Name industry: "), F.coalesce(i["industry"], F.lit("None")), F.lit("\t"))
+        return F.concat(F.array(head), F.transform(i["years"], year_line))
+
+    head = F.concat(F.lit("Sector: "), F.coalesce("sector", F.lit("None")), F.lit("\t"))
+    lines = F.concat(F.array(head), F.flatten(F.transform("industries", industry_lines)))
+    return tree.select("sector", F.array_join(lines, "\n").alias("text"))
+
+
 # Industry-year change stated in SQL over a ``daily_quotes`` view (DuckDB dialect).
 INDUSTRY_YEAR_CHANGE_SQL = """
 SELECT industry, CAST(year(date) AS INTEGER) AS year,

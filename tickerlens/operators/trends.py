@@ -43,7 +43,7 @@ def yearly_changes(quotes: DataFrame, key: str = "industry", scale: int = 1,
     if key == "industry":
         q = q.where(present("industry"))
     agg = q.groupBy(key, year_of().alias("year")).agg(
-        F.sum(exact("open")).alias("open_sum"), F.sum(exact("close")).alias("close_sum"))
+        F.try_sum(exact("open")).alias("open_sum"), F.try_sum(exact("close")).alias("close_sum"))
     return agg.select(key, "year", change_of(scale=scale).alias("change_pct"))
 
 

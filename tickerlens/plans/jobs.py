@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.operators import history, quality
 from tickerlens.operators import industries as ind
 from tickerlens.operators import prepare as prep
 from tickerlens.operators import profile as prof
@@ -26,7 +27,7 @@ from tickerlens.operators import sampling
 from tickerlens.operators import tickers as tk
 from tickerlens.operators import trends as tr
 from tickerlens.operators import updates as upd
-from tickerlens.schemas import QUOTE_COLUMNS, QUOTES
+from tickerlens.schemas import COMPANIES, PRICES, QUOTE_COLUMNS, QUOTES
 from tickerlens.session import checkpoint_root
 from tickerlens.sources import catalog, files, tables
 
@@ -109,13 +110,15 @@ def sample_job(spark: SparkSession, input_dir: str, output_dir: str,
                mode: str = "errorifexists", seed: int = 42) -> str:
     """Exact-size samples of the raw prices (without adj_close) and of the quotes,
     one single CSV file per sample size."""
+    checkpoint_root(spark)
     sources = [("prices", tables.stock_prices(spark, input_dir).drop("adj_close"),
                 [10_000, 100_000, 1_000_000]),
                ("quotes", tables.daily_quotes(spark, input_dir).select(*QUOTE_COLUMNS),
                 [1_000, 10_000, 100_000, 1_000_000])]
     for name, df, sizes in sources:
-        for i, n in enumerate(sizes):
-            sample = sampling.sample_exact(df, n, seed + 7919 * (i + 1))
+        chosen = sampling.sample_sizes(df, sizes, seed).checkpoint()
+        for n in sizes:
+            sample = chosen.where(F.col("sample_size") == n).drop("sample_size")
             files.write_csv(sample, os.path.join(output_dir, f"{name}_sample_{n}"), single_file=True,
                             mode=mode)
     return output_dir
@@ -147,18 +150,28 @@ def apply_updates_job(spark: SparkSession, input_dir: str, output_dir: str,
     """
     merged = upd.apply_price_updates(tables.stock_prices(spark, input_dir),
                                      tables.price_updates(spark, input_dir))
+    return publish_version(merged, output_dir, mode=mode)
+
+
+def publish_version(df: DataFrame, output_dir: str, table: str | None = None, mode: str = "errorifexists") -> str:
+    """Write ``df`` as the next version below ``output_dir`` and return the version's folder.
+
+    With ``table`` the folder holds the rows as a table of that name, so that it
+    can be the input folder of other jobs.
+    """
+    spark = df.sparkSession
     versions = os.path.join(output_dir, "_versions")
     last = (spark.read.parquet(versions).agg(F.max("version")).first()[0]
             if files.parquet_exists(spark, versions) else 0)
     path = os.path.join(output_dir, f"v{last + 1}")
-    merged.write.mode(mode).parquet(path)
+    df.write.mode(mode).parquet(tables.table_path(path, table) if table else path)
     spark.createDataFrame([(last + 1, path)], "version int, path string") \
         .write.mode("append").parquet(versions)
     return path
 
 
 def current_version(spark: SparkSession, output_dir: str) -> str | None:
-    """The newest complete version written by :func:`apply_updates_job`."""
+    """The newest complete version written by :func:`publish_version`."""
     versions = os.path.join(output_dir, "_versions")
     if not files.parquet_exists(spark, versions):
         return None
@@ -172,6 +185,79 @@ def load_quotes_table_job(spark: SparkSession, input_dir: str, table: str, locat
     return table
 
 
+def reports_from_csv_job(spark: SparkSession, prices_csv: str, companies_csv: str, output_dir: str,
+                         mode: str = "errorifexists") -> str:
+    """Preparation and the three reports on CSV files: a raw price file and a company list.
+
+    The merged quotes are written as CSV with a header, and the reports are computed
+    from those files.  Columns are bound by each file's own header.
+    """
+    merged = prep.prepare_quotes(files.read_typed_csv(spark, prices_csv, PRICES),
+                                 files.read_typed_csv(spark, companies_csv, COMPANIES))
+    path = os.path.join(output_dir, "quotes")
+    files.write_csv(merged, path, mode=mode)
+    quotes = files.read_quotes(spark, path)
+    stats = tk.ticker_year_stats(quotes).orderBy("ticker", "year")
+    files.write_csv(stats, os.path.join(output_dir, "ticker_year_stats"), mode=mode)
+    report = os.path.join(output_dir, "industry_report")
+    files.write_csv(ind.report_order(ind.industry_report(quotes)), report, mode=mode)
+    groups = os.path.join(output_dir, "trend_groups")
+    tr.trend_groups(tr.yearly_changes(quotes)).write.mode(mode).parquet(groups)
+    files.write_lines(tr.trend_lines(spark.read.parquet(groups)), groups + "_text", mode=mode)
+    return report
+
+
+def full_history_job(spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists") -> str:
+    """Publish the full quote history as a new version whose folder the three report jobs can read."""
+    merged = history.full_quote_history(*(read(spark, input_dir) for read in (
+        tables.daily_quotes, tables.stock_prices, tables.price_updates, tables.stock_list)))
+    return publish_version(merged, output_dir, tables.DAILY_QUOTES, mode)
+
+
+def quarantine_job(spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists") -> str:
+    """Split the merged quotes: faulty rows with their reasons, and sound rows as a table of quotes.
+
+    The checked rows are checkpointed once, so both outputs come from one check
+    and every input row lands in exactly one of them.
+    """
+    checkpoint_root(spark)
+    checked = quality.with_reasons(tables.daily_quotes(spark, input_dir)).checkpoint()
+    quality.faulty_quotes(checked).write.mode(mode).parquet(os.path.join(output_dir, "faulty"))
+    path = os.path.join(output_dir, "sound")
+    quality.sound_quotes(checked).write.mode(mode).parquet(tables.table_path(path, tables.DAILY_QUOTES))
+    return path
+
+
+def sector_tree_text_job(spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists") -> str:
+    """The sector tree as text files, one indented block of lines per sector."""
+    tree = ind.sector_tree(ind.industry_report(tables.daily_quotes(spark, input_dir)))
+    path = os.path.join(output_dir, "sector_tree_text")
+    files.write_lines(ind.sector_blocks(tree).select("text"), path, mode=mode)
+    return path
+
+
+def catalog_reports_job(spark: SparkSession, input_dir: str, database: str, location: str) -> DataFrame:
+    """Load the merged quotes into the catalog, save three reports on them as tables, and list all four.
+
+    The tables lie in a database of their own and replace older ones of their
+    names.  Returns ``table_name``, ``column_names`` and ``row_count``.  A report
+    without rows is saved as an empty table.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    load_quotes_table_job(spark, input_dir, f"{database}.quotes", os.path.join(location, "quotes"))
+    quotes = spark.table(f"{database}.quotes")
+    reports = {
+        "ticker_history_text": tk.ticker_history_text(tk.ticker_year_stats(quotes)),
+        "industry_report_mixed_grain": ind.industry_report(quotes, grain="mixed", volume="avg"),
+        "trend_pairs": tr.trend_pairs(tr.yearly_changes(quotes, scale=2, last_year=tr.GRID_LAST_YEAR)),
+    }
+    for name, report in reports.items():
+        catalog.save_table(report, f"{database}.{name}", os.path.join(location, name))
+    saved = [(name, spark.table(f"{database}.{name}")) for name in ("quotes", *reports)]
+    return spark.createDataFrame([(name, table.columns, table.count()) for name, table in saved],
+                                 "table_name string, column_names array<string>, row_count long")
+
+
 STEPS = [("prepare", prepare_job), ("ticker_year_stats", ticker_stats_job),
          ("industry_report", industry_report_job), ("trend_groups", trend_groups_job)]
 MARKER = "_steps_done"
@@ -180,10 +266,9 @@ MARKER = "_steps_done"
 MARKER_SCHEMA = "step string, output string, inputs string"
 
 
-def _inputs(spark: SparkSession, input_dir: str) -> str:
-    """A digest of the names, sizes and times of the files that the steps read."""
-    paths = [tables.table_path(input_dir, name)
-             for name in (tables.STOCK_PRICES, tables.STOCK_LIST, tables.DAILY_QUOTES)]
+def input_state(spark: SparkSession, input_dir: str, *names: str) -> str:
+    """A digest of the names, sizes and times of the files of some tables."""
+    paths = [tables.table_path(input_dir, name) for name in names]
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     row = found.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{row[0]}:{row[1]}"
@@ -208,7 +293,7 @@ def run_all_reports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     input files, so changed inputs start a new run.  All state goes
     through Spark, so the output folder may be on any shared file system.
     """
-    inputs = _inputs(spark, input_dir)
+    inputs = input_state(spark, input_dir, tables.STOCK_PRICES, tables.STOCK_LIST, tables.DAILY_QUOTES)
     done = _done(spark, output_dir, inputs)
     for name, job in STEPS:
         if name in done:

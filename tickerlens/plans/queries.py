@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlens.operators import history, quality, risk
 from tickerlens.operators import industries as ind
 from tickerlens.operators import prepare as prep
 from tickerlens.operators import profile as prof
@@ -348,7 +349,7 @@ def refreshed_ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Version of the layout of stream state and resumable outputs; a new layout
 # starts from fresh folders instead of resuming from state it cannot read.
-STATE_LAYOUT = "layout-1"
+STATE_LAYOUT = "layout-2"
 
 
 def _run_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -400,10 +401,15 @@ def trend_pairs_table(spark: SparkSession, data_dir: str,
 # -- streams ----------------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> FeedPipeline:
-    """Run the feed stream over everything available, resuming its checkpoint."""
-    pipeline = FeedPipeline(spark, _run_folder(spark, data_dir, "feed"),
+    """Run the feed stream over everything available, resuming its checkpoint.
+
+    The state belongs to the input as it is: after a file was replaced, the
+    stream starts anew.
+    """
+    state = jobs.input_state(spark, data_dir, tables.PRICE_UPDATES, tables.STOCK_LIST)
+    pipeline = FeedPipeline(spark, _run_folder(spark, data_dir, "feed", state.replace(":", "_")),
                             companies=tables.stock_list(spark, data_dir))
-    pipeline.run_available(data_dir, f"{tables.PRICE_UPDATES}.parquet")
+    pipeline.run_available(tables.stream_path(data_dir, tables.PRICE_UPDATES))
     return pipeline
 
 
@@ -424,8 +430,9 @@ def stream_industry_year_change(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_quote_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw quote lines streamed into a typed table, rejects quarantined."""
-    ingest = LineIngest(spark, _run_folder(spark, data_dir, "ingest"))
-    ingest.run_available(data_dir, f"{tables.QUOTE_LINES}.parquet")
+    state = jobs.input_state(spark, data_dir, tables.QUOTE_LINES)
+    ingest = LineIngest(spark, _run_folder(spark, data_dir, "ingest", state.replace(":", "_")))
+    ingest.run_available(tables.stream_path(data_dir, tables.QUOTE_LINES))
     return ingest.rows()
 
 
@@ -453,6 +460,40 @@ def refreshed_industry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.industry_report(quotes)
 
 
+# -- history, quality and risk --------------------------------------------------------
+
+def full_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full merged history, one row per ticker and day: delivered quotes, replaced
+    by the feed-corrected price table where that has the day."""
+    path = jobs.full_history_job(spark, data_dir, _run_folder(spark, data_dir, "full_history"))
+    return tables.daily_quotes(spark, path)
+
+
+def quarantine_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged quotes that a report should not use, each with every rule it breaks."""
+    return quality.faulty_quotes(quality.with_reasons(tables.daily_quotes(spark, data_dir)))
+
+
+def ticker_year_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and year, how much the close varies and its deepest fall from a peak."""
+    return risk.ticker_year_risk(tables.daily_quotes(spark, data_dir))
+
+
+def industry_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two industries, the correlation of their monthly changes since 2000."""
+    return risk.industry_correlations(tables.daily_quotes(spark, data_dir))
+
+
+def sector_tree_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector tree of job 2 as one indented text per sector."""
+    return ind.sector_blocks(sector_tree(spark, data_dir))
+
+
+def catalog_reports(spark: SparkSession, data_dir: str, database: str = "tickerlens") -> DataFrame:
+    """The merged quotes and three reports saved as catalog tables, and what was saved."""
+    return jobs.catalog_reports_job(spark, data_dir, database, _run_folder(spark, data_dir, "catalog", database))
+
+
 # Statements of the sink and composition queries above in SQL (DuckDB dialect):
 # a CSV round trip and a table load return the rows they were given.
 INDUSTRY_REPORT_CSV_SQL = ind.INDUSTRY_REPORT_SQL

@@ -9,10 +9,18 @@ existing folder unless the caller passes ``mode='overwrite'``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens.functions import plain_number
+from tickerlens.schemas import QUOTES
+
+#: Rows of one CSV file.  Text may hold line breaks, so a file is read by one task.
+FILE_ROWS = 1_000_000
 
 # Writing: null is an empty field and '' a quoted empty string.
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
@@ -46,9 +54,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
               mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header to the folder ``path``."""
     out = _plain(df)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    writer = out.coalesce(1).write if single_file else out.write.option("maxRecordsPerFile", FILE_ROWS)
+    writer.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -70,26 +77,52 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_quotes(spark: SparkSession, path: str) -> DataFrame:
-    """Read merged quote CSV files (with a header) into the quotes schema.
+def _cells(line: Column) -> Column:
+    """The column names in a header line, without quotes, outer space or a byte-order mark."""
+    return F.transform(F.split(F.regexp_replace(line, "^\ufeff", ""), ","),
+                       lambda cell: F.regexp_replace(cell, r'^[\s"]+|[\s"]+$', ""))
+
+
+def _files_by_header(spark: SparkSession, path: str, names: list[str]) -> list[list[str]]:
+    """The CSV files below ``path``, grouped by their header line.
 
-    Columns are bound by header name, whatever their order; values are read as
-    text and cast with ``try_cast``, so a malformed number becomes null
-    instead of failing the job.  A volume may be written as ``123.0``, and one
-    that is no whole number becomes null.
+    A header is a line that names all columns.  This reads the lines as plain
+    text; only file names reach the Spark driver, which lists them anyway.
     """
-    from pyspark.sql import functions as F
-
-    from tickerlens.schemas import QUOTES
-
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for field in QUOTES.fields:
-        c = F.col(field.name) if field.name in present else F.lit(None).cast("string")
-        if isinstance(field.dataType, T.LongType):
-            c = F.regexp_replace(c, r"\.0*$", "").try_cast("long")
-        elif not isinstance(field.dataType, T.StringType):
-            c = c.try_cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    wanted = F.array(*map(F.lit, names))
+    headers = lines.where(F.contains("value", F.lit(names[0])) & (F.size(F.array_except(wanted, _cells(F.col("value")))) == 0))
+    found = headers.groupBy(F.array_join(_cells(F.col("value")), ",").alias("header")).agg(
+        F.sort_array(F.collect_set("file")).alias("files")).orderBy("header").collect()
+    if not found:
+        raise ValueError(f"no CSV file in {path} has a header that names {', '.join(names)}")
+    return [[unquote(file) for file in row["files"]] for row in found]
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the CSV file or files at ``path`` into ``schema``.
+
+    Columns are bound by the header of each file, whatever their order, and
+    further columns are left out.  Values are read as text and cast with
+    ``try_cast``, so a malformed number or date becomes null instead of failing
+    the job.  A whole number may be written as ``123.0``; what is no whole number
+    becomes null.  An empty field is null and a quoted empty one ``''``.
+    """
+    def typed(name: str, kind: T.DataType) -> Column:
+        if isinstance(kind, T.LongType):
+            return F.regexp_replace(name, r"\.0*$", "").try_cast("long").alias(name)
+        return F.col(name).alias(name) if isinstance(kind, T.StringType) else F.col(name).try_cast(kind).alias(name)
+
+    groups = _files_by_header(spark, path, schema.fieldNames())
+    parts = []
+    for group in groups:
+        # Files with one and the same header need no list of names.
+        raw = spark.read.options(**CSV_READ_OPTIONS).csv(path if len(groups) == 1 else group)
+        named = raw.toDF(*[name.strip(' \t"\ufeff') for name in raw.columns])
+        parts.append(named.select(*[typed(field.name, field.dataType) for field in schema.fields]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Read merged quote CSV files into the quotes schema (see :func:`read_typed_csv`)."""
+    return read_typed_csv(spark, path, QUOTES)

@@ -22,6 +22,14 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The table's path for a file stream, whether it is one file or a folder of them.
+
+    A stream takes a single file only by a pattern, so the last letter is one.
+    """
+    return table_path(folder, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored in ``folder``."""
     return spark.read.parquet(table_path(folder, name))

@@ -2,14 +2,14 @@
 
 The feed is read as a file stream.  Each micro-batch:
 
-1. keeps the last message per (ticker, date) of the batch and merges it into
-   the *latest-price* table, where the newer of stored and incoming message
-   wins (``received_at``, then ``update_id``).  Deletes stay as tombstones.
-   Late messages therefore apply whenever they arrive, older ones never
-   override newer ones, and redelivered copies change nothing.
+1. appends the last message per (ticker, date) of the batch to the *latest-price*
+   table, whose readers take the newest message (``received_at``, then
+   ``update_id``) of each key.  Late messages therefore apply whenever they
+   arrive, older ones never override newer ones, and redelivered copies change
+   nothing.
 2. recomputes the job 1 statistics of the ticker-years the batch touched, and
    the industry-year changes of the industries those tickers belong to, from
-   the latest-price table, and upserts them.
+   the latest-price table, and appends them to tables of their own.
 
 Progress is checkpointed by Structured Streaming; a restarted stream resumes
 at the first unfinished batch, and replaying that batch is idempotent.
@@ -17,6 +17,8 @@ at the first unfinished batch, and replaying that batch is idempotent.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,12 @@ INDUSTRY_SCHEMA = ("industry string, year int, open_sum double, close_sum double
                    "row_count bigint, industry_change_pct double")
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy(*KEY).agg(F.max(F.struct(
-        "received_at", "update_id", "action", *PRICE_VALUES, "_month")).alias("_m"))
-    return best.select(*KEY, *[F.col(f"_m.{c}").alias(c) for c in
-                               ["action", *PRICE_VALUES, "received_at", "update_id", "_month"]]
-                       ).withColumn(kt.LIVE, F.col("action") == "upsert")
+ARRIVAL = ["received_at", "update_id"]
+
+
+def newest_messages(rows: DataFrame) -> DataFrame:
+    """The last message per ticker and date."""
+    return kt.newest(rows, KEY, ARRIVAL)
 
 
 def industry_map(companies: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def industry_changes(prices: DataFrame, industries: DataFrame) -> DataFrame:
     """Per industry and year: exact open and close sums, rows and change."""
     joined = prices.join(industries, "ticker")
     agg = joined.groupBy("industry", year_of().alias("year")).agg(
-        F.sum(exact("open")).alias("open_sum"), F.sum(exact("close")).alias("close_sum"),
+        F.try_sum(exact("open")).alias("open_sum"), F.try_sum(exact("close")).alias("close_sum"),
         F.count(F.lit(1)).alias("row_count"))
     return agg.select("industry", "year", F.col("open_sum").cast("double").alias("open_sum"),
                       F.col("close_sum").cast("double").alias("close_sum"), "row_count",
@@ -77,20 +79,16 @@ class FeedPipeline:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the latest-price table, then revise the
         ticker-year statistics and industry-year changes it can have changed."""
-        spark = self.spark
-        messages = batch.select(*KEY, "action", *PRICE_VALUES, "received_at", "update_id") \
-            .withColumn("_month", F.date_format("date", "yyyy-MM"))
-        kt.upsert(spark, self.latest_path, _newest(messages), KEY, "_month", resolve=_newest)
+        messages = batch.select(*KEY, *PRICE_VALUES, *ARRIVAL, (F.col("action") == "upsert").alias(kt.LIVE))
+        # Sorted by date, so that a reader of some years can skip most of each file.
+        kt.append(self.latest_path, newest_messages(messages).sortWithinPartitions("date"), batch_id)
 
         touched = batch.select("ticker", year_of().alias("year")).distinct()
-        checkpoint_root(spark)
+        checkpoint_root(self.spark)
         touched = touched.checkpoint(eager=True)
-        # The touched years (bounded by the calendar) prune the month partitions,
-        # so a batch re-reads only the years it can have changed.
-        years = sorted(str(r[0]) for r in touched.select("year").distinct().collect())
-        latest = self.latest(years)
-        revised = self._stats_changes(touched, latest)
-        kt.upsert(spark, self.stats_path, revised, ["ticker", "year"], "year")
+        years = touched.agg(F.min("year"), F.max("year")).first()
+        latest = self.latest((years[0], years[1])) if years[0] is not None else self.latest()
+        kt.append(self.stats_path, self._stats_changes(touched, latest), batch_id)
 
         if self.companies is not None:
             industries = industry_map(self.companies)
@@ -100,7 +98,7 @@ class FeedPipeline:
             fresh = industry_changes(prices, members).join(keys, ["industry", "year"], "left_semi")
             changes = keys.join(fresh, ["industry", "year"], "left") \
                 .withColumn(kt.LIVE, F.col("row_count").isNotNull())
-            kt.upsert(spark, self.industry_path, changes, ["industry", "year"], "year")
+            kt.append(self.industry_path, changes, batch_id)
 
     def _stats_changes(self, touched: DataFrame, latest: DataFrame) -> DataFrame:
         rows = latest.withColumn("year", year_of()).join(touched, ["ticker", "year"], "left_semi")
@@ -128,27 +126,27 @@ class FeedPipeline:
         query.awaitTermination()
 
     # -- results ------------------------------------------------------------
-    def latest(self, years: list[str] | None = None) -> DataFrame:
+    def latest(self, years: tuple[int, int] | None = None) -> DataFrame:
         """One row per ticker and date whose last message is an upsert
-        (only dates in ``years`` when given)."""
+        (only dates from the first to the last of ``years`` when given)."""
         if not kt.exists(self.spark, self.latest_path):
             return self.spark.createDataFrame([], _latest_schema())
-        rows = self.spark.read.parquet(self.latest_path)
+        rows = self.spark.read.parquet(self.latest_path).drop(kt.BATCH)
         if years is not None:
-            rows = rows.where(F.substring("_month", 1, 4).isin(years))
-        return rows.where(F.col(kt.LIVE)).select(*LATEST_COLUMNS)
+            rows = rows.where(F.col("date").between(dt.date(years[0], 1, 1), dt.date(years[1], 12, 31)))
+        return newest_messages(rows).where(kt.LIVE).select(*LATEST_COLUMNS)
 
     def ticker_year_stats(self) -> DataFrame:
         if not kt.exists(self.spark, self.stats_path):
             return self.spark.createDataFrame([], STATS_SCHEMA)
-        return kt.read_live(self.spark, self.stats_path).select(
+        return kt.read_live(self.spark, self.stats_path, ["ticker", "year"]).select(
             "ticker", F.col("year").cast("int").alias("year"), "price_change_pct", "min_price",
             "max_price", "avg_volume")
 
     def industry_year_change(self) -> DataFrame:
         if not kt.exists(self.spark, self.industry_path):
             return self.spark.createDataFrame([], INDUSTRY_SCHEMA)
-        return kt.read_live(self.spark, self.industry_path).select(
+        return kt.read_live(self.spark, self.industry_path, ["industry", "year"]).select(
             "industry", F.col("year").cast("int").alias("year"), "open_sum", "close_sum",
             "row_count", "industry_change_pct")
 

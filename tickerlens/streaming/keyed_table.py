@@ -1,56 +1,41 @@
-"""A Parquet table kept current by per-batch upserts of partitions.
-
-Each micro-batch rewrites only the partitions it touches (dynamic partition
-overwrite).  The rows of those partitions are read, merged with the batch and
-checkpointed to the shared checkpoint folder before the write, so the write
-never reads the files it replaces and a lost executor recomputes from the
-checkpoint.  Every merge is a pure function of (table, batch), so replaying a
-batch after a failure gives the same table: nothing is applied twice.
-Rows are never physically removed; removal is a tombstone flag that readers
-filter, which keeps an emptied partition from surviving with stale rows.
+"""A Parquet table of keyed rows that only ever grows, one partition per micro-batch.
+
+A batch writes the new state of the keys it changes into a partition of its own and
+touches no other.  A reader takes, for each key, the row that comes last in a given
+order.  A stop in the middle of a write can therefore damage only the batch being
+written, and Structured Streaming processes that batch again: its partition is then
+replaced as a whole.  Rows are never removed; a removal is a row that is not live.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tickerlens.session import checkpoint_root
+
 from tickerlens.sources.files import parquet_exists
 
-LIVE = "_live"
+LIVE, BATCH = "_live", "_batch"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     return parquet_exists(spark, path)
 
 
-def read_live(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the table (tombstones removed)."""
-    return spark.read.parquet(path).where(F.col(LIVE)).drop(LIVE)
-
-
-def upsert(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str],
-           partition: str, resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Merge ``changes`` (rows with a boolean ``_live`` column) into the table.
-
-    Without ``resolve`` a change replaces the stored row of its key.  With
-    ``resolve``, stored rows of the touched partitions and the changes are
-    passed together and ``resolve`` returns one row per key (for example the
-    newest message).
-    """
-    if exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = stored.join(changes.select(partition).distinct(), partition, "left_semi")
-        if resolve is None:
-            merged = touched.join(changes.select(*keys), list(keys), "left_anti") \
-                .unionByName(changes)
-        else:
-            merged = resolve(touched.unionByName(changes))
-    else:
-        merged = changes if resolve is None else resolve(changes)
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+def append(path: str, changes: DataFrame, batch_id: int) -> None:
+    """Write ``changes`` (rows with a boolean ``_live`` column) as the partition of one batch."""
+    (changes.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+
+
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (BATCH,)) -> DataFrame:
+    """The last row of each key, live or not, found in one aggregation with map-side combine."""
+    others = [c for c in rows.columns if c not in keys and c not in order]
+    last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
+    return last.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in (*others, *order)])
+
+
+def read_live(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current rows of the table by batch, removed ones left out."""
+    return newest(spark.read.parquet(path), keys).where(LIVE).drop(LIVE, BATCH)
