@@ -14,6 +14,7 @@ buckets of one year), never over daily rows.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions import exact
 from tickerlens.operators.industries import change_of, present
 from tickerlens.operators.tickers import year_of
+from tickerlens.session import checkpoint_root
 
 TREND_FIRST_YEAR = 2000
 GRID_LAST_YEAR = 2018
@@ -67,16 +69,20 @@ def span_groups(changes: DataFrame, key: str = "industry", min_years: int = 3,
     are all keys with that signature, so a group is never a strict subset of
     the keys matching over its span.
     """
+    groups = _spans(changes, key, min_years, max_years).groupBy("first_year", "signature").agg(
+        F.sort_array(F.collect_list(key)).alias("members"))
+    groups = groups.where(F.size("members") >= min_members)
+    return groups.withColumn("last_year", F.col("first_year") + F.size("signature") - 1)
+
+
+def _spans(changes: DataFrame, key: str, min_years: int, max_years: int | None) -> DataFrame:
+    """Each key with its changes over every span of known consecutive years."""
     tails = _run_tails(changes, key).where(F.size("tail") >= min_years)
     upper = F.size("tail") if max_years is None else F.least(F.size("tail"), F.lit(max_years))
     spans = tails.select(key, "year", "tail",
                          F.explode(F.sequence(F.lit(min_years), upper)).alias("_len"))
-    spans = spans.select(key, F.col("year").alias("first_year"),
-                         F.slice("tail", 1, F.col("_len")).alias("signature"))
-    groups = spans.groupBy("first_year", "signature").agg(
-        F.sort_array(F.collect_list(key)).alias("members"))
-    groups = groups.where(F.size("members") >= min_members)
-    return groups.withColumn("last_year", F.col("first_year") + F.size("signature") - 1)
+    return spans.select(key, F.col("year").alias("first_year"),
+                        F.slice("tail", 1, F.col("_len")).alias("signature"))
 
 
 def _trend(first_year: Column, signature: Column) -> Column:
@@ -113,19 +119,42 @@ def trend_groups(changes: DataFrame, key: str = "industry", min_years: int = 3,
     return _finish(groups, members_name)
 
 
-def drop_subsumed(groups: DataFrame) -> DataFrame:
+def large_trend_groups(changes: DataFrame, key: str = "ticker", min_years: int = 3, min_members: int = 2,
+                       members_name: str = "tickers") -> DataFrame:
+    """The maximal groups of :func:`trend_groups`, for keys that may match by the million.
+
+    Keys that never change match over every span of years, and all but the longest
+    such span is dropped again.  So groups are first formed without their members: a
+    count and two hashes, combined in any order, stand for the set.  Lists are made
+    only for the groups that are reported.
+    """
+    checkpoint_root(changes.sparkSession)
+    spans = _spans(changes.checkpoint(), key, min_years, None)
+    marks = ["_size", "_print1", "_print2"]
+    groups = spans.groupBy("first_year", "signature").agg(
+        F.count("*").alias("_size"), *[F.bit_xor(F.xxhash64(F.lit(i), key)).alias(f"_print{i}") for i in (1, 2)])
+    groups = groups.where(F.col("_size") >= min_members).withColumn(
+        "last_year", F.col("first_year") + F.size("signature") - 1)
+    reported = drop_subsumed(groups, marks).drop(*marks)
+    members = spans.join(reported, ["first_year", "signature"]).groupBy("first_year", "last_year", "signature").agg(
+        F.sort_array(F.collect_list(key)).alias("members"))
+    return _finish(members, members_name)
+
+
+def drop_subsumed(groups: DataFrame, members: Sequence[str] = ("members",)) -> DataFrame:
     """Keep each group unless a longer span with the same members contains it.
 
     A longer span can only lose members, so a group can only be contained by a
     group with the same members: keep the latest end per (members, start), then
     the earliest start per (members, end).  Both steps are windows over the
     spans of one member set, so a single placement by members serves them.
+    ``members`` names the columns that tell member sets apart.
     """
-    by_members = groups.repartition("members")
-    same_start = Window.partitionBy("members", "first_year")
+    by_members = groups.repartition(*members)
+    same_start = Window.partitionBy(*members, "first_year")
     latest = by_members.withColumn("_end", F.max("last_year").over(same_start)) \
         .where(F.col("last_year") == F.col("_end")).drop("_end")
-    same_end = Window.partitionBy("members", "last_year")
+    same_end = Window.partitionBy(*members, "last_year")
     return latest.withColumn("_start", F.min("first_year").over(same_end)) \
         .where(F.col("first_year") == F.col("_start")).drop("_start")
 

@@ -12,13 +12,14 @@ anything.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.operators import history, quality
+from tickerlens.operators import history, quality, versions
 from tickerlens.operators import industries as ind
 from tickerlens.operators import prepare as prep
 from tickerlens.operators import profile as prof
@@ -160,22 +161,22 @@ def publish_version(df: DataFrame, output_dir: str, table: str | None = None, mo
     can be the input folder of other jobs.
     """
     spark = df.sparkSession
-    versions = os.path.join(output_dir, "_versions")
-    last = (spark.read.parquet(versions).agg(F.max("version")).first()[0]
-            if files.parquet_exists(spark, versions) else 0)
+    listed = os.path.join(output_dir, "_versions")
+    last = (spark.read.parquet(listed).agg(F.max("version")).first()[0]
+            if files.parquet_exists(spark, listed) else 0)
     path = os.path.join(output_dir, f"v{last + 1}")
     df.write.mode(mode).parquet(tables.table_path(path, table) if table else path)
     spark.createDataFrame([(last + 1, path)], "version int, path string") \
-        .write.mode("append").parquet(versions)
+        .write.mode("append").parquet(listed)
     return path
 
 
 def current_version(spark: SparkSession, output_dir: str) -> str | None:
     """The newest complete version written by :func:`publish_version`."""
-    versions = os.path.join(output_dir, "_versions")
-    if not files.parquet_exists(spark, versions):
+    listed = os.path.join(output_dir, "_versions")
+    if not files.parquet_exists(spark, listed):
         return None
-    return spark.read.parquet(versions).orderBy(F.col("version").desc()).first()["path"]
+    return spark.read.parquet(listed).orderBy(F.col("version").desc()).first()["path"]
 
 
 def load_quotes_table_job(spark: SparkSession, input_dir: str, table: str, location: str) -> str:
@@ -214,6 +215,21 @@ def full_history_job(spark: SparkSession, input_dir: str, output_dir: str, mode:
     return publish_version(merged, output_dir, tables.DAILY_QUOTES, mode)
 
 
+def price_versions_job(spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists") -> str:
+    """Write every version that a price has had, for :func:`prices_at_job`."""
+    path = os.path.join(output_dir, "price_versions")
+    versions.price_versions(tables.stock_prices(spark, input_dir),
+                            tables.price_updates(spark, input_dir)).write.mode(mode).parquet(path)
+    return path
+
+
+def prices_at_job(spark: SparkSession, versions_path: str, moment: str) -> DataFrame:
+    """The price table as it stood at a moment (ISO 8601; UTC unless it names an offset)."""
+    at = dt.datetime.fromisoformat(moment)
+    at = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+    return versions.prices_at(spark.read.parquet(versions_path), at)
+
+
 def quarantine_job(spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists") -> str:
     """Split the merged quotes: faulty rows with their reasons, and sound rows as a table of quotes.
 

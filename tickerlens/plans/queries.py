@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlens.operators import history, quality, risk
+from tickerlens.operators import history, quality, risk, versions
 from tickerlens.operators import industries as ind
 from tickerlens.operators import prepare as prep
 from tickerlens.operators import profile as prof
@@ -162,8 +162,7 @@ def trend_groups_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 3 applied to tickers instead of industries."""
-    return tr.trend_groups(_changes(spark, data_dir, key="ticker"), key="ticker",
-                           members_name="tickers")
+    return tr.large_trend_groups(_changes(spark, data_dir, key="ticker"))
 
 
 def trend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,6 +483,16 @@ def industry_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.industry_correlations(tables.daily_quotes(spark, data_dir))
 
 
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version a price has had through the feed, and when it was valid."""
+    return versions.price_versions(tables.stock_prices(spark, data_dir), tables.price_updates(spark, data_dir))
+
+
+def restated_ticker_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly ticker statistics that the feed changes, old and new side by side."""
+    return versions.restated_ticker_years(tables.stock_prices(spark, data_dir), tables.price_updates(spark, data_dir))
+
+
 def sector_tree_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector tree of job 2 as one indented text per sector."""
     return ind.sector_blocks(sector_tree(spark, data_dir))
