@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain, combinations
 
@@ -28,7 +28,7 @@ _TURN = re.compile("<turn ([^>]*)>(.*?)</turn>", re.DOTALL)
 
 @dataclass(frozen=True)
 class MessageList:
-    """Turns are the items of a list."""
+    """Turns are the items of a list, after a ``system`` field of the record, if it has one."""
 
     items: str
     role: str
@@ -36,10 +36,15 @@ class MessageList:
     roles: dict[str, str] = field(default_factory=dict)
 
     def layouts(self) -> Iterator[set[str]]:
-        yield {f"{self.items}[].{self.role}", f"{self.items}[].{self.text}"}
+        items = {f"{self.items}[].{self.role}", f"{self.items}[].{self.text}"}
+        yield from (items, items | {"system"})
 
     def turns(self, record: dict) -> Iterator[tuple[str, str]]:
+        """An item that is no object is a text without a role."""
+        if record.get("system"):
+            yield "system", as_text(record["system"])
         for item in record[self.items]:
+            item = item if isinstance(item, dict) else {self.text: item}
             role = as_text(item.get(self.role))
             yield self.roles.get(role, role), as_text(item.get(self.text))
 
@@ -87,18 +92,22 @@ MAPPINGS = (
 
 
 def as_text(value: object) -> str:
-    """A field's text: empty for null, and JSON for anything but a string."""
+    """A field's text: empty for null, line by line for a list of text parts, and JSON for anything else."""
+    if isinstance(value, list) and value and all(isinstance(x, dict) and isinstance(x.get("text"), str) for x in value):
+        return "\n".join(part["text"] for part in value)
     return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
 
 
-def field_paths(value: object, path: str = "") -> Iterator[str]:
-    """Paths of all fields down to single values, such as ``messages[].role``."""
-    if isinstance(value, dict) and value:
+def field_paths(value: object, path: str = "", ends: Container[str] = ()) -> Iterator[str]:
+    """Paths of all fields down to single values, such as ``messages[].role``, or to one of ``ends``."""
+    if path in ends:
+        yield path
+    elif isinstance(value, dict) and value:
         for name, inner in value.items():
-            yield from field_paths(inner, f"{path}.{name}" if path else name)
+            yield from field_paths(inner, f"{path}.{name}" if path else name, ends)
     elif isinstance(value, list) and value:
         for inner in value:
-            yield from field_paths(inner, f"{path}[]")
+            yield from field_paths(inner, f"{path}[]", ends)
     else:
         yield path
 
@@ -108,7 +117,22 @@ def fingerprint(paths: Iterable[str]) -> str:
 
 
 BY_FINGERPRINT = {fingerprint(paths): mapping for mapping in MAPPINGS for paths in mapping.layouts()}
-KNOWN_PATHS = frozenset(chain.from_iterable(paths for mapping in MAPPINGS for paths in mapping.layouts()))
+#: All paths that some layout uses, and those of each layout by itself.
+OWN_PATHS = tuple(frozenset(chain.from_iterable(mapping.layouts())) for mapping in MAPPINGS)
+KNOWN_PATHS = frozenset(chain.from_iterable(OWN_PATHS))
+
+
+def layout_of(record: object) -> tuple[str, MessageList | Fields | None]:
+    """The fingerprint of a record and the mapping that it selects.
+
+    Fields that no layout uses don't count.  If fields of several layouts are
+    there, the first layout that is complete by itself is taken.
+    """
+    paths = KNOWN_PATHS.intersection(field_paths(record, ends=KNOWN_PATHS))
+    for some in (paths, *(paths & own for own in OWN_PATHS)):
+        if mapping := BY_FINGERPRINT.get(fingerprint(some)):
+            return fingerprint(some), mapping
+    return fingerprint(paths), None
 
 
 def escape(text: str) -> str:
@@ -165,8 +189,7 @@ def format_chats(records: DataFrame) -> DataFrame:
                     record = json.loads(raw or "null")
                 except ValueError:
                     record = None
-                mark = fingerprint(KNOWN_PATHS.intersection(field_paths(record)))
-                mapping = BY_FINGERPRINT.get(mark)
+                mark, mapping = layout_of(record)
                 turns = list(mapping.turns(record)) if mapping else []
                 text, own = write_chat(turns)
                 marks.append(mark)

@@ -5,6 +5,10 @@ target over its source's size.  Within the source these expected copies are
 summed up document by document, from one random offset, and a document enters
 the mix once for each whole number that the running sum passes.  Documents run
 in the order of their size, so the words taken come near the target as well.
+
+What is still missing or too much, at most about one long document, is settled by
+a few documents of the source: a subset-sum search among candidates of all sizes
+finds which ones to take once more, or once less, to meet the target.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlens.llm.packing import fill
 from tickerlens.llm.text import slices, text_bytes, word_spans
 from tickerlens.session import checkpoint_root
 
@@ -23,6 +28,8 @@ from tickerlens.session import checkpoint_root
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Words in the mix over words in the corpus, and the most a source may be repeated.
 SHARE, MOST_REPEATS = 1.5, 2.0
+#: Documents of about one size that may settle a source's remainder, and steps of its search.
+CANDIDATES, SEARCH_STEPS = 4, 1 << 16
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -67,6 +74,35 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
                     F.when(F.col("full"), F.col("limit")).otherwise(F.col("weight") * F.col("level")).alias("target")))
 
 
+def settle(group: pa.Table) -> pa.Table:
+    """Which candidates of a source to take once more (or less), so that their sizes meet its gap best."""
+    gap = group["gap"][0].as_py()
+    room, change = int(abs(gap)), 1 if gap > 0 else -1
+    unit = room // SEARCH_STEPS + 1
+    waiting: dict[int, list[int]] = {}
+    for at, size in zip(group["at"].to_pylist(), group["size"].to_pylist(), strict=True):
+        waiting.setdefault(-(-size // unit), []).append(at)
+    chosen = fill(room // unit, sorted(waiting), {size: len(rows) for size, rows in waiting.items()})
+    found = [at for size, n in chosen for at in sorted(waiting[size])[:n]]
+    return pa.table({"at": pa.array(found, pa.int64()), "change": pa.array([change] * len(found), pa.int64())})
+
+
+def settled(plan: DataFrame, most_repeats: float) -> DataFrame:
+    """The plan with a few copies more or less, so that each source comes close to its target."""
+    gaps = plan.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+    row = F.struct(F.xxhash64("doc_id").alias("draw"), "at", "size")
+    # Of each source and size class a few rows are drawn that can be taken once more, and once less.
+    drawn = (plan.where("size > 0")
+             .groupBy("source", F.floor(F.log2("size") * 4).alias("class"), F.pmod(F.hash("doc_id"), F.lit(CANDIDATES)).alias("slot"))
+             .agg(F.min(F.when(F.col("copies") + 1 <= most_repeats, row)).alias("more"),
+                  F.min(F.when(F.col("copies") >= 1, row)).alias("less")))
+    candidates = (drawn.withColumnRenamed("source", "of_source").join(gaps, F.col("of_source").eqNullSafe(F.col("source")))
+                  .withColumn("row", F.when(F.col("gap") > 0, F.col("more")).otherwise(F.col("less")))
+                  .where("row is not null and abs(gap) >= 1").select("source", "gap", "row.at", "row.size"))
+    changes = candidates.groupBy("source").applyInArrow(settle, "at long, change long")
+    return plan.join(changes, "at", "left").withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0)))
+
+
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
              most_repeats: float = MOST_REPEATS, seed: int = 7) -> DataFrame:
     """How often each row of ``docs`` enters the mix: ``copies``, and ``taken`` words.
@@ -92,11 +128,12 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
         "target", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
         (F.pmod(F.xxhash64("p.source", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)).alias("offset"))
     rank = F.col("at") - F.col("first") + F.col("ahead")
-    return (rows.join(starts, (F.col("part") == F.col("in_part")) & F.col("source").eqNullSafe(F.col("of_source")))
+    plan = (rows.join(starts, (F.col("part") == F.col("in_part")) & F.col("source").eqNullSafe(F.col("of_source")))
             .withColumn("copies", F.floor((rank + 1) * F.col("rate") + F.col("offset"))
                         - F.floor(rank * F.col("rate") + F.col("offset")))
-            .select("doc_id", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select("at", "source", "doc_id", "size", "source_size", "target", "copies").checkpoint())
+    return settled(plan, most_repeats).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mix(docs: DataFrame, **options: object) -> DataFrame:
