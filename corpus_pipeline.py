@@ -20,8 +20,9 @@ from tickerlens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that labelled documents have."""
-    return language.accepted(docs, language.fit(docs))
+    """Documents in one of the languages that labelled documents have; all, if none is labelled."""
+    model = language.fit(docs)
+    return language.accepted(docs, model) if model.languages else docs
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

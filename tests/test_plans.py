@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tickerlens.operators.trends import yearly_changes
 from tickerlens.plans import queries as q
 
 BATCH_QUERIES = [
@@ -15,7 +16,7 @@ BATCH_QUERIES = [
 ]
 SINGLE_SCAN = [q.ticker_year_stats, q.industry_report, q.industry_report_by_sector,
                q.industry_report_mixed_grain, q.industry_report_avg_volume, q.trend_groups,
-               q.trend_groups_greedy, q.trend_windows_gaps, q.ticker_trend_groups]
+               q.trend_groups_greedy, q.trend_windows_gaps]
 
 
 def _plan(df, capsys) -> str:
@@ -38,3 +39,11 @@ def test_reports_scan_the_quotes_once(spark, sf0001, query, capsys):
     assert "isFinalPlan=true" in final
     assert final.count("FileScan parquet") == 1
     assert "Join" not in final
+
+
+def test_ticker_groups_scan_the_quotes_once(spark, sf0001, capsys):
+    quotes = q.tables.daily_quotes(spark, sf0001)
+    changes = _plan(yearly_changes(quotes, key="ticker"), capsys)
+    assert changes.count("FileScan parquet") == 1 and "Join" not in changes
+    # All that follows starts from the yearly changes, which are checkpointed.
+    assert "FileScan parquet" not in _plan(q.ticker_trend_groups(spark, sf0001), capsys)
