@@ -3,7 +3,8 @@
 JOB is one of ``prepare``, ``ticker-stats``, ``industry-report``,
 ``industry-report-text``, ``trend-groups``, ``trend-windows-text``,
 ``tickers-per-industry``, ``samples``, ``ingest-lines``, ``apply-updates``,
-``full-history``, ``quarantine``, ``price-versions``, ``sector-tree-text`` or ``all`` (resumable).
+``full-history``, ``quarantine``, ``price-versions``, ``sector-tree-text``,
+``industry-index``, ``crossover-trades``, ``company-groups`` or ``all`` (resumable).
 
 ``load-quotes-table INPUT_DIR TABLE`` declares and overwrites a catalog table,
 ``catalog-reports INPUT_DIR DATABASE`` saves the quotes and three reports as tables,
@@ -34,6 +35,9 @@ JOBS = {
     "quarantine": jobs.quarantine_job,
     "price-versions": jobs.price_versions_job,
     "sector-tree-text": jobs.sector_tree_text_job,
+    "industry-index": jobs.industry_index_job,
+    "crossover-trades": jobs.crossover_trades_job,
+    "company-groups": jobs.company_groups_job,
 }
 
 

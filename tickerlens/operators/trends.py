@@ -293,37 +293,20 @@ def change_buckets_by_year(buckets: DataFrame) -> DataFrame:
 def bucket_lookahead(buckets: DataFrame) -> DataFrame:
     """Each bucket with the next two buckets in (year, change) order.
 
-    Buckets are ranked within their year (a window partitioned by year); only
-    the first two buckets of each year -- at most two rows per year -- are
-    ordered across years to continue a year's last buckets into later years.
+    The buckets are nested to one row per year, and each year looks ahead to the
+    first buckets of the next two years with any.  Only those rows, one per year,
+    are ordered as a whole.
     """
-    b = F.struct("year", "change_pct", "industries")
-    in_year = Window.partitionBy("year").orderBy("change_pct")
-    ranked = buckets.select("year", "change_pct", "industries",
-                            F.row_number().over(in_year).alias("_rank"),
-                            F.count(F.lit(1)).over(Window.partitionBy("year")).alias("_count"),
-                            F.lead(b, 1).over(in_year).alias("_n1"),
-                            F.lead(b, 2).over(in_year).alias("_n2"))
-    heads = ranked.where(F.col("_rank") <= 2).select("year", "_rank", b.alias("_b"))
-    across = Window.orderBy("year", "_rank")
-    follow = heads.select("year", "_rank", F.lead("_b", 1).over(across).alias("_f1"),
-                          F.lead("_b", 2).over(across).alias("_f2"))
-    # The heads after year y start right after y's last head.
-    follow = follow.join(
-        heads.groupBy("year").agg(F.max("_rank").alias("_rank")), ["year", "_rank"], "left_semi"
-    ).select("year", "_f1", "_f2")
-    out = ranked.join(follow, "year", "left")
-    left = F.col("_count") - F.col("_rank")
-    n1 = F.when(left >= 1, F.col("_n1")).otherwise(F.col("_f1"))
-    n2 = (F.when(left >= 2, F.col("_n2"))
-          .when(left == 1, F.col("_f1"))
-          .otherwise(F.col("_f2")))
-    return out.select(
-        "year", "change_pct", "industries",
-        n1["year"].alias("next_year"), n1["change_pct"].alias("next_change_pct"),
-        n1["industries"].alias("next_industries"),
-        n2["year"].alias("next2_year"), n2["change_pct"].alias("next2_change_pct"),
-        n2["industries"].alias("next2_industries"))
+    years = buckets.groupBy("year").agg(
+        F.sort_array(F.collect_list(F.struct("year", "change_pct", "industries"))).alias("_own"))
+    by_year = Window.orderBy("year")
+    later = [F.slice(F.lead("_own", n).over(by_year), 1, 2) for n in (1, 2)]
+    ahead = years.select("_own", F.flatten(F.array_compact(F.array("_own", *later))).alias("_all"))
+    rows = ahead.select(F.posexplode("_own").alias("_at", "_b"), "_all").select(
+        "_b.*", F.get("_all", F.col("_at") + 1).alias("_n1"), F.get("_all", F.col("_at") + 2).alias("_n2"))
+    return rows.select("year", "change_pct", "industries", *[
+        F.col(f"_n{n}.{c}").alias(f"{name}_{c}")
+        for n, name in ((1, "next"), (2, "next2")) for c in ("year", "change_pct", "industries")])
 
 
 def trend_lines(groups: DataFrame, members: str = "industries") -> DataFrame:

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.operators import history, quality, versions
+from tickerlens.operators import companies, history, quality, signals, versions
 from tickerlens.operators import industries as ind
 from tickerlens.operators import prepare as prep
 from tickerlens.operators import profile as prof
@@ -252,6 +252,27 @@ def sector_tree_text_job(spark: SparkSession, input_dir: str, output_dir: str, m
     return path
 
 
+def industry_index_job(spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists") -> str:
+    """The daily index of every industry over the merged quotes."""
+    path = os.path.join(output_dir, "industry_index")
+    signals.industry_index(tables.daily_quotes(spark, input_dir)).write.mode(mode).parquet(path)
+    return path
+
+
+def crossover_trades_job(spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists") -> str:
+    """The purchases that crossing averages would have made on the merged quotes."""
+    path = os.path.join(output_dir, "crossover_trades")
+    signals.crossover_trades(tables.daily_quotes(spark, input_dir)).write.mode(mode).parquet(path)
+    return path
+
+
+def company_groups_job(spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists") -> str:
+    """The companies behind the tickers of the company list."""
+    path = os.path.join(output_dir, "company_groups")
+    companies.company_groups(tables.stock_list(spark, input_dir)).write.mode(mode).parquet(path)
+    return path
+
+
 def catalog_reports_job(spark: SparkSession, input_dir: str, database: str, location: str) -> DataFrame:
     """Load the merged quotes into the catalog, save three reports on them as tables, and list all four.
 

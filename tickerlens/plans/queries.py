@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlens.operators import history, quality, risk, versions
+from tickerlens.operators import companies, history, quality, risk, signals, versions
 from tickerlens.operators import industries as ind
 from tickerlens.operators import prepare as prep
 from tickerlens.operators import profile as prof
@@ -483,6 +483,26 @@ def industry_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.industry_correlations(tables.daily_quotes(spark, data_dir))
 
 
+def industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily index per industry: how its stocks' closes developed over the years."""
+    return signals.industry_index(tables.daily_quotes(spark, data_dir))
+
+
+def crossover_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying and selling on the crossing of 50- and 200-day averages returned."""
+    return signals.crossover_trades(tables.daily_quotes(spark, data_dir))
+
+
+def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies of the company list, each with all its tickers, names and industries."""
+    return companies.company_groups(tables.stock_list(spark, data_dir))
+
+
+def companies_per_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tickers trade in each industry, and how many companies are behind them."""
+    return companies.companies_per_industry(tables.daily_quotes(spark, data_dir), tables.stock_list(spark, data_dir))
+
+
 def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version a price has had through the feed, and when it was valid."""
     return versions.price_versions(tables.stock_prices(spark, data_dir), tables.price_updates(spark, data_dir))
