@@ -113,6 +113,19 @@ def test_packing_holds_every_token_once(docs, none):
     assert packing.pack(none, path).count() == 0
 
 
+def test_remainders_that_do_not_combine_are_not_kept():
+    packer, sequences = packing.Packer(1024), []
+    for doc in range(5000):
+        sequences += packer.add(doc, np.full(600 + doc % 3, doc))
+        sequences += packer.settle(20_000)
+        assert packer.tokens < 20_000
+    sequences += [*packer.full(), *packer.rest()]
+    sizes = [sum(len(ids) for _, _, ids, _ in pieces) for pieces in sequences]
+    assert all(size == 1024 or size & (size - 1) == 0 for size in sizes)
+    assert np.bincount(np.concatenate([ids for pieces in sequences for _, _, ids, _ in pieces])).tolist() == [
+        600 + doc % 3 for doc in range(5000)]
+
+
 def test_fill_comes_closest_to_the_room():
     draw = random.Random(5)
     for _ in range(200):

@@ -96,6 +96,17 @@ class Packer:
             yield [self.waiting[n].pop() for n, k in [(longest, 1), *chosen] for _ in range(k)]
         self.tokens = sum(aside)
 
+    def settle(self, gathered: int) -> Iterator[list[tuple]]:
+        """Sequences from the remainders, once ``gathered`` tokens of them wait.
+
+        When half of them or more fit no full sequence, they are cut.  Otherwise
+        they would pile up and be searched again each time.
+        """
+        if self.tokens >= gathered:
+            yield from self.full()
+            if self.tokens >= gathered // 2:
+                yield from self.rest()
+
     def rest(self) -> Iterator[list[tuple]]:
         """What is left, end to end, cut where a sequence ends.
 
@@ -165,8 +176,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, separat
             ends = ends + np.arange(len(ends))
             for doc, a, b in zip(part.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 yield from numbered(packer.add(doc, ids[a:b]))
-            if packer.tokens >= GATHERED_TOKENS:
-                yield from numbered(packer.full())
+            yield from numbered(packer.settle(GATHERED_TOKENS))
         yield from numbered(packer.full())
         yield from numbered(packer.rest())
         if ready:
