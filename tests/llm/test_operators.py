@@ -203,6 +203,27 @@ def test_similar_documents(docs, none, monkeypatch, length, percent, block):
         assert jaccard_join.similar_documents(none).count() == 0
 
 
+@pytest.mark.parametrize(("copies", "few", "largest"), [(1, 8, 2), (4, 2, 20)])
+def test_overlapping_texts_do_not_all_meet(spark, monkeypatch, copies, few, largest):
+    """Made-up texts that each share most n-grams with the next, but too few for a link."""
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join([*words[4 * i:4 * i + 20], *["end"] * (copy > 0), *words[:copy]])
+             for i in range(60 // copies) for copy in range(copies)]
+    rows = [*enumerate(texts), (1000, " ".join(words[300:360])), (1001, " ".join(words[300:361]))]
+    monkeypatch.setattr(jaccard_join, "FEW", few, raising=False)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
+    compared, met = jaccard_join._compared, []
+
+    def counted(rows, hoods, *rest):
+        met.append(max((r["count"] for r in hoods.groupBy("hood").count().collect()), default=0))
+        return compared(rows, hoods, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_compared", counted)
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == links_by_hand(rows, 5, 80)
+    assert max(met) <= largest
+
+
 @pytest.mark.parametrize("local_edges", [500_000, 60])
 def test_components_of_chains_hubs_and_random_edges(spark, monkeypatch, local_edges):
     monkeypatch.setattr(components, "LOCAL_EDGES", local_edges)

@@ -8,9 +8,12 @@ pairs that remain are compared n-gram by n-gram.
 In many dimensions such a tree alone would hold nearly every pair near the
 root, so documents are brought together first by whole groups.  Sets that are
 similar enough differ in at most ``d`` n-grams; dealt into groups of which more
-than ``d`` hold something, they have such a group in common.  Documents
-connected by such common groups form a neighbourhood.  Trees over its points
-part it into smaller ones, and only within those do texts meet.  No link is lost.
+than ``d`` hold something, they have such a group in common.  Unrelated texts
+have one now and then too, and in a large corpus these would connect nearly
+everything.  So where only a few documents have a group in common, every two of
+them are first compared by their points.  Documents that are still connected
+form a neighbourhood.  Trees over its points part it into smaller ones, and only
+within those do texts meet.  No link is lost.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from tickerlens.session import checkpoint_root
 
 #: Coordinates of a point, points in a leaf of the tree, and documents in a block.
 GROUPS, LEAF, BLOCK = 256, 16, 1024
+#: Documents with a common group up to which every two of them are compared by themselves.
+FEW = 8
 _ROW_BITS = np.uint64(54)  # a row's number in its slice stands above a hash of so many bits
 _HASH = np.uint64((1 << 54) - 1)
 
@@ -210,16 +215,12 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     described = texts.mapInArrow(describe, "doc_id long, n_shingles long, set1 long, set2 long").checkpoint()
     # Documents with equal sets are one from here on, the first of them.
     same = described.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    first = described.join(same, ["set1", "set2"]).select("doc_id", "first_id")
-    in_key = Window.partitionBy("key").orderBy("doc_id")
-    pairs = (texts.mapInArrow(keyed, "key long, doc_id long")
-             .withColumn("next", F.lag("doc_id").over(in_key)).where("next is not null")
-             .select("doc_id", "next").distinct())
-    neighbours = (pairs.join(first, "doc_id").select(F.col("first_id").alias("a"), F.col("next").alias("doc_id"))
-                  .join(first, "doc_id").select("a", F.col("first_id").alias("b")).where("a <> b"))
-    hoods = connected_components(neighbours).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
-    near = _near_points(texts, hoods, length, percent)
+    firsts = texts.mapInArrow(_members(texts, same.select(F.col("first_id").alias("doc_id"))), texts.schema)
+    sharing = _sharing(firsts.mapInArrow(keyed, "key long, doc_id long")).checkpoint()
+    pairs = _near_pairs(texts, sharing.where("not many").select(F.col("doc_id").alias("a"), F.col("with").alias("b")),
+                        length, percent).checkpoint()
+    groups = sharing.where("many").select("doc_id", F.col("with").alias("key"))
+    near = _near_points(texts, pairs, groups, length, percent)
     components = connected_components(_verified(texts, near, length, percent))
     classes = same.join(components, F.col("first_id") == F.col("node"), "left").select(
         "set1", "set2", F.coalesce("component", "first_id").alias("component_id"))
@@ -228,6 +229,48 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _sharing(keys: DataFrame) -> DataFrame:
+    """Documents ``doc_id`` and what they share a key ``with``: up to ``FEW`` documents, or ``many``.
+
+    Each of few is listed with each other one, each of many with the key.
+    """
+    in_key = Window.partitionBy("key").orderBy("doc_id")
+    shared = (keys.withColumn("before", F.lag("doc_id").over(in_key)).withColumn("after", F.lead("doc_id").over(in_key))
+              .where("before is not null or after is not null")
+              .withColumn("many", F.count("*").over(Window.partitionBy("key")) > FEW)
+              .withColumn("others", F.collect_list("doc_id").over(in_key.rowsBetween(1 - FEW, -1))))
+    return shared.select("doc_id", "many", F.explode(F.when(F.col("many"), F.array("key")).otherwise(F.col("others")))
+                         .alias("with")).distinct()
+
+
+def _near_pairs(texts: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose points are near enough for a link."""
+    members = _members(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(members(batches)):
+            grams, offsets = ngram_sets(part.column("text"), length)
+            # Cut off at 255, two coordinates differ by no more than before.
+            points = [point.tobytes() for point in np.minimum(count_points(grams, offsets), 255).astype(np.uint8)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(points, pa.binary())],
+                ["doc_id", "size", "point"])
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "point"):
+            one, other = (text_bytes(part.column(name))[0].reshape(-1, GROUPS).astype(np.int16)
+                          for name in ("point", "point_b"))
+            sizes = part.column("size").to_numpy() + part.column("size_b").to_numpy()
+            # |a ^ b| <= (100 - p) / (100 + p) * (|a| + |b|)
+            kept = np.abs(one - other).sum(axis=1, dtype=np.int64) * (100 + percent) <= (100 - percent) * sizes
+            yield part.select(["a", "b"]).filter(pa.array(kept))
+
+    points = texts.mapInArrow(located, "doc_id long, size long, point binary")
+    both = (pairs.join(points.withColumnRenamed("doc_id", "a"), "a")
+            .join(points.toDF("b", "size_b", "point_b"), "b"))
+    return both.mapInArrow(near, "a long, b long")
+
+
 def _compared(rows: DataFrame, hoods: DataFrame, content: str, read: Callable[[pa.Array], tuple | np.ndarray],
               pairs: Callable[[list, np.ndarray], list[tuple[int, int]]]) -> DataFrame:
     """What ``pairs`` finds within neighbourhoods.  Large ones are cut into blocks, and every two blocks meet.
@@ -254,19 +297,43 @@ def _compared(rows: DataFrame, hoods: DataFrame, content: str, read: Callable[[p
     return rows.join(placed, "doc_id").groupBy("hood", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def _members(texts: DataFrame, hoods: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A filter that leaves out nearly all texts that are in no neighbourhood."""
-    sent = texts.sparkSession.sparkContext.broadcast(bit_table(hoods, "doc_id"))
+def _members(texts: DataFrame, ids: DataFrame,
+             inside: bool = True) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A filter for rows whose ``doc_id`` may be in ``ids`` (few others pass), or for all the other rows."""
+    sent = texts.sparkSession.sparkContext.broadcast(bit_table(ids, "doc_id"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(in_table(sent.value, batch.column("doc_id").to_numpy())))
+            column = batch.column("doc_id")
+            found = in_table(sent.value, column.fill_null(0).to_numpy())
+            found &= column.is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(found == inside))
 
     return members
 
 
-def _near_points(texts: DataFrame, hoods: DataFrame, length: int, percent: int) -> DataFrame:
-    """Smaller neighbourhoods: documents connected by points that are near enough for a link."""
+def _meeting(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id`` and ``hood`` of documents to compare besides ``pairs``: neighbourhoods, or the groups within them.
+
+    Unrelated documents can connect many groups to one large neighbourhood.
+    Where that takes fewer rows, documents only meet in the groups they have in common.
+    """
+    in_group = Window.partitionBy("key")
+    groups = groups.select("doc_id", "key", F.min("doc_id").over(in_group).alias("first"),
+                           F.ceil(F.count("*").over(in_group) / BLOCK).alias("rows"))
+    hoods = connected_components(pairs.union(groups.select("first", "doc_id"))).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
+    placed = groups.join(hoods, "doc_id")
+    apart = (hoods.groupBy("hood").agg((F.count("*") * F.ceil(F.count("*") / BLOCK)).alias("together"))
+             .join(placed.groupBy("hood").agg(F.sum("rows").alias("rows")), "hood").where("rows < together")
+             .select("hood").checkpoint())
+    return hoods.join(apart, "hood", "left_anti").select("doc_id", "hood").union(
+        placed.join(apart, "hood", "left_semi").select("doc_id", "key")).checkpoint()
+
+
+def _near_points(texts: DataFrame, pairs: DataFrame, groups: DataFrame, length: int, percent: int) -> DataFrame:
+    """Neighbourhoods of documents connected by points that are near enough for a link."""
+    hoods = _meeting(pairs, groups)
     members = _members(texts, hoods)
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,7 +351,7 @@ def _near_points(texts: DataFrame, hoods: DataFrame, length: int, percent: int)
         return joining_pairs(points, points.sum(axis=1, dtype=np.int64), asking, percent, lambda a, b: True)
 
     points = texts.mapInArrow(located, "doc_id long, point binary")
-    return connected_components(_compared(points, hoods, "point", read, near)).select(
+    return connected_components(_compared(points, hoods, "point", read, near).union(pairs)).select(
         F.col("node").alias("doc_id"), F.col("component").alias("hood")).checkpoint()
 
 
@@ -301,5 +368,8 @@ def _verified(texts: DataFrame, hoods: DataFrame, length: int, percent: int) ->
 
 def one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document (the smallest ``doc_id``) of each group of linked ones."""
-    dropped = similar_documents(docs.select("doc_id", "text"), length, percent).where("doc_id <> component_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = (similar_documents(docs.select("doc_id", "text"), length, percent).where("doc_id <> component_id")
+               .select("doc_id").checkpoint())
+    # Most documents surely stay; only the others are moved to be looked up.
+    stay, unsure = (docs.mapInArrow(_members(docs, dropped, inside), docs.schema) for inside in (False, True))
+    return stay.union(unsure.join(dropped, "doc_id", "left_anti").select(*docs.columns))
