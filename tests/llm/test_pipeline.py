@@ -59,3 +59,43 @@ def test_without_labels_and_without_rows(spark, rows, tmp_path):
     bare = [(i, t, None, s, n) for i, t, _, s, n in rows[:40]]
     assert {r.doc_id for r in run(spark, bare, tmp_path / "bare")["language"]} == {r[0] for r in bare}
     assert not any(run(spark, [], tmp_path / "none").values())
+
+
+def python_steps(plan) -> int:
+    """The most Python steps that stand in one task of a plan: those with no shuffle between them."""
+    most = 0
+
+    def open_steps(node) -> int:
+        nonlocal most
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return open_steps(node.executedPlan())
+        children = node.children()
+        below = [open_steps(children.apply(i)) for i in range(children.size())]
+        steps = (max if name == "Union" else sum)([0, *below]) + any(x in name for x in ("Arrow", "Pandas", "Python"))
+        most = max(most, steps)
+        return 0 if "Exchange" in name else steps
+
+    open_steps(plan)
+    return most
+
+
+def test_a_task_holds_one_python_worker(spark, rows, tmp_path, monkeypatch):
+    frame, found = type(spark.range(0)), []
+
+    def checkpoint(self, *args, kept=frame.checkpoint, **options):
+        found.append(python_steps(self._jdf.queryExecution().executedPlan()))
+        return kept(self, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    docs.write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    steps = {}
+    for name, stage in corpus_pipeline.STAGES:
+        found.clear()
+        result = stage(spark, docs, str(tmp_path))
+        steps[name] = max([*found, python_steps(result._jdf.queryExecution().executedPlan())])
+        result.write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    assert steps == dict.fromkeys(steps, 1)

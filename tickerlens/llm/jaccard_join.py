@@ -207,7 +207,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                 ["doc_id", "n_shingles", "set1", "set2"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(members(batches)):
             keys, rows = common_groups(*ngram_sets(part.column("text"), length), percent)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), part.column("doc_id").take(pa.array(rows))], ["key", "doc_id"])
@@ -215,8 +215,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     described = texts.mapInArrow(describe, "doc_id long, n_shingles long, set1 long, set2 long").checkpoint()
     # Documents with equal sets are one from here on, the first of them.
     same = described.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    firsts = texts.mapInArrow(_members(texts, same.select(F.col("first_id").alias("doc_id"))), texts.schema)
-    sharing = _sharing(firsts.mapInArrow(keyed, "key long, doc_id long")).checkpoint()
+    members = _members(texts, same.select(F.col("first_id").alias("doc_id")))
+    sharing = _sharing(texts.mapInArrow(keyed, "key long, doc_id long")).checkpoint()
     pairs = _near_pairs(texts, sharing.where("not many").select(F.col("doc_id").alias("a"), F.col("with").alias("b")),
                         length, percent).checkpoint()
     groups = sharing.where("many").select("doc_id", F.col("with").alias("key"))
@@ -265,7 +265,9 @@ def _near_pairs(texts: DataFrame, pairs: DataFrame, length: int, percent: int) -
             kept = np.abs(one - other).sum(axis=1, dtype=np.int64) * (100 + percent) <= (100 - percent) * sizes
             yield part.select(["a", "b"]).filter(pa.array(kept))
 
-    points = texts.mapInArrow(located, "doc_id long, size long, point binary")
+    # Dealt out by document even where the join would need no shuffle: a task that both locates
+    # and compares would hold two Python workers at once.
+    points = texts.mapInArrow(located, "doc_id long, size long, point binary").repartition("doc_id")
     both = (pairs.join(points.withColumnRenamed("doc_id", "a"), "a")
             .join(points.toDF("b", "size_b", "point_b"), "b"))
     return both.mapInArrow(near, "a long, b long")
