@@ -10,6 +10,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -354,3 +355,17 @@ def test_ngrams_are_counted_alike_in_any_stretches(monkeypatch):
     monkeypatch.setattr(language, "SLICE_BYTES", 5)
     assert (language.ngram_counts(texts) == whole).all()
     assert whole[0].sum() == 19 + 18 + 17 and not whole[1:3].any()
+
+
+def test_each_text_is_counted_by_itself():
+    texts = ["some words of a text", None, "", "more words", "x", "some words of a text", "ÄÖ ß"] + [prose(i, 50) for i in range(57)]
+    language.ngram_counts(pa.array(texts))
+    tracemalloc.start()
+    try:
+        counts = language.ngram_counts(pa.array(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (counts == np.concatenate([language.ngram_counts(pa.array([t], pa.string())) for t in texts])).all()
+    # No second table of counters for all texts lies beside the result.
+    assert peak < 1.5 * counts.nbytes

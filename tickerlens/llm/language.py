op2_language_id: count each text's n-grams by itself

Symptom: Finding the language of documents took 414 CPU seconds per GB of text, nearly all of it in Python.
Evidence: A profile put two thirds of the time into n-gram counting: each of three n-gram lengths filled a 16 MB table of counters for 64 texts and added it to the result.
Fix: Count all lengths of a text at once in a table of its own that fits the processor's cache, and weight the counts in place; scores keep every bit.
Effect: at 0.6 GB of input CPU 579 -> 447 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3669 -> 2498 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 87 -> 54 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 416 -> 371 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickerlens.llm.text import SLICE_BYTES, lower_bytes, slices, text_bytes
 from tickerlens.session import checkpoint_root
 
-#: Hashed n-grams, their lengths in bytes, and clusters per language.
+#: Hashed n-grams (a power of two), their lengths in bytes, and clusters per language.
 DIMENSIONS, LENGTHS, CLUSTERS = 1 << 15, (2, 3, 4), 3
 #: Texts whose vectors are held at once.
 ROWS = 64
@@ -58,37 +58,43 @@ def letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ngram_counts(column: pa.Array) -> np.ndarray:
-    """Hashed n-gram counts of each text, a row per text."""
+    """Hashed n-gram counts of each text, a row per text.
+
+    Each text is counted by itself, so that its counters stay in the processor's cache.
+    """
     data, offsets = letters(column)
-    rows = len(offsets) - 1
-    counts = np.zeros(rows * DIMENSIONS, np.float32)
+    counts = np.zeros((len(offsets) - 1, DIMENSIONS), np.float32)
     for first in range(0, len(data), SLICE_BYTES):
         # The n-grams that begin in this stretch of bytes.
         stretch = data[first:first + SLICE_BYTES + max(LENGTHS) - 1].astype(np.uint32) + np.uint32(1)
-        row = np.repeat(np.arange(rows), np.diff(np.clip(offsets, first, first + len(stretch))))
-        hashed = np.zeros(len(stretch), np.uint32)
+        hashed, places = np.zeros(len(stretch), np.uint32), {}
         for length in range(1, max(LENGTHS) + 1):
             here = len(stretch) - length + 1
             if here <= 0:
                 break
             hashed = (hashed[:here] + stretch[length - 1:]) * _FACTORS[(length - 1) % 3]
             if length in LENGTHS:
-                whole = row[:here] == row[length - 1:]
-                whole[SLICE_BYTES:] = False
-                place = (hashed ^ (hashed >> np.uint32(15))) % np.uint32(DIMENSIONS)
-                counts += np.bincount((row[:here] * DIMENSIONS + place)[whole], minlength=len(counts))
-    return counts.reshape(rows, DIMENSIONS)
+                places[length] = ((hashed ^ (hashed >> np.uint32(15))) & np.uint32(DIMENSIONS - 1))[:SLICE_BYTES]
+        edges = np.clip(offsets - first, 0, len(stretch))
+        for row in np.flatnonzero(np.diff(edges)) if places else ():
+            start, end = edges[row], edges[row + 1]
+            own = [place[start:max(start, end - length + 1)] for length, place in places.items()]
+            counts[row] += np.bincount(np.concatenate(own), minlength=DIMENSIONS).astype(np.float32)
+    return counts
 
 
 def vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Damped counts times weights, scaled to length one (or all zero)."""
-    out = np.log1p(counts) * weights
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+    out = np.log1p(counts)
+    out *= weights
+    out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+    return out
 
 
 def size_class(counts: np.ndarray) -> np.ndarray:
     """The power of two in each text's number of distinct n-grams."""
-    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+    distinct = np.array([np.count_nonzero(row) for row in counts > 0], int)
+    return np.log2(np.maximum(distinct, 1)).astype(int)
 
 
 def lowest_cosines(parts: Iterator[pa.RecordBatch], weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
