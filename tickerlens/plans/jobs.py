@@ -16,6 +16,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,13 +198,17 @@ def reports_from_csv_job(spark: SparkSession, prices_csv: str, companies_csv: st
                                  files.read_typed_csv(spark, companies_csv, COMPANIES))
     path = os.path.join(output_dir, "quotes")
     files.write_csv(merged, path, mode=mode)
-    quotes = files.read_quotes(spark, path)
-    stats = tk.ticker_year_stats(quotes).orderBy("ticker", "year")
-    files.write_csv(stats, os.path.join(output_dir, "ticker_year_stats"), mode=mode)
-    report = os.path.join(output_dir, "industry_report")
-    files.write_csv(ind.report_order(ind.industry_report(quotes)), report, mode=mode)
-    groups = os.path.join(output_dir, "trend_groups")
-    tr.trend_groups(tr.yearly_changes(quotes)).write.mode(mode).parquet(groups)
+    # The reports share one pass over the files; the parsed rows wait on the executors' disks.
+    quotes = files.read_quotes(spark, path).persist(StorageLevel.DISK_ONLY)
+    try:
+        stats = tk.ticker_year_stats(quotes).orderBy("ticker", "year")
+        files.write_csv(stats, os.path.join(output_dir, "ticker_year_stats"), mode=mode)
+        report = os.path.join(output_dir, "industry_report")
+        files.write_csv(ind.report_order(ind.industry_report(quotes)), report, mode=mode)
+        groups = os.path.join(output_dir, "trend_groups")
+        tr.trend_groups(tr.yearly_changes(quotes)).write.mode(mode).parquet(groups)
+    finally:
+        quotes.unpersist()
     files.write_lines(tr.trend_lines(spark.read.parquet(groups)), groups + "_text", mode=mode)
     return report
 
